@@ -116,7 +116,7 @@ def quality_profile(df: DataFrame, rules: Sequence, key: str, distinct_column: s
     by = list(by)
     valid = all_valid(rules)
     first = (df.groupingSets([by + [key], by + [distinct_column]], *by, key, distinct_column)
-               .agg(F.grouping_id(key).alias("_gid"), *_counter_aggs(rules, valid)))
+               .agg(F.grouping(key).alias("_gid"), *_counter_aggs(rules, valid)))
     from_key = F.col("_gid") == 0
     from_distinct = ~from_key
     aggs = [_total(from_key, r.counter).alias(r.counter) for r in rules]

@@ -209,7 +209,7 @@ def _sql_double(x: str) -> str:
             f"THEN TRY_CAST({t} AS DOUBLE) END")
 
 
-def _sql_cell(record: str, f: Field) -> str:
+def cell_sql(record: str, f: Field) -> str:
     x = f"{record}[{f.position + 1}]"
     if f.data_type == "int":
         return _sql_int(x)
@@ -219,7 +219,7 @@ def _sql_cell(record: str, f: Field) -> str:
 
 
 # Silver columns read from a record named ``rec``.
-SILVER_COLUMNS_SQL = ",\n  ".join(f'{_sql_cell("rec", f)} AS "{f.name}"' for f in VEHICLE_FIELDS)
+SILVER_COLUMNS_SQL = ",\n  ".join(f'{cell_sql("rec", f)} AS "{f.name}"' for f in VEHICLE_FIELDS)
 
 # Publications in force, one per month.
 EFFECTIVE_SNAPSHOTS_SQL = """
