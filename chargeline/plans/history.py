@@ -17,8 +17,10 @@ from chargeline.plans.vehicles import (EFFECTIVE_SILVER_ROWS_SQL, EFFECTIVE_SNAP
                                        FIRST_DELIVERIES_SQL, SILVER_COLUMNS, VEHICLE_ATTRIBUTES,
                                        effective_silver_rows, effective_snapshot_rows,
                                        first_deliveries, vehicle_key)
-from chargeline.session import bounded_broadcast
+from chargeline.plans.vehicles import silver_from_records, snapshot_documents, vehicle_records
+from chargeline.session import bounded_broadcast, lake_path
 from chargeline.sources.exports import read_export_documents, read_export_snapshots
+from chargeline.sources.versioned import VersionedTable
 
 # Attributes whose changes open a new validity period.
 TRACKED = ("city", "postal_code", "electric_utility", "electric_range", "cafv_eligibility",
@@ -160,8 +162,9 @@ def vehicle_moves(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _with_dates(counts, spark, tables_dir).select("as_of_date", "from_city", "to_city", "vehicles")
 
 
-def vehicle_history_periods(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Validity periods of each vehicle's tracked attributes across effective snapshots."""
+def history_periods_of_all(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Validity periods of each vehicle's tracked attributes, computed over all effective
+    snapshots at once (the batch form of :func:`vehicle_history_periods`)."""
     periods = validity_periods(snapshot_vehicles(spark, tables_dir), "dol_vehicle_id", TRACKED)
     idx = effective_index(spark, tables_dir)
     start = F.broadcast(idx.select(F.col("snap_idx").alias("first_idx"), F.col("as_of_date").alias("valid_from")))
@@ -187,6 +190,101 @@ def range_research_progress(spark: SparkSession, tables_dir: str) -> DataFrame:
                 .withColumn("unresearched_share", F.col("zero_range") / F.col("records")))
 
 
+# --------------------------------------------------------------------- incremental merges
+
+
+def one_snapshot_vehicles(spark: SparkSession, tables_dir: str, snapshot_id: int) -> DataFrame:
+    """One row per vehicle of one snapshot (key and the 16 attributes), reading only that
+    snapshot's files."""
+    docs = snapshot_documents(spark, tables_dir, snapshot_id)
+    rows = (silver_from_records(vehicle_records(docs, keep=("source_path",)), keep=("source_path", "record_no"))
+            .withColumn("dol_vehicle_id", vehicle_key("dol_vehicle_id"))
+            .where(F.col("dol_vehicle_id").isNotNull()))
+    return latest_per_key(rows, "dol_vehicle_id", F.struct("source_path", "record_no"), VEHICLE_ATTRIBUTES)
+
+
+def merge_current(stored: DataFrame | None, snap: DataFrame, as_of) -> DataFrame:
+    """Merge one snapshot's vehicles into the current-vehicle table: upsert the listed
+    vehicles, keep their first appearance, mark stored vehicles it does not list inactive."""
+    day = F.lit(as_of).cast("date")
+    incoming = snap.select("dol_vehicle_id", *[F.col(f"`{c}`") for c in VEHICLE_ATTRIBUTES],
+                           day.alias("first_as_of"), day.alias("last_as_of"), F.lit(True).alias("active"))
+    if stored is None:
+        return incoming
+    s, i = stored.alias("s"), incoming.alias("i")
+    listed = F.col("i.active").isNotNull()
+    pick = lambda c: F.when(listed, F.col(f"i.`{c}`")).otherwise(F.col(f"s.`{c}`")).alias(c)
+    return s.join(i, "dol_vehicle_id", "full_outer").select(
+        "dol_vehicle_id", *[pick(c) for c in VEHICLE_ATTRIBUTES],
+        F.coalesce("s.first_as_of", "i.first_as_of").alias("first_as_of"),
+        pick("last_as_of"), listed.alias("active"))
+
+
+def merge_periods(stored: DataFrame | None, snap: DataFrame, as_of) -> DataFrame:
+    """Merge one snapshot into the validity periods: an open period whose vehicle is absent or
+    changed is closed at this snapshot's date, and a new open period starts for every listed
+    vehicle whose values differ from its open period (or that has none)."""
+    day = F.lit(as_of).cast("date")
+    incoming = snap.select("dol_vehicle_id", *[F.col(f"`{c}`") for c in TRACKED])
+    fresh = incoming.select("dol_vehicle_id", day.alias("valid_from"), F.lit(None).cast("date").alias("valid_to"), *TRACKED)
+    if stored is None:
+        return fresh
+    closed = stored.where(F.col("valid_to").isNotNull())
+    open_ = stored.where(F.col("valid_to").isNull())
+    o, i = open_.alias("o"), incoming.alias("i")
+    same = F.lit(True)
+    for c in TRACKED:
+        same = same & F.col(f"o.{c}").eqNullSafe(F.col(f"i.{c}"))
+    j = o.join(i, "dol_vehicle_id", "full_outer").withColumn("_keep", F.col("o.valid_from").isNotNull() & F.col("i.dol_vehicle_id").isNotNull() & same)
+    has_open = F.col("o.valid_from").isNotNull()
+    kept_or_closed = j.where(has_open).select(
+        "dol_vehicle_id", F.col("o.valid_from").alias("valid_from"),
+        F.when(F.col("_keep"), F.lit(None).cast("date")).otherwise(day).alias("valid_to"),
+        *[F.col(f"o.{c}").alias(c) for c in TRACKED])
+    started = j.where(F.col("i.dol_vehicle_id").isNotNull() & ~F.col("_keep")).select(
+        "dol_vehicle_id", day.alias("valid_from"), F.lit(None).cast("date").alias("valid_to"),
+        *[F.col(f"i.{c}").alias(c) for c in TRACKED])
+    return closed.unionByName(kept_or_closed).unionByName(started)
+
+
+def apply_effective_snapshots(spark: SparkSession, tables_dir: str, table: VersionedTable, merge,
+                              limit: int | None = None) -> DataFrame | None:
+    """Merge the effective snapshots newer than the last merged one into ``table``, oldest
+    first, committing a version per snapshot.  ``limit`` caps the snapshots merged in this run;
+    a later run continues where this one stopped."""
+    head = table.head()
+    done = None if head is None else head[1]
+    pending = effective_snapshot_rows(read_export_snapshots(spark, tables_dir)).orderBy("as_of_date")
+    if done is not None:
+        pending = pending.where(F.col("as_of_date") > F.lit(done).cast("date"))
+    todo = [(r.snapshot_id, r.as_of_date) for r in pending.select("snapshot_id", "as_of_date").collect()]
+    stored = table.read()
+    for sid, as_of in todo[:limit] if limit is not None else todo:
+        stored = table.commit(merge(stored, one_snapshot_vehicles(spark, tables_dir, sid), as_of), as_of.isoformat())
+    return stored
+
+
+def vehicle_current_merge(spark: SparkSession, tables_dir: str, limit: int | None = None) -> DataFrame:
+    """Maintain the current-vehicle table by merging each new effective snapshot into it.
+
+    Merged snapshots are recorded in the table's commit log, so a rerun or a restart after a
+    stop applies no snapshot twice; whatever the batching, the result equals
+    :func:`latest_vehicle_state`.
+    """
+    table = VersionedTable(spark, lake_path(spark, tables_dir, "silver", "vehicles_current"))
+    apply_effective_snapshots(spark, tables_dir, table, merge_current, limit)
+    stored = table.read()
+    return stored.select(*[F.col(f"`{c}`") for c in CURRENT_COLUMNS])
+
+
+def vehicle_history_periods(spark: SparkSession, tables_dir: str, limit: int | None = None) -> DataFrame:
+    """Type 2 history: validity periods of each vehicle's tracked attributes, maintained by
+    closing and opening periods as each effective snapshot is merged."""
+    table = VersionedTable(spark, lake_path(spark, tables_dir, "silver", "vehicle_periods"))
+    apply_effective_snapshots(spark, tables_dir, table, merge_periods, limit)
+    return table.read().select("dol_vehicle_id", "valid_from", "valid_to", *TRACKED)
+
+
 # ------------------------------------------------------------------------- reference SQL
 
 _ATTRS_SQL = ", ".join(f'"{c}"' for c in VEHICLE_ATTRIBUTES)
@@ -288,3 +386,5 @@ SELECT as_of_date, model_year, count(*)::BIGINT AS records,
   (count(*) FILTER (WHERE electric_range = 0))::DOUBLE / count(*) AS unresearched_share
 FROM ({EFFECTIVE_SILVER_ROWS_SQL}) GROUP BY 1, 2
 """
+
+VEHICLE_CURRENT_MERGE_SQL = LATEST_VEHICLE_STATE_SQL
