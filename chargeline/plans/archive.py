@@ -280,7 +280,7 @@ FROM s LEFT JOIN a USING (snapshot_id) GROUP BY s.snapshot_id
 
 POSTAL_CODE_NORMALIZE_SQL = f"""
 WITH r AS (SELECT unnest(data) AS rec FROM ({FIRST_DELIVERIES_SQL})),
-t AS (SELECT rec[13] AS raw_text, regexp_replace(rec[13], '^\s+|\s+$', '', 'g') AS t FROM r)
+t AS (SELECT rec[13] AS raw_text, regexp_replace(rec[13], '^\\s+|\\s+$', '', 'g') AS t FROM r)
 SELECT raw_text,
   CASE WHEN regexp_matches(t, '^[0-9]{{5}}-[0-9]{{4}}$') THEN substr(t, 1, 5)
        WHEN regexp_matches(t, '^0+[0-9]{{5}}$') THEN right(t, 5)
@@ -290,6 +290,12 @@ FROM t GROUP BY raw_text, t
 """
 
 MAKE_NAME_VARIANTS_SQL = f"""
-SELECT make AS raw_make, upper(regexp_replace(make, '^\s+|\s+$', '', 'g')) AS canonical_make, count(*)::BIGINT AS rows
+SELECT make AS raw_make, upper(regexp_replace(make, '^\\s+|\\s+$', '', 'g')) AS canonical_make, count(*)::BIGINT AS rows
 FROM ({ALL_SILVER_ROWS_SQL}) WHERE make IS NOT NULL GROUP BY make
 """
+
+HEAVY_VIN_PREFIXES_SQL = f"""
+WITH r AS (SELECT vin_1_10 FROM ({ALL_SILVER_ROWS_SQL}) WHERE vin_1_10 IS NOT NULL)
+SELECT vin_1_10, count(*)::BIGINT AS rows_estimate FROM r GROUP BY vin_1_10
+HAVING count(*) >= 0.01 * (SELECT count(*) FROM r)
+"""

@@ -39,10 +39,11 @@ def effective_index(spark: SparkSession, tables_dir: str) -> DataFrame:
     return eff.withColumn("snap_idx", (F.row_number().over(Window.orderBy("as_of_date")) - 1).cast("int"))
 
 
-def keyed_effective_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Effective-snapshot silver rows with a vehicle key, file and record position, and snap_idx."""
+def keyed_effective_rows(spark: SparkSession, tables_dir: str, until=None) -> DataFrame:
+    """Effective-snapshot silver rows with a vehicle key, file and record position, and snap_idx
+    (only snapshots dated ``until`` or earlier, when given)."""
     idx = bounded_broadcast(effective_index(spark, tables_dir).select("as_of_date", "snap_idx"))
-    rows = effective_silver_rows(spark, tables_dir, keep_source=True)
+    rows = effective_silver_rows(spark, tables_dir, keep_source=True, until=until)
     return (rows.withColumn("dol_vehicle_id", vehicle_key("dol_vehicle_id"))
                 .where(F.col("dol_vehicle_id").isNotNull())
                 .join(idx, "as_of_date"))
@@ -59,8 +60,11 @@ def snapshot_vehicles(spark: SparkSession, tables_dir: str) -> DataFrame:
                         *[F.col(f"_b.`{c}`").alias(c) for c in VEHICLE_ATTRIBUTES]))
 
 
-def latest_effective_as_of(spark: SparkSession, tables_dir: str):
-    return effective_snapshot_rows(read_export_snapshots(spark, tables_dir)).agg(F.max("as_of_date")).first()[0]
+def latest_effective_as_of(spark: SparkSession, tables_dir: str, until=None):
+    eff = effective_snapshot_rows(read_export_snapshots(spark, tables_dir))
+    if until is not None:
+        eff = eff.where(F.col("as_of_date") <= F.lit(until).cast("date"))
+    return eff.agg(F.max("as_of_date")).first()[0]
 
 
 def effective_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -81,19 +85,19 @@ def effective_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
                        F.coalesce("records", F.lit(0)).cast("long").alias("records")))
 
 
-def latest_vehicle_state(spark: SparkSession, tables_dir: str) -> DataFrame:
+def latest_vehicle_state(spark: SparkSession, tables_dir: str, until=None) -> DataFrame:
     """One current row per vehicle from the latest effective snapshot listing it, with its
     first and last appearance and whether it is listed in the latest snapshot.
 
     One aggregate by key: the representing row is the ``min_by`` of (-snap_idx, source_path,
     record_no), so the latest snapshot wins and repeated listings resolve in the same pass.
     """
-    rows = keyed_effective_rows(spark, tables_dir)
+    rows = keyed_effective_rows(spark, tables_dir, until)
     order = F.struct((-F.col("snap_idx")).alias("n"), "source_path", "record_no")
     latest = latest_per_key(rows, "dol_vehicle_id", order, VEHICLE_ATTRIBUTES)
     spans = rows.groupBy("dol_vehicle_id").agg(F.min("as_of_date").alias("first_as_of"),
                                               F.max("as_of_date").alias("last_as_of"))
-    last = latest_effective_as_of(spark, tables_dir)
+    last = latest_effective_as_of(spark, tables_dir, until)
     return (latest.join(spans, "dol_vehicle_id")
                   .withColumn("active", F.col("last_as_of") == F.lit(last))
                   .select(*[F.col(f"`{c}`") for c in CURRENT_COLUMNS]))

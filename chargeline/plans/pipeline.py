@@ -410,3 +410,5 @@ UNION ALL SELECT 'approvals', count(*)::BIGINT FROM a
 UNION ALL SELECT 'vehicles_clean', count(*)::BIGINT FROM g
 UNION ALL SELECT 'export', count(*)::BIGINT FROM g
 """
+
+STRICT_VEHICLE_SILVER_BUILD_SQL = SILVER_ROWS_SQL
