@@ -18,14 +18,30 @@ def file_stream(spark: SparkSession, folder: str, schema: T.StructType, file_pat
     return reader.parquet(folder)
 
 
-def document_stream(spark: SparkSession, folder: str, file_pattern: str = "export_documents*.parquet",
-                    max_files_per_trigger: int | None = None) -> DataFrame:
-    return file_stream(spark, folder, EXPORT_DOCUMENTS, file_pattern, max_files_per_trigger)
+def is_folder(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(p) and fs.getFileStatus(p).isDirectory()
 
 
-def notice_stream(spark: SparkSession, folder: str, file_pattern: str = "change_notices*.parquet",
-                  max_files_per_trigger: int | None = None) -> DataFrame:
-    return file_stream(spark, folder, CHANGE_NOTICES, file_pattern, max_files_per_trigger)
+def feed_location(spark: SparkSession, tables_dir: str, name: str) -> tuple[str, str]:
+    """Folder and file pattern of a landed feed: ``<name>.parquet`` is either a landing folder
+    of part files, or a single file among the other tables of ``tables_dir``."""
+    landing = f"{tables_dir.rstrip('/')}/{name}.parquet"
+    if is_folder(spark, landing):
+        return landing, "*.parquet"
+    return tables_dir, f"{name}*.parquet"
+
+
+def document_stream(spark: SparkSession, tables_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    folder, pattern = feed_location(spark, tables_dir, "export_documents")
+    return file_stream(spark, folder, EXPORT_DOCUMENTS, pattern, max_files_per_trigger)
+
+
+def notice_stream(spark: SparkSession, tables_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    folder, pattern = feed_location(spark, tables_dir, "change_notices")
+    return file_stream(spark, folder, CHANGE_NOTICES, pattern, max_files_per_trigger)
 
 
 def checkpoint_location(spark: SparkSession, tables_dir: str, job: str) -> str:
