@@ -26,13 +26,17 @@ def rows_equal(left: str, right: str, columns: Sequence[str]) -> Column:
     return cond
 
 
-def latest_per_key(df: DataFrame, key: str, order: Column, columns: Sequence[str]) -> DataFrame:
-    """One row per ``key``: the ``columns`` of the row with the smallest ``order`` value.
+def latest_per_key(df: DataFrame, key: str, order: Column, columns: Sequence[str],
+                   extra: dict[str, Column] | None = None) -> DataFrame:
+    """One row per ``key``: the ``columns`` of the row with the smallest ``order`` value, plus
+    any ``extra`` aggregates over the key's rows.
 
     A single aggregate (``min_by``) with map-side partial aggregation, one shuffle by key.
     """
+    extra = extra or {}
     best = F.min_by(F.struct(*[_q(c) for c in columns]), order).alias("_best")
-    return df.groupBy(key).agg(best).select(key, *[F.col(f"_best.`{c}`").alias(c) for c in columns])
+    return df.groupBy(key).agg(best, *[agg.alias(n) for n, agg in extra.items()]).select(
+        key, *[F.col(f"_best.`{c}`").alias(c) for c in columns], *[_q(n) for n in extra])
 
 
 def consecutive_pairs(df: DataFrame, key: str, columns: Sequence[str], last_idx: int) -> DataFrame:
@@ -60,10 +64,11 @@ def change_kind(columns: Sequence[str]) -> Column:
              .otherwise("changed"))
 
 
-def validity_periods(df: DataFrame, key: str, tracked: Sequence[str]) -> DataFrame:
+def validity_periods(df: DataFrame, key: str, tracked: Sequence[str], carry: Sequence[str] = ()) -> DataFrame:
     """Maximal runs of consecutive snapshots with equal ``tracked`` values, per key.
 
-    Returns ``key``, ``first_idx``, ``last_idx`` and the tracked values of each run.  A window
+    Returns ``key``, ``first_idx``, ``last_idx``, the tracked values of each run and the
+    smallest value of each ``carry`` column over the run's rows.  A window
     per key (at most one row per snapshot) marks where a run starts; a running sum numbers the
     runs.
     """
@@ -75,5 +80,6 @@ def validity_periods(df: DataFrame, key: str, tracked: Sequence[str]) -> DataFra
               .withColumn("_run", F.sum("_start").over(w.rowsBetween(Window.unboundedPreceding, 0))))
     return (runs.groupBy(key, "_run")
                 .agg(F.min("snap_idx").alias("first_idx"), F.max("snap_idx").alias("last_idx"),
-                     *[F.first(_q(c)).alias(c) for c in tracked])
+                     *[F.first(_q(c)).alias(c) for c in tracked],
+                     *[F.min(_q(c)).alias(c) for c in carry])
                 .drop("_run"))

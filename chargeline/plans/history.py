@@ -39,11 +39,11 @@ def effective_index(spark: SparkSession, tables_dir: str) -> DataFrame:
     return eff.withColumn("snap_idx", (F.row_number().over(Window.orderBy("as_of_date")) - 1).cast("int"))
 
 
-def keyed_effective_rows(spark: SparkSession, tables_dir: str, until=None) -> DataFrame:
+def keyed_effective_rows(spark: SparkSession, tables_dir: str, until=None, since=None) -> DataFrame:
     """Effective-snapshot silver rows with a vehicle key, file and record position, and snap_idx
-    (only snapshots dated ``until`` or earlier, when given)."""
+    (only snapshots dated after ``since`` and up to ``until``, when given)."""
     idx = bounded_broadcast(effective_index(spark, tables_dir).select("as_of_date", "snap_idx"))
-    rows = effective_silver_rows(spark, tables_dir, keep_source=True, until=until)
+    rows = effective_silver_rows(spark, tables_dir, keep_source=True, until=until, since=since)
     return (rows.withColumn("dol_vehicle_id", vehicle_key("dol_vehicle_id"))
                 .where(F.col("dol_vehicle_id").isNotNull())
                 .join(idx, "as_of_date"))
@@ -92,15 +92,18 @@ def latest_vehicle_state(spark: SparkSession, tables_dir: str, until=None) -> Da
     One aggregate by key: the representing row is the ``min_by`` of (-snap_idx, source_path,
     record_no), so the latest snapshot wins and repeated listings resolve in the same pass.
     """
-    rows = keyed_effective_rows(spark, tables_dir, until)
-    order = F.struct((-F.col("snap_idx")).alias("n"), "source_path", "record_no")
-    latest = latest_per_key(rows, "dol_vehicle_id", order, VEHICLE_ATTRIBUTES)
-    spans = rows.groupBy("dol_vehicle_id").agg(F.min("as_of_date").alias("first_as_of"),
-                                              F.max("as_of_date").alias("last_as_of"))
     last = latest_effective_as_of(spark, tables_dir, until)
-    return (latest.join(spans, "dol_vehicle_id")
-                  .withColumn("active", F.col("last_as_of") == F.lit(last))
-                  .select(*[F.col(f"`{c}`") for c in CURRENT_COLUMNS]))
+    return state_of_rows(keyed_effective_rows(spark, tables_dir, until), last)
+
+
+def state_of_rows(rows: DataFrame, last_as_of) -> DataFrame:
+    """Current-vehicle rows of keyed snapshot rows: the latest listing's attributes, first and
+    last listing date, and whether the last listing is ``last_as_of``."""
+    order = F.struct((-F.col("snap_idx")).alias("n"), "source_path", "record_no")
+    state = latest_per_key(rows, "dol_vehicle_id", order, VEHICLE_ATTRIBUTES,
+                           extra={"first_as_of": F.min("as_of_date"), "last_as_of": F.max("as_of_date")})
+    return (state.withColumn("active", F.col("last_as_of") == F.lit(last_as_of).cast("date"))
+                 .select(*[F.col(f"`{c}`") for c in CURRENT_COLUMNS]))
 
 
 def current_vehicles(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -169,12 +172,24 @@ def vehicle_moves(spark: SparkSession, tables_dir: str) -> DataFrame:
 def history_periods_of_all(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Validity periods of each vehicle's tracked attributes, computed over all effective
     snapshots at once (the batch form of :func:`vehicle_history_periods`)."""
-    periods = validity_periods(snapshot_vehicles(spark, tables_dir), "dol_vehicle_id", TRACKED)
+    rows = snapshot_vehicles(spark, tables_dir).select("dol_vehicle_id", "snap_idx", *TRACKED)
+    return _periods_from_rows(spark, tables_dir, rows, _last_idx(spark, tables_dir))
+
+
+def _periods_from_rows(spark: SparkSession, tables_dir: str, rows: DataFrame, newest_idx: int) -> DataFrame:
+    """Periods of per-snapshot vehicle rows up to snapshot ``newest_idx``; periods reaching it
+    stay open.  A row may carry ``carry_from``, the start date of a stored open period it
+    continues."""
+    if "carry_from" not in rows.columns:
+        rows = rows.withColumn("carry_from", F.lit(None).cast("date"))
+    periods = validity_periods(rows, "dol_vehicle_id", TRACKED, carry=["carry_from"])
     idx = effective_index(spark, tables_dir)
-    start = F.broadcast(idx.select(F.col("snap_idx").alias("first_idx"), F.col("as_of_date").alias("valid_from")))
+    start = F.broadcast(idx.select(F.col("snap_idx").alias("first_idx"), F.col("as_of_date").alias("_start")))
     end = F.broadcast(idx.select((F.col("snap_idx") - 1).alias("last_idx"), F.col("as_of_date").alias("valid_to")))
+    valid_to = F.when(F.col("last_idx") < F.lit(newest_idx), F.col("valid_to"))
     return (periods.join(start, "first_idx").join(end, "last_idx", "left")
-                   .select("dol_vehicle_id", "valid_from", "valid_to", *TRACKED))
+                   .select("dol_vehicle_id", F.coalesce("carry_from", "_start").alias("valid_from"),
+                           valid_to.alias("valid_to"), *TRACKED))
 
 
 def snapshot_population_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -197,95 +212,93 @@ def range_research_progress(spark: SparkSession, tables_dir: str) -> DataFrame:
 # --------------------------------------------------------------------- incremental merges
 
 
-def one_snapshot_vehicles(spark: SparkSession, tables_dir: str, snapshot_id: int) -> DataFrame:
-    """One row per vehicle of one snapshot (key and the 16 attributes), reading only that
-    snapshot's files."""
-    docs = snapshot_documents(spark, tables_dir, snapshot_id)
-    rows = (silver_from_records(vehicle_records(docs, keep=("source_path",)), keep=("source_path", "record_no"))
-            .withColumn("dol_vehicle_id", vehicle_key("dol_vehicle_id"))
-            .where(F.col("dol_vehicle_id").isNotNull()))
-    return latest_per_key(rows, "dol_vehicle_id", F.struct("source_path", "record_no"), VEHICLE_ATTRIBUTES)
+def pending_snapshots(spark: SparkSession, tables_dir: str, table: VersionedTable,
+                      limit: int | None = None) -> list:
+    """Effective snapshots newer than the last one merged into ``table``, oldest first, as
+    (snapshot_id, as_of_date, snap_idx); at most ``limit`` of them.  Bounded by the number of
+    months."""
+    head = table.head()
+    pending = effective_index(spark, tables_dir)
+    if head is not None:
+        pending = pending.where(F.col("as_of_date") > F.lit(head[1]).cast("date"))
+    todo = [(r.snapshot_id, r.as_of_date, r.snap_idx)
+            for r in pending.orderBy("as_of_date").select("snapshot_id", "as_of_date", "snap_idx").collect()]
+    return todo if limit is None else todo[:limit]
+
 
+def merge_current(stored: DataFrame | None, pending_rows: DataFrame, last_as_of) -> DataFrame:
+    """Merge the keyed rows of one or more newer snapshots into the current-vehicle table.
 
-def merge_current(stored: DataFrame | None, snap: DataFrame, as_of) -> DataFrame:
-    """Merge one snapshot's vehicles into the current-vehicle table: upsert the listed
-    vehicles, keep their first appearance, mark stored vehicles it does not list inactive."""
-    day = F.lit(as_of).cast("date")
-    incoming = snap.select("dol_vehicle_id", *[F.col(f"`{c}`") for c in VEHICLE_ATTRIBUTES],
-                           day.alias("first_as_of"), day.alias("last_as_of"), F.lit(True).alias("active"))
+    Listed vehicles take their latest listing and last date, keep their first date, and are
+    active when listed in the newest merged snapshot; stored vehicles not listed become inactive.  The
+    result equals merging the snapshots one at a time, at the cost of one join.
+    """
+    incoming = state_of_rows(pending_rows, last_as_of)
     if stored is None:
         return incoming
     s, i = stored.alias("s"), incoming.alias("i")
     listed = F.col("i.active").isNotNull()
-    pick = lambda c: F.when(listed, F.col(f"i.`{c}`")).otherwise(F.col(f"s.`{c}`")).alias(c)
+    pick = [F.when(listed, F.col(f"i.`{c}`")).otherwise(F.col(f"s.`{c}`")).alias(c)
+            for c in (*VEHICLE_ATTRIBUTES, "last_as_of")]
     return s.join(i, "dol_vehicle_id", "full_outer").select(
-        "dol_vehicle_id", *[pick(c) for c in VEHICLE_ATTRIBUTES],
-        F.coalesce("s.first_as_of", "i.first_as_of").alias("first_as_of"),
-        pick("last_as_of"), listed.alias("active"))
-
-
-def merge_periods(stored: DataFrame | None, snap: DataFrame, as_of) -> DataFrame:
-    """Merge one snapshot into the validity periods: an open period whose vehicle is absent or
-    changed is closed at this snapshot's date, and a new open period starts for every listed
-    vehicle whose values differ from its open period (or that has none)."""
-    day = F.lit(as_of).cast("date")
-    incoming = snap.select("dol_vehicle_id", *[F.col(f"`{c}`") for c in TRACKED])
-    fresh = incoming.select("dol_vehicle_id", day.alias("valid_from"), F.lit(None).cast("date").alias("valid_to"), *TRACKED)
+        "dol_vehicle_id", *pick[:-1], F.coalesce("s.first_as_of", "i.first_as_of").alias("first_as_of"),
+        pick[-1], F.coalesce(F.col("i.active"), F.lit(False)).alias("active")).select(*CURRENT_COLUMNS)
+
+
+def merge_periods(spark: SparkSession, tables_dir: str, stored: DataFrame | None, pending_rows: DataFrame,
+                  last_merged_idx: int | None, newest_idx: int) -> DataFrame:
+    """Merge the per-snapshot vehicle rows of newer snapshots into the validity periods.
+
+    Closed periods stay.  Each open period (its vehicle was listed in the last merged
+    snapshot) re-enters the run computation as a row at that snapshot carrying its start date,
+    so it continues while the vehicle stays listed with equal values and is closed at the
+    first snapshot where it is absent or changed; new periods open as values change.
+    """
     if stored is None:
-        return fresh
+        return _periods_from_rows(spark, tables_dir, pending_rows, newest_idx)
     closed = stored.where(F.col("valid_to").isNotNull())
-    open_ = stored.where(F.col("valid_to").isNull())
-    o, i = open_.alias("o"), incoming.alias("i")
-    same = F.lit(True)
-    for c in TRACKED:
-        same = same & F.col(f"o.{c}").eqNullSafe(F.col(f"i.{c}"))
-    j = o.join(i, "dol_vehicle_id", "full_outer").withColumn("_keep", F.col("o.valid_from").isNotNull() & F.col("i.dol_vehicle_id").isNotNull() & same)
-    has_open = F.col("o.valid_from").isNotNull()
-    kept_or_closed = j.where(has_open).select(
-        "dol_vehicle_id", F.col("o.valid_from").alias("valid_from"),
-        F.when(F.col("_keep"), F.lit(None).cast("date")).otherwise(day).alias("valid_to"),
-        *[F.col(f"o.{c}").alias(c) for c in TRACKED])
-    started = j.where(F.col("i.dol_vehicle_id").isNotNull() & ~F.col("_keep")).select(
-        "dol_vehicle_id", day.alias("valid_from"), F.lit(None).cast("date").alias("valid_to"),
-        *[F.col(f"i.{c}").alias(c) for c in TRACKED])
-    return closed.unionByName(kept_or_closed).unionByName(started)
-
-
-def apply_effective_snapshots(spark: SparkSession, tables_dir: str, table: VersionedTable, merge,
-                              limit: int | None = None) -> DataFrame | None:
-    """Merge the effective snapshots newer than the last merged one into ``table``, oldest
-    first, committing a version per snapshot.  ``limit`` caps the snapshots merged in this run;
-    a later run continues where this one stopped."""
-    head = table.head()
-    done = None if head is None else head[1]
-    pending = effective_snapshot_rows(read_export_snapshots(spark, tables_dir)).orderBy("as_of_date")
-    if done is not None:
-        pending = pending.where(F.col("as_of_date") > F.lit(done).cast("date"))
-    todo = [(r.snapshot_id, r.as_of_date) for r in pending.select("snapshot_id", "as_of_date").collect()]
-    stored = table.read()
-    for sid, as_of in todo[:limit] if limit is not None else todo:
-        stored = table.commit(merge(stored, one_snapshot_vehicles(spark, tables_dir, sid), as_of), as_of.isoformat())
-    return stored
+    open_rows = (stored.where(F.col("valid_to").isNull())
+                       .select("dol_vehicle_id", F.lit(last_merged_idx).cast("int").alias("snap_idx"), *TRACKED,
+                               F.col("valid_from").alias("carry_from")))
+    rows = pending_rows.withColumn("carry_from", F.lit(None).cast("date")).unionByName(open_rows)
+    return closed.unionByName(_periods_from_rows(spark, tables_dir, rows, newest_idx))
+
+
+def _snapshot_rows(spark: SparkSession, tables_dir: str, pending: list) -> DataFrame:
+    since = None
+    if pending[0][2] > 0:
+        since = effective_index(spark, tables_dir).where(F.col("snap_idx") == pending[0][2] - 1).first().as_of_date
+    return keyed_effective_rows(spark, tables_dir, until=pending[-1][1], since=since)
 
 
 def vehicle_current_merge(spark: SparkSession, tables_dir: str, limit: int | None = None) -> DataFrame:
-    """Maintain the current-vehicle table by merging each new effective snapshot into it.
+    """Maintain the current-vehicle table by merging new effective snapshots into it.
 
-    Merged snapshots are recorded in the table's commit log, so a rerun or a restart after a
-    stop applies no snapshot twice; whatever the batching, the result equals
-    :func:`latest_vehicle_state`.
+    All pending snapshots (at most ``limit``) are merged in one pass and recorded in the
+    table's commit log, so a rerun or a restart after a stop applies no snapshot twice; the
+    result equals :func:`latest_vehicle_state` whatever the batching.
     """
     table = VersionedTable(spark, lake_path(spark, tables_dir, "silver", "vehicles_current"))
-    apply_effective_snapshots(spark, tables_dir, table, merge_current, limit)
-    stored = table.read()
-    return stored.select(*[F.col(f"`{c}`") for c in CURRENT_COLUMNS])
+    pending = pending_snapshots(spark, tables_dir, table, limit)
+    if pending:
+        merged = merge_current(table.read(), _snapshot_rows(spark, tables_dir, pending), pending[-1][1])
+        table.commit(merged, pending[-1][1].isoformat())
+    return table.read().select(*[F.col(f"`{c}`") for c in CURRENT_COLUMNS])
 
 
 def vehicle_history_periods(spark: SparkSession, tables_dir: str, limit: int | None = None) -> DataFrame:
     """Type 2 history: validity periods of each vehicle's tracked attributes, maintained by
-    closing and opening periods as each effective snapshot is merged."""
+    closing open periods and opening new ones as newer effective snapshots are merged."""
     table = VersionedTable(spark, lake_path(spark, tables_dir, "silver", "vehicle_periods"))
-    apply_effective_snapshots(spark, tables_dir, table, merge_periods, limit)
+    pending = pending_snapshots(spark, tables_dir, table, limit)
+    if pending:
+        rows = _snapshot_rows(spark, tables_dir, pending)
+        best = F.min_by(F.struct(*[F.col(f"`{c}`") for c in TRACKED]), F.struct("source_path", "record_no"))
+        per_snapshot = (rows.groupBy("dol_vehicle_id", "snap_idx").agg(best.alias("_b"))
+                            .select("dol_vehicle_id", "snap_idx", *[F.col(f"_b.`{c}`").alias(c) for c in TRACKED]))
+        last_idx = pending[0][2] - 1 if table.head() is not None else None
+        merged = merge_periods(spark, tables_dir, table.read(), per_snapshot, last_idx, pending[-1][2])
+        table.commit(merged, pending[-1][1].isoformat())
     return table.read().select("dol_vehicle_id", "valid_from", "valid_to", *TRACKED)
 
 

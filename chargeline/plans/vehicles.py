@@ -176,12 +176,15 @@ def all_silver_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return silver_from_records(records, keep=("snapshot_id", "as_of_date", "doc_id", "record_no"))
 
 
-def effective_silver_rows(spark: SparkSession, tables_dir: str, keep_source: bool = False, until=None) -> DataFrame:
-    """Silver rows of every effective snapshot (dated ``until`` or earlier, when given), with
-    ``as_of_date`` (and the file and record position when ``keep_source``)."""
+def effective_silver_rows(spark: SparkSession, tables_dir: str, keep_source: bool = False, until=None,
+                          since=None) -> DataFrame:
+    """Silver rows of every effective snapshot (dated after ``since`` and up to ``until``, when
+    given), with ``as_of_date`` (and the file and record position when ``keep_source``)."""
     eff = effective_snapshot_rows(read_export_snapshots(spark, tables_dir)).select("snapshot_id", "as_of_date")
     if until is not None:
         eff = eff.where(F.col("as_of_date") <= F.lit(until).cast("date"))
+    if since is not None:
+        eff = eff.where(F.col("as_of_date") > F.lit(since).cast("date"))
     eff = bounded_broadcast(eff)
     docs = read_export_documents(spark, tables_dir).join(eff, "snapshot_id", "left_semi")
     records = vehicle_records(first_deliveries(docs)).join(eff, "snapshot_id")

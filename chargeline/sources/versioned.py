@@ -22,6 +22,8 @@ class VersionedTable:
         self.spark = spark
         self.root = root.rstrip("/")
         self.fmt = fmt
+        self._head = None
+        self._applied = None
 
     def log(self) -> DataFrame:
         try:
@@ -30,13 +32,24 @@ class VersionedTable:
             return self.spark.createDataFrame([], LOG_SCHEMA)
 
     def head(self):
-        """The last committed (version, applied) pair, or None before the first commit."""
-        row = self.log().orderBy(F.desc("version")).first()
-        return None if row is None else (int(row["version"]), row["applied"])
+        """The last committed (version, applied) pair, or None before the first commit.
+
+        Read once from the log and then tracked by this writer's own commits."""
+        if self._applied is None:
+            self._load()
+        return self._head
 
     def applied(self) -> set[str]:
         """Markers of every committed change (bounded by the number of commits)."""
-        return {r["applied"] for r in self.log().select("applied").collect()}
+        if self._applied is None:
+            self._load()
+        return set(self._applied)
+
+    def _load(self) -> None:
+        rows = self.log().collect()
+        self._applied = {r["applied"] for r in rows}
+        last = max(rows, key=lambda r: r["version"], default=None)
+        self._head = None if last is None else (int(last["version"]), last["applied"])
 
     def read(self) -> DataFrame | None:
         head = self.head()
@@ -52,4 +65,6 @@ class VersionedTable:
         df.write.mode("overwrite").format(self.fmt).save(path)
         (self.spark.createDataFrame([(version, applied)], LOG_SCHEMA)
              .write.mode("append").parquet(f"{self.root}/_log"))
+        self._head = (version, applied)
+        self._applied.add(applied)
         return self.spark.read.format(self.fmt).load(path)
