@@ -59,15 +59,23 @@ def lenient_double(c) -> Column:
     return F.when(t.rlike(DOUBLE_TEXT), t.try_cast("double"))
 
 
-def typed_cell(c, data_type: str) -> Column:
-    """Cast a text cell to ``'string'``, ``'int'`` or ``'double'`` under the lenient rules."""
+def typed_cell(c, data_type: str, strict: bool = False) -> Column:
+    """Cast a text cell to ``'string'``, ``'int'`` or ``'double'`` under the lenient rules.
+
+    With ``strict`` a present cell that does not parse fails the query instead of becoming NULL.
+    """
     if data_type == "string":
         return col_of(c)
     if data_type == "int":
-        return lenient_int(c)
-    if data_type == "double":
-        return lenient_double(c)
-    raise ValueError(f"unsupported cell type {data_type!r}")
+        value = lenient_int(c)
+    elif data_type == "double":
+        value = lenient_double(c)
+    else:
+        raise ValueError(f"unsupported cell type {data_type!r}")
+    if strict:
+        bad = col_of(c).isNotNull() & value.isNull()
+        return F.when(bad, F.raise_error(F.concat(F.lit(f"unreadable {data_type} cell: "), col_of(c)))).otherwise(value)
+    return value
 
 
 def cast_failed(c, data_type: str) -> Column:

@@ -70,3 +70,10 @@ def array_of_structs_flatten(df: DataFrame, array_column, paths: dict[str, str],
     """
     exploded = df.select(*keep, F.explode(array_column).alias("_el"))
     return exploded.select(*keep, *[struct_field(f"_el.{p}").alias(n) for n, p in paths.items()])
+
+
+def columns_normalize(df: DataFrame, renames: dict[str, str] | None = None) -> DataFrame:
+    """Rename result columns (``renames`` maps old to new names) and lower-case every name, so
+    results read back from a case-folding SQL target match the lake's names."""
+    renames = renames or {}
+    return df.toDF(*[renames.get(c, c).lower() for c in df.columns])

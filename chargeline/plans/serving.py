@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from chargeline.operators.reshape import columns_normalize
 from chargeline.plans.history import CURRENT_VEHICLES_SQL, current_vehicles
 from chargeline.plans.pipeline import DEFAULT_TABLE, _table_options, warehouse_export
 from chargeline.plans.vehicles import GOLD_ROWS_SQL, PHEV, SILVER_COLUMNS, VEHICLE_ATTRIBUTES
@@ -101,8 +102,7 @@ def gold_export_reconcile(spark: SparkSession, tables_dir: str, table: str = DEF
                           options: dict | None = None) -> DataFrame:
     """Export gold, then compare the external table with gold as bags of the 17 columns."""
     exported = warehouse_export(spark, tables_dir, table, fmt, options)
-    by_lower = {c.lower(): c for c in exported.columns}
-    exported = exported.select(*[F.col(f"`{by_lower[c.lower()]}`").alias(c) for c in SILVER_COLUMNS])
+    exported = columns_normalize(exported).select(*[F.col(f"`{c}`") for c in SILVER_COLUMNS])
     gold = layer_scan(spark, lake_path(spark, tables_dir, "gold", "vehicles"))
     d = bag_difference(gold, exported, SILVER_COLUMNS)
     return d.select(F.col("left_rows").alias("gold_rows"), F.col("right_rows").alias("exported_rows"),

@@ -57,3 +57,18 @@ def test_display_text(spark):
     df = spark.createDataFrame([(200.25, 12345), (273.46, 987), (1234.56, 1234567)], "a DOUBLE, n BIGINT")
     got = df.select(one_decimal_text("a").alias("a"), grouped_int_text("n").alias("n")).collect()
     assert [(r.a, r.n) for r in got] == [("200.2", "12,345"), ("273.5", "987"), ("1234.6", "1,234,567")]
+
+
+def test_strict_cast_fails_on_unreadable_cell(spark):
+    from chargeline.functions.cells import typed_cell
+    ok = spark.createDataFrame([("12",), (None,)], "t STRING").select(typed_cell("t", "int", strict=True).alias("v"))
+    assert [r.v for r in ok.collect()] == [12, None]
+    bad = spark.createDataFrame([("n/a",)], "t STRING").select(typed_cell("t", "int", strict=True).alias("v"))
+    with pytest.raises(Exception):
+        bad.collect()
+
+
+def test_columns_normalize(spark):
+    from chargeline.operators.reshape import columns_normalize
+    df = spark.createDataFrame([(1, 2)], "MAKE INT, AVG_RANGE INT")
+    assert columns_normalize(df, {"AVG_RANGE": "Mean"}).columns == ["make", "mean"]
