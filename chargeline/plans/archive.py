@@ -184,13 +184,16 @@ def approx_distinct_vehicles_by_make(spark: SparkSession, tables_dir: str, rsd:
 def heavy_vin_prefixes(spark: SparkSession, tables_dir: str, share: float = 0.01) -> DataFrame:
     """vin_1_10 values holding at least ``share`` of all non-NULL snapshot records.
 
-    Counts are exact: a grouped count with map-side partial aggregation costs one shuffle of
-    one row per value and partition, and the threshold needs the total first.
+    Counts are exact and come from one scan: the grouped count (map-side partial aggregation,
+    one shuffle of one row per value and partition) feeds both the per-value rows and, summed,
+    the one-row total, which is broadcast to filter them.  Both branches reuse the same
+    shuffle output.
     """
     rows = all_silver_rows(spark, tables_dir).where(F.col("vin_1_10").isNotNull()).select("vin_1_10")
-    total = rows.count()
-    return (rows.groupBy("vin_1_10").agg(F.count(F.lit(1)).alias("rows_estimate"))
-                .where(F.col("rows_estimate") >= F.lit(share * total)))
+    counts = rows.groupBy("vin_1_10").agg(F.count(F.lit(1)).alias("rows_estimate"))
+    total = counts.agg(F.sum("rows_estimate").alias("_total"))
+    return (counts.join(F.broadcast(total), F.col("rows_estimate") >= F.lit(share) * F.col("_total"))
+                  .select("vin_1_10", "rows_estimate"))
 
 
 # ------------------------------------------------------------------------- reference SQL

@@ -26,13 +26,29 @@ def landing(spark, data_root):
     src = f"{data_root}/sf0.01"
     out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     spark.read.parquet(f"{src}/export_snapshots.parquet").write.parquet(f"{out}/export_snapshots.parquet")
-    (spark.read.parquet(f"{src}/export_documents.parquet").repartitionByRange(4, "received_at")
-          .write.parquet(f"{out}/export_documents.parquet"))
-    (spark.read.parquet(f"{src}/change_notices.parquet").repartitionByRange(3, "emitted_at")
-          .write.parquet(f"{out}/change_notices.parquet"))
+    _land_in_order(spark.read.parquet(f"{src}/export_documents.parquet"), "received_at", 4,
+                   f"{out}/export_documents.parquet")
+    _land_in_order(spark.read.parquet(f"{src}/change_notices.parquet"), "emitted_at", 3,
+                   f"{out}/change_notices.parquet")
     return out
 
 
+def _land_in_order(df, ts, slices, path):
+    """Append ``df`` in ``slices`` consecutive ranges of ``ts``, one write after the other, so
+    the files land (and are streamed) in arrival order."""
+    edges = [r[0] for r in df.select(F.percentile_approx(F.unix_micros(ts), [i / slices for i in range(1, slices)], 10000)
+                                     ).collect()][0]
+    lo = None
+    for hi in [*edges, None]:
+        part = df
+        if lo is not None:
+            part = part.where(F.unix_micros(ts) > lo)
+        if hi is not None:
+            part = part.where(F.unix_micros(ts) <= hi)
+        part.coalesce(1).write.mode("append").parquet(path)
+        lo = hi
+
+
 def test_current_merge_in_batches_equals_latest_state(spark, small):
     first = vehicle_current_merge(spark, small, limit=5)
     assert first.count() > 0

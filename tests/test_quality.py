@@ -11,6 +11,7 @@ from chargeline.plans.vehicles import vehicle_rules
 AS_OF = dt.date(2025, 6, 30)  # highest valid model year is 2026
 
 SCHEMA = "vin_1_10 STRING, model STRING, electric_range INT, base_msrp DOUBLE, model_year INT, state STRING"
+# Rows made up for the test, one per rule boundary.
 BOUNDARY_ROWS = [
     ("A", "M", 1, 0.0, 1886, "WA"),            # valid: lowest bounds
     ("A", "M", 999, 999999.99, 2026, "CA"),    # valid: highest bounds

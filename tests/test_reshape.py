@@ -5,6 +5,7 @@ from chargeline.plans.pipeline import approvals_of
 from chargeline.plans.vehicles import SILVER_COLUMNS, first_deliveries, silver_from_records, vehicle_records
 from chargeline.sources.exports import EXPORT_DOCUMENTS
 
+# Records and approvals below are made up for the test.
 FULL = ["r1", "x", "0", "1", None, "1", None, "{}", "V000000001", "COUNTY_1", "CITY_1", "WA", " 02134 ", "2020.0",
         "MAKE_1", "MODEL_1", "Battery Electric Vehicle (BEV)", "Eligible", "250", "0", "43", "1001",
         "POINT (-120.5 47.5)", "UTILITY_1", "53000000001", "ignored"]
