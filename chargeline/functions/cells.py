@@ -87,3 +87,8 @@ def year_ceiling(as_of=None) -> Column:
     """Highest acceptable model year: the year of ``as_of`` (default today) plus one."""
     day = F.current_date() if as_of is None else F.lit(as_of).cast("date")
     return F.year(day) + F.lit(1)
+
+
+def utc_date(ts) -> Column:
+    """UTC calendar date of a timestamp, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(col_of(ts)) / F.lit(86_400_000_000)).cast("int"))

@@ -5,7 +5,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from chargeline.functions.cells import cell
 from chargeline.functions.text import canonical_name, postal5
@@ -13,7 +12,7 @@ from chargeline.operators.quality import valid_records
 from chargeline.plans.pipeline import quality_report_of
 from chargeline.plans.vehicles import (ALL_SILVER_ROWS_SQL, EFFECTIVE_SNAPSHOTS_SQL, EXPECTED_LAYOUT,
                                        FIRST_DELIVERIES_SQL, RECORD_LENGTH, SILVER_COLUMNS,
-                                       SILVER_COLUMNS_SQL, VALID_ROW_SQL, all_silver_rows,
+                                       VALID_ROW_SQL, all_silver_rows,
                                        effective_snapshot_rows, first_deliveries, silver_from_records,
                                        vehicle_records, vehicle_rules)
 from chargeline.session import bounded_broadcast, lake_path

@@ -14,10 +14,9 @@ from pyspark.sql import functions as F
 from chargeline.operators.history import (change_kind, consecutive_pairs, latest_per_key,
                                           validity_periods)
 from chargeline.plans.vehicles import (EFFECTIVE_SILVER_ROWS_SQL, EFFECTIVE_SNAPSHOTS_SQL,
-                                       FIRST_DELIVERIES_SQL, SILVER_COLUMNS, VEHICLE_ATTRIBUTES,
+                                       FIRST_DELIVERIES_SQL, VEHICLE_ATTRIBUTES,
                                        effective_silver_rows, effective_snapshot_rows,
                                        first_deliveries, vehicle_key)
-from chargeline.plans.vehicles import silver_from_records, snapshot_documents, vehicle_records
 from chargeline.session import bounded_broadcast, lake_path
 from chargeline.sources.exports import read_export_documents, read_export_snapshots
 from chargeline.sources.versioned import VersionedTable
@@ -209,6 +208,18 @@ def range_research_progress(spark: SparkSession, tables_dir: str) -> DataFrame:
                 .withColumn("unresearched_share", F.col("zero_range") / F.col("records")))
 
 
+def make_share_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per effective month and make: vehicles listed and their share of the month's vehicles.
+
+    Counted over one row per (snapshot, vehicle); the share's denominator is a window over the
+    small per-month result (months times makes), not over the vehicles.
+    """
+    per_make = (snapshot_vehicles(spark, tables_dir).groupBy("as_of_date", "make")
+                .agg(F.count(F.lit(1)).alias("vehicles")))
+    total = F.sum("vehicles").over(Window.partitionBy("as_of_date"))
+    return per_make.withColumn("share", F.col("vehicles") / total)
+
+
 # --------------------------------------------------------------------- incremental merges
 
 
@@ -405,3 +416,9 @@ FROM ({EFFECTIVE_SILVER_ROWS_SQL}) GROUP BY 1, 2
 """
 
 VEHICLE_CURRENT_MERGE_SQL = LATEST_VEHICLE_STATE_SQL
+
+MAKE_SHARE_TREND_SQL = f"""
+SELECT as_of_date, make, count(*)::BIGINT AS vehicles,
+  count(*)::DOUBLE / sum(count(*)) OVER (PARTITION BY as_of_date) AS share
+FROM ({SNAPSHOT_VEHICLES_SQL}) GROUP BY as_of_date, make
+"""

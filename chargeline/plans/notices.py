@@ -12,10 +12,12 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chargeline.functions.cells import trim_space
+from chargeline.functions.cells import trim_space, utc_date
 from chargeline.operators.reshape import positional_columns
-from chargeline.plans.history import SNAPSHOT_VEHICLES_SQL, latest_vehicle_state
+from chargeline.plans.history import (EFFECTIVE_INDEX_SQL, SNAPSHOT_VEHICLES_SQL, TRACKED, effective_index,
+                                      latest_vehicle_state, snapshot_vehicles)
 from chargeline.plans.vehicles import EFFECTIVE_SNAPSHOTS_SQL, VEHICLE_ATTRIBUTES, VEHICLE_FIELDS, cell_sql
+from chargeline.session import bounded_broadcast
 from chargeline.sources.exports import read_change_notices
 
 NOTICE_COLUMNS = ("notice_id", "dol_vehicle_id", "op", "effective_at", "emitted_at", "source", "record")
@@ -95,6 +97,45 @@ def vehicle_state_at_date(spark: SparkSession, tables_dir: str, day: dt.date | s
     return kept.unionByName(upserts)
 
 
+def next_snapshot_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every calendar day after the first effective snapshot and up to the latest one:
+    the first effective snapshot dated on or after it (``day``, ``as_of_date``).  One row per
+    day, so its size grows with the calendar, not with the data."""
+    eff = effective_index(spark, tables_dir).select("as_of_date", "snap_idx")
+    prev = eff.select((F.col("snap_idx") + 1).alias("snap_idx"), F.col("as_of_date").alias("prev_as_of"))
+    spans = eff.join(prev, "snap_idx").select("as_of_date", F.date_add("prev_as_of", 1).alias("start"))
+    return spans.select(F.explode(F.sequence("start", "as_of_date")).alias("day"), "as_of_date")
+
+
+def notice_snapshot_agreement(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Do UPSERT notices agree with the next effective snapshot?
+
+    For each distinct UPSERT notice, the vehicle's listing in the first effective snapshot
+    dated on or after the notice's UTC day of effect is compared on the tracked attributes:
+    'confirmed' when all are equal, 'differs' otherwise, 'not_listed' when that snapshot does
+    not list the vehicle, 'no_later_snapshot' when no such snapshot exists.
+    One row per (source, outcome).
+    """
+    days = bounded_broadcast(next_snapshot_by_day(spark, tables_dir), max_rows=200_000)
+    first = effective_index(spark, tables_dir).agg(F.min("as_of_date")).first()[0]
+    notices = landed_notices_of(read_change_notices(spark, tables_dir)).where(F.col("op") == "UPSERT")
+    typed = notices.select("source", trim_space(F.col("dol_vehicle_id").cast("string")).alias("dol_vehicle_id"),
+                           utc_date(F.col("effective_at")).alias("day"),
+                           *positional_columns([f for f in ATTRIBUTE_FIELDS if f.name in TRACKED], "record"))
+    located = typed.join(days, "day", "left").withColumn(
+        "as_of_date", F.when(F.col("day") <= F.lit(first), F.lit(first)).otherwise(F.col("as_of_date")))
+    listed = snapshot_vehicles(spark, tables_dir).select(
+        "dol_vehicle_id", "as_of_date", *[F.col(c).alias(f"s_{c}") for c in TRACKED], F.lit(True).alias("_listed"))
+    joined = located.join(listed, ["dol_vehicle_id", "as_of_date"], "left")
+    same = F.lit(True)
+    for c in TRACKED:
+        same = same & F.col(c).eqNullSafe(F.col(f"s_{c}"))
+    outcome = (F.when(F.col("as_of_date").isNull(), "no_later_snapshot")
+                .when(F.col("_listed").isNull(), "not_listed")
+                .when(same, "confirmed").otherwise("differs"))
+    return joined.groupBy("source", outcome.alias("outcome")).agg(F.count(F.lit(1)).alias("notices"))
+
+
 # ------------------------------------------------------------------------- reference SQL
 
 _TRIM_OP = "upper(regexp_replace(op, '^\\s+|\\s+$', '', 'g'))"
@@ -146,3 +187,20 @@ SELECT k AS dol_vehicle_id, 'notice' AS origin, {_ATTRS_FROM_RECORD_SQL} FROM wk
 
 
 VEHICLE_STATE_AT_DATE_SQL = vehicle_state_at_date_sql()
+
+NOTICE_SNAPSHOT_AGREEMENT_SQL = f"""
+WITH n AS (SELECT source, regexp_replace(CAST(dol_vehicle_id AS VARCHAR), '^\\s+|\\s+$', '', 'g') AS dol_vehicle_id,
+                  CAST(timezone('UTC', effective_at) AS DATE) AS day,
+                  {", ".join(cell_sql("record", f) + ' AS "' + f.name + '"' for f in ATTRIBUTE_FIELDS if f.name in TRACKED)}
+           FROM ({LANDED_NOTICES_SQL}) WHERE op = 'UPSERT'),
+i AS ({EFFECTIVE_INDEX_SQL}),
+l AS (SELECT n.*, (SELECT min(as_of_date) FROM i WHERE i.as_of_date >= n.day) AS as_of_date FROM n),
+v AS (SELECT * FROM ({SNAPSHOT_VEHICLES_SQL}))
+SELECT l.source, CASE WHEN l.as_of_date IS NULL THEN 'no_later_snapshot'
+                      WHEN v.dol_vehicle_id IS NULL THEN 'not_listed'
+                      WHEN {" AND ".join(f'l."{c}" IS NOT DISTINCT FROM v."{c}"' for c in TRACKED)} THEN 'confirmed'
+                      ELSE 'differs' END AS outcome,
+       count(*)::BIGINT AS notices
+FROM l LEFT JOIN v ON v.dol_vehicle_id = l.dol_vehicle_id AND v.as_of_date = l.as_of_date
+GROUP BY 1, 2
+"""

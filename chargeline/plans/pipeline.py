@@ -252,13 +252,13 @@ def warehouse_export(spark: SparkSession, tables_dir: str, table: str = DEFAULT_
     """
     gold_path = lake_path(spark, tables_dir, "gold", "vehicles")
     if publish_gold(silver_rows(spark, tables_dir, snapshot), gold_path, as_of):
-        export_table(layer_scan(spark, gold_path), table, fmt, _table_options(spark, tables_dir, table, fmt, options))
+        export_table(layer_scan(spark, gold_path), table, fmt, external_table_options(spark, tables_dir, table, fmt, options))
     elif not table_exists(spark, table, fmt, options):
         return silver_rows(spark, tables_dir, snapshot).limit(0)
     return warehouse_table(spark, table, fmt, options)
 
 
-def _table_options(spark: SparkSession, tables_dir: str, table: str, fmt: str, options: dict | None) -> dict:
+def external_table_options(spark: SparkSession, tables_dir: str, table: str, fmt: str, options: dict | None) -> dict:
     """Catalog tables are stored under the lake unless the caller names a location."""
     opts = dict(options or {})
     if fmt != "jdbc" and "path" not in opts:
@@ -295,7 +295,7 @@ def layered_refresh(spark: SparkSession, tables_dir: str, snapshot: int | None =
     if publish_gold(stored_silver, gold_path, as_of):
         gold = layer_scan(spark, gold_path)
         out["vehicles_clean"] = gold.count()
-        export_table(gold, table, fmt, _table_options(spark, tables_dir, table, fmt, options))
+        export_table(gold, table, fmt, external_table_options(spark, tables_dir, table, fmt, options))
         out["export"] = warehouse_table(spark, table, fmt, options).count()
     else:
         out["vehicles_clean"] = 0

@@ -12,7 +12,7 @@ from pyspark.sql import types as T
 
 from chargeline.operators.reshape import columns_normalize
 from chargeline.plans.history import CURRENT_VEHICLES_SQL, current_vehicles
-from chargeline.plans.pipeline import DEFAULT_TABLE, _table_options, warehouse_export
+from chargeline.plans.pipeline import DEFAULT_TABLE, external_table_options, warehouse_export
 from chargeline.plans.vehicles import GOLD_ROWS_SQL, PHEV, SILVER_COLUMNS, VEHICLE_ATTRIBUTES
 from chargeline.session import lake_path
 from chargeline.sources.layers import layer_scan
@@ -116,7 +116,7 @@ def warehouse_merge_export(spark: SparkSession, tables_dir: str, table: str = CU
     changed, delete no longer active) and return the table read back."""
     incoming = current_vehicles(spark, tables_dir).select("dol_vehicle_id", *[F.col(f"`{c}`") for c in VEHICLE_ATTRIBUTES])
     counts = warehouse_merge(spark, incoming, table, ["dol_vehicle_id"], fmt,
-                             _table_options(spark, tables_dir, table, fmt, options))
+                             external_table_options(spark, tables_dir, table, fmt, options))
     log.info("merged into %s: %s", table, counts)
     return warehouse_table(spark, table, fmt, options)
 

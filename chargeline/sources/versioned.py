@@ -11,7 +11,6 @@ lineage of iterative merges.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 LOG_SCHEMA = "version LONG, applied STRING"

@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chargeline.functions.cells import utc_date
 from chargeline.plans.notices import (CURRENT_FROM_NOTICES_SQL, LANDED_NOTICES_SQL, NOTICE_COLUMNS, normalised_op,
                                       notice_rows, winning_notices)
 from chargeline.session import lake_path
@@ -73,11 +74,6 @@ def notice_stream_apply(spark: SparkSession, tables_dir: str, max_files_per_trig
     return notice_rows(stored)
 
 
-def utc_date(ts) -> F.Column:
-    """UTC calendar date of a timestamp, whatever the session time zone."""
-    return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(86_400_000_000)).cast("int"))
-
-
 def notice_daily_counts(spark: SparkSession, tables_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Distinct notices per UTC day of effect and operation.
 

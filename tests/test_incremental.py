@@ -10,7 +10,8 @@ from chargeline.plans.notices import current_from_notices, landed_notices_of
 from chargeline.plans.vehicles import all_silver_rows
 from chargeline.sources.exports import read_change_notices
 from chargeline.streaming.documents import SNAPSHOT_ARRIVAL_MONITOR_SQL, document_stream_ingest, snapshot_arrival_monitor
-from chargeline.streaming.notices import notice_daily_counts, notice_stream_apply, notice_stream_dedup, utc_date
+from chargeline.functions.cells import utc_date
+from chargeline.streaming.notices import notice_daily_counts, notice_stream_apply, notice_stream_dedup
 from oracle import assert_same, rows_of
 
 
