@@ -23,15 +23,21 @@ ALL_SILVER_COLUMNS = ("snapshot_id", "as_of_date", "doc_id", "record_no", *SILVE
 
 
 def _read_partitioned(spark: SparkSession, path: str, columns) -> DataFrame:
-    df = layer_scan(spark, path)
-    return df.withColumn("as_of_date", F.col("as_of_date").cast("date")).select(*[F.col(f"`{c}`") for c in columns])
+    df = layer_scan(spark, path).withColumn("as_of_date", F.col("as_of_date").cast("date"))
+    if "snapshot_id" in df.columns:
+        df = df.withColumn("snapshot_id", F.col("snapshot_id").cast("long"))
+    return df.select(*[F.col(f"`{c}`") for c in columns])
 
 
-def silver_all_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
+def silver_all_snapshots(spark: SparkSession, tables_dir: str, snapshot_ids=None) -> DataFrame:
     """Flatten every delivered snapshot file (one copy per path) into one silver table
-    partitioned by snapshot date; only the partitions of reprocessed snapshots are replaced."""
+    partitioned by snapshot date (and snapshot, as a month can have several publications).
+
+    ``snapshot_ids`` limits the run to those snapshots: only their partitions are replaced
+    and the other snapshots' files are not touched.
+    """
     path = lake_path(spark, tables_dir, "silver", "vehicles_by_snapshot")
-    overwrite_partitions(all_silver_rows(spark, tables_dir), path, ["as_of_date"])
+    overwrite_partitions(all_silver_rows(spark, tables_dir, snapshot_ids), path, ["as_of_date", "snapshot_id"])
     return _read_partitioned(spark, path, ALL_SILVER_COLUMNS)
 
 

@@ -164,13 +164,17 @@ def gold_rows(spark: SparkSession, tables_dir: str, snapshot: int | None = None,
     return valid_records(silver_rows(spark, tables_dir, snapshot), vehicle_rules(as_of))
 
 
-def all_silver_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Silver rows of every delivered snapshot file, whatever the snapshot's status.
+def all_silver_rows(spark: SparkSession, tables_dir: str, snapshot_ids=None) -> DataFrame:
+    """Silver rows of every delivered snapshot file (or of ``snapshot_ids`` only), whatever the
+    snapshot's status.
 
     Columns: ``snapshot_id``, ``as_of_date`` (NULL for an unlisted snapshot), ``doc_id``,
     ``record_no``, then the 17 silver columns.
     """
-    docs = first_deliveries(read_export_documents(spark, tables_dir))
+    docs = read_export_documents(spark, tables_dir)
+    if snapshot_ids is not None:
+        docs = docs.where(F.col("snapshot_id").isin([int(i) for i in snapshot_ids]))
+    docs = first_deliveries(docs)
     snaps = bounded_broadcast(read_export_snapshots(spark, tables_dir).select("snapshot_id", "as_of_date"))
     records = vehicle_records(docs).join(snaps, "snapshot_id", "left")
     return silver_from_records(records, keep=("snapshot_id", "as_of_date", "doc_id", "record_no"))

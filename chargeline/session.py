@@ -37,19 +37,25 @@ def lake_path(spark: SparkSession, tables_dir: str, *parts: str) -> str:
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """The shared folder the cluster names for checkpoints (``spark.checkpoint.dir``)."""
+    """The shared folder the cluster names for checkpoints (``spark.checkpoint.dir``).
+
+    When the session names none, checkpoints go to ``_checkpoints`` under the lake root, which
+    is shared storage as well.
+    """
     path = spark.sparkContext.getCheckpointDir()
-    if not path:
-        path = spark.conf.get("spark.checkpoint.dir", None)
-        if path:
-            spark.sparkContext.setCheckpointDir(path)
-    if not path:
-        raise RuntimeError("spark.checkpoint.dir is not set for this session")
-    return path
+    if path:
+        return path
+    path = spark.conf.get("spark.checkpoint.dir", None) or f"{lake_root(spark)}/_checkpoints"
+    spark.sparkContext.setCheckpointDir(path)
+    return spark.sparkContext.getCheckpointDir()
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` into the cluster's checkpoint folder and return the reloaded frame."""
+    """Materialise ``df`` into the cluster's checkpoint folder and return the reloaded frame.
+
+    Used where one derived frame feeds several later stages, so its lineage is computed once
+    and a lost executor does not recompute it from the source tables.
+    """
     spark = df.sparkSession
     checkpoint_dir(spark)
     return df.checkpoint(eager=True)

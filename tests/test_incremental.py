@@ -87,3 +87,21 @@ def test_notice_streams_equal_batch(spark, landing):
 def test_arrival_monitor_matches_reference(spark, landing, data_root):
     got = snapshot_arrival_monitor(spark, landing, max_files_per_trigger=1)
     assert_same(got, SNAPSHOT_ARRIVAL_MONITOR_SQL, f"{data_root}/sf0.01")
+
+
+def test_reprocessing_a_snapshot_replaces_only_its_partition(spark, small):
+    import glob
+    import os
+    from chargeline.plans.archive import silver_all_snapshots
+    from chargeline.session import lake_path
+    full = silver_all_snapshots(spark, small)
+    expected = _bag(full)
+    root = lake_path(spark, small, "silver", "vehicles_by_snapshot")
+    some = full.select("snapshot_id").where("snapshot_id IS NOT NULL").first().snapshot_id
+    others_before = {f: os.path.getmtime(f) for f in glob.glob(f"{root}/*/*/*.parquet")
+                     if f"snapshot_id={some}/" not in f}
+    again = silver_all_snapshots(spark, small, snapshot_ids=[some])
+    assert _bag(again) == expected
+    others_after = {f: os.path.getmtime(f) for f in glob.glob(f"{root}/*/*/*.parquet")
+                    if f"snapshot_id={some}/" not in f}
+    assert others_after == others_before
