@@ -43,14 +43,20 @@ def consecutive_pairs(df: DataFrame, key: str, columns: Sequence[str], last_idx:
     """Pair each (key, snapshot) row with the key's row in the preceding snapshot.
 
     Returns one row per key and snapshot ``snap_idx`` in 1..``last_idx`` where the key is
-    listed in that snapshot or the one before: ``cur_*`` and ``prev_*`` structs (NULL when
-    absent).  A full outer join on (key, snap_idx), after shifting the earlier side by one.
+    listed in that snapshot or the one before: ``cur`` and ``prev`` structs (NULL when absent).
+    Each input row is emitted twice, as ``cur`` of its snapshot and as ``prev`` of the next,
+    and the two are brought together by one aggregate on (key, snapshot): no self-join, and
+    no shuffle at all when the input is already partitioned by key.
     """
-    cur = df.select(key, "snap_idx", F.struct(*[_q(c) for c in columns]).alias("cur"))
-    prev = df.select(key, (F.col("snap_idx") + 1).alias("snap_idx"),
-                     F.struct(*[_q(c) for c in columns]).alias("prev"))
-    return (cur.join(prev, [key, "snap_idx"], "full_outer")
-               .where((F.col("snap_idx") >= 1) & (F.col("snap_idx") <= F.lit(last_idx))))
+    payload = F.struct(*[_q(c) for c in columns])
+    sides = F.array(
+        F.struct(F.col("snap_idx").alias("i"), F.lit(True).alias("is_cur"), payload.alias("v")),
+        F.struct((F.col("snap_idx") + 1).alias("i"), F.lit(False).alias("is_cur"), payload.alias("v")))
+    both = (df.select(key, F.explode(sides).alias("e"))
+              .where((F.col("e.i") >= 1) & (F.col("e.i") <= F.lit(last_idx))))
+    return both.groupBy(key, F.col("e.i").alias("snap_idx")).agg(
+        F.first(F.when(F.col("e.is_cur"), F.col("e.v")), ignorenulls=True).alias("cur"),
+        F.first(F.when(~F.col("e.is_cur"), F.col("e.v")), ignorenulls=True).alias("prev"))
 
 
 def change_kind(columns: Sequence[str]) -> Column:
