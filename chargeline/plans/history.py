@@ -126,11 +126,11 @@ def _pairs(spark: SparkSession, tables_dir: str, columns) -> DataFrame:
 
 
 def _with_dates(df: DataFrame, spark: SparkSession, tables_dir: str, previous: bool = False) -> DataFrame:
-    idx = effective_index(spark, tables_dir)
-    out = df.join(F.broadcast(idx.select("snap_idx", "as_of_date")), "snap_idx")
+    idx = bounded_broadcast(effective_index(spark, tables_dir).select("snap_idx", "as_of_date"))
+    out = df.join(idx, "snap_idx")
     if previous:
         prev = idx.select((F.col("snap_idx") + 1).alias("snap_idx"), F.col("as_of_date").alias("previous_as_of"))
-        out = out.join(F.broadcast(prev), "snap_idx")
+        out = out.join(prev, "snap_idx")
     return out
 
 
@@ -188,9 +188,9 @@ def _periods_from_rows(spark: SparkSession, tables_dir: str, rows: DataFrame, ne
     if "carry_from" not in rows.columns:
         rows = rows.withColumn("carry_from", F.lit(None).cast("date"))
     periods = validity_periods(rows, "dol_vehicle_id", TRACKED, carry=["carry_from"])
-    idx = effective_index(spark, tables_dir)
-    start = F.broadcast(idx.select(F.col("snap_idx").alias("first_idx"), F.col("as_of_date").alias("_start")))
-    end = F.broadcast(idx.select((F.col("snap_idx") - 1).alias("last_idx"), F.col("as_of_date").alias("valid_to")))
+    idx = bounded_broadcast(effective_index(spark, tables_dir).select("snap_idx", "as_of_date"))
+    start = idx.select(F.col("snap_idx").alias("first_idx"), F.col("as_of_date").alias("_start"))
+    end = idx.select((F.col("snap_idx") - 1).alias("last_idx"), F.col("as_of_date").alias("valid_to"))
     valid_to = F.when(F.col("last_idx") < F.lit(newest_idx), F.col("valid_to"))
     return (periods.join(start, "first_idx").join(end, "last_idx", "left")
                    .select("dol_vehicle_id", F.coalesce("carry_from", "_start").alias("valid_from"),

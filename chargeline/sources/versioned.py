@@ -1,16 +1,17 @@
 """A table rewritten in whole versions with a commit log, for incremental jobs on plain
 Parquet storage.
 
-Each commit writes the new contents to ``<root>/v=<n>`` and only then appends ``n`` (with the
-batch or snapshot it applied) to ``<root>/_log``.  Readers follow the log, so a job stopped
-between the two steps leaves an unreferenced folder that the rerun overwrites: nothing is
-applied twice and nothing is lost.  Every version is a written table, which also cuts the
-lineage of iterative merges.
+Each commit writes the new contents to ``<root>/v=<n>`` and only then appends ``n`` (with a
+marker of what it applied: a snapshot date or a micro-batch id) to ``<root>/_log``.  Readers
+follow the log, so a job stopped between the two steps leaves an unreferenced folder that the
+rerun overwrites: nothing is applied twice and nothing is lost.  Every version is a written
+table, which also cuts the lineage of iterative merges.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 LOG_SCHEMA = "version LONG, applied STRING"
@@ -21,8 +22,8 @@ class VersionedTable:
         self.spark = spark
         self.root = root.rstrip("/")
         self.fmt = fmt
+        self._loaded = False
         self._head = None
-        self._applied = None
 
     def log(self) -> DataFrame:
         try:
@@ -31,24 +32,23 @@ class VersionedTable:
             return self.spark.createDataFrame([], LOG_SCHEMA)
 
     def head(self):
-        """The last committed (version, applied) pair, or None before the first commit.
+        """The last committed (version, marker) pair, or None before the first commit.
 
-        Read once from the log and then tracked by this writer's own commits."""
-        if self._applied is None:
-            self._load()
+        Read once from the log, then tracked through this writer's own commits."""
+        if not self._loaded:
+            last = self.log().orderBy(F.desc("version")).first()
+            self._head = None if last is None else (int(last["version"]), last["applied"])
+            self._loaded = True
         return self._head
 
-    def applied(self) -> set[str]:
-        """Markers of every committed change (bounded by the number of commits)."""
-        if self._applied is None:
-            self._load()
-        return set(self._applied)
+    def covers_batch(self, batch_id: int) -> bool:
+        """TRUE when micro-batch ``batch_id`` (or a later one) is already committed.
 
-    def _load(self) -> None:
-        rows = self.log().collect()
-        self._applied = {r["applied"] for r in rows}
-        last = max(rows, key=lambda r: r["version"], default=None)
-        self._head = None if last is None else (int(last["version"]), last["applied"])
+        Micro-batches commit in increasing id order with the id as marker, so only the last
+        commit is read, however long the stream has run.
+        """
+        head = self.head()
+        return head is not None and int(head[1]) >= batch_id
 
     def read(self) -> DataFrame | None:
         head = self.head()
@@ -56,14 +56,13 @@ class VersionedTable:
             return None
         return self.spark.read.format(self.fmt).load(f"{self.root}/v={head[0]}")
 
-    def commit(self, df: DataFrame, applied: str) -> DataFrame:
-        """Write ``df`` as the next version, record ``applied`` and return the stored rows."""
+    def commit(self, df: DataFrame, marker: str) -> DataFrame:
+        """Write ``df`` as the next version, record ``marker`` and return the stored rows."""
         head = self.head()
         version = 0 if head is None else head[0] + 1
         path = f"{self.root}/v={version}"
         df.write.mode("overwrite").format(self.fmt).save(path)
-        (self.spark.createDataFrame([(version, applied)], LOG_SCHEMA)
+        (self.spark.createDataFrame([(version, marker)], LOG_SCHEMA)
              .write.mode("append").parquet(f"{self.root}/_log"))
-        self._head = (version, applied)
-        self._applied.add(applied)
+        self._head = (version, marker)
         return self.spark.read.format(self.fmt).load(path)

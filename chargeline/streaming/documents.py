@@ -33,7 +33,7 @@ def document_stream_ingest(spark: SparkSession, tables_dir: str, max_files_per_t
     snaps = read_export_snapshots(spark, tables_dir).select("snapshot_id", "as_of_date")
 
     def ingest(batch: DataFrame, batch_id: int) -> None:
-        if str(batch_id) in seen.applied():
+        if seen.covers_batch(batch_id):
             return
         earlier = seen.read()
         docs = first_deliveries(batch)
@@ -64,7 +64,7 @@ def snapshot_arrival_monitor(spark: SparkSession, tables_dir: str, late_after: d
     paths = VersionedTable(spark, lake_path(spark, tables_dir, "gold", "arrival_paths"))
 
     def fold(batch: DataFrame, batch_id: int) -> None:
-        if str(batch_id) in paths.applied():
+        if paths.covers_batch(batch_id):
             return
         stats = batch.groupBy("snapshot_id", "source_path").agg(
             F.count(F.lit(1)).alias("copies"), F.min("received_at").alias("first_received_at"),

@@ -62,7 +62,7 @@ def notice_stream_apply(spark: SparkSession, tables_dir: str, max_files_per_trig
     table = VersionedTable(spark, lake_path(spark, tables_dir, "silver", "notice_winners"))
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        if str(batch_id) in table.applied():
+        if table.covers_batch(batch_id):
             return
         table.commit(merge_winners(table.read(), batch), str(batch_id))
 
@@ -84,7 +84,7 @@ def notice_daily_counts(spark: SparkSession, tables_dir: str, max_files_per_trig
     table = VersionedTable(spark, lake_path(spark, tables_dir, "gold", "notice_daily_counts"))
 
     def publish(result: DataFrame, batch_id: int) -> None:
-        if str(batch_id) not in table.applied():
+        if not table.covers_batch(batch_id):
             table.commit(result, str(batch_id))
 
     counts = (deduplicated(notice_stream(spark, tables_dir, max_files_per_trigger=max_files_per_trigger))

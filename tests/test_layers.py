@@ -89,3 +89,17 @@ def test_json_documents_round_trip(spark, scratch):
         f.write(json.dumps(doc)[:40])
     with pytest.raises(Exception):
         json_document_scan(spark, f"{scratch}/bad").collect()
+
+
+def test_versioned_table_commit_log(spark, scratch):
+    from chargeline.sources.versioned import VersionedTable
+    t = VersionedTable(spark, f"{scratch}/state")
+    assert t.head() is None and t.read() is None and not t.covers_batch(0)
+    t.commit(spark.createDataFrame([(1,)], "a INT"), "0")
+    t.commit(spark.createDataFrame([(2,)], "a INT"), "1")
+    again = VersionedTable(spark, f"{scratch}/state")  # a restarted writer reads the log
+    assert again.head() == (1, "1") and again.covers_batch(1) and not again.covers_batch(2)
+    assert [r.a for r in again.read().collect()] == [2]
+    # a version folder written without its log entry (a stop between the two steps) is ignored
+    spark.createDataFrame([(3,)], "a INT").write.parquet(f"{scratch}/state/v=2")
+    assert [r.a for r in VersionedTable(spark, f"{scratch}/state").read().collect()] == [2]
