@@ -15,7 +15,6 @@ INT_TEXT = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]*)$"
 # A trimmed decimal cell: optional sign, digits with an optional fraction, optional exponent;
 # or the special values NaN and Infinity.
 DOUBLE_TEXT = r"^([+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?|NaN|[+-]?Infinity)$"
-_EDGE_SPACE = r"^\s+|\s+$"
 
 
 def col_of(c) -> Column:
@@ -36,9 +35,14 @@ def struct_field(path: str) -> Column:
     return c
 
 
+# White space removed at both ends of a cell: blank, tab, newline, vertical tab, form feed and
+# carriage return (the characters of a regular-expression \s).
+WHITE_SPACE = " \t\n\x0b\f\r"
+
+
 def trim_space(c) -> Column:
     """Remove white space (not only blanks) at both ends."""
-    return F.regexp_replace(col_of(c), _EDGE_SPACE, "")
+    return F.trim(col_of(c), F.lit(WHITE_SPACE))
 
 
 def lenient_int(c) -> Column:

@@ -202,7 +202,7 @@ def effective_silver_rows(spark: SparkSession, tables_dir: str, keep_source: boo
 
 
 def _sql_trim(x: str) -> str:
-    return f"regexp_replace({x}, '^\\s+|\\s+$', '', 'g')"
+    return f"trim({x}, ' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13))"
 
 
 def _sql_int(x: str) -> str:
