@@ -45,8 +45,8 @@ def consecutive_pairs(df: DataFrame, key: str, columns: Sequence[str], last_idx:
     Returns one row per key and snapshot ``snap_idx`` in 1..``last_idx`` where the key is
     listed in that snapshot or the one before: ``cur`` and ``prev`` structs (NULL when absent).
     Each input row is emitted twice, as ``cur`` of its snapshot and as ``prev`` of the next,
-    and the two are brought together by one aggregate on (key, snapshot): no self-join, and
-    no shuffle at all when the input is already partitioned by key.
+    and the two are brought together by one aggregate on (key, snapshot): no self-join and a
+    single shuffle.
     """
     payload = F.struct(*[_q(c) for c in columns])
     sides = F.array(

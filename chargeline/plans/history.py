@@ -52,12 +52,12 @@ def snapshot_vehicles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per (effective snapshot, vehicle): ``as_of_date``, ``snap_idx``, the key and the
     16 attributes of the representing copy.
 
-    The rows are hash-partitioned by vehicle key once; every later per-vehicle step (choosing
-    the copy, pairing consecutive snapshots, validity runs) then works inside its partition
-    without another shuffle.  A vehicle has at most a few rows per snapshot, so no partition
-    is skewed by a key.
+    The copy is chosen by an aggregate with map-side partial aggregation, so even an id
+    repeated on a large share of the records reaches the shuffle as one row per partition;
+    afterwards a key has at most one row per snapshot, which bounds every later per-vehicle
+    step (pairing consecutive snapshots, validity runs).
     """
-    rows = keyed_effective_rows(spark, tables_dir).repartition("dol_vehicle_id")
+    rows = keyed_effective_rows(spark, tables_dir)
     best = F.min_by(F.struct(*[F.col(f"`{c}`") for c in VEHICLE_ATTRIBUTES]),
                     F.struct("source_path", "record_no"))
     return (rows.groupBy("dol_vehicle_id", "snap_idx", "as_of_date").agg(best.alias("_b"))

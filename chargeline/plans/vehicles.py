@@ -15,7 +15,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chargeline.functions.cells import trim_space, year_ceiling
@@ -121,18 +121,20 @@ def default_snapshot_id(spark: SparkSession, tables_dir: str) -> int:
 def first_deliveries(documents: DataFrame) -> DataFrame:
     """One document per (snapshot_id, source_path): earliest received_at, then lowest doc_id.
 
-    The choice is made on the four small metadata columns only.  Redelivered copies are
-    removed with a broadcast anti-join when their number is proven small; otherwise the
-    documents are semi-joined with the chosen ids through a shuffle.
+    The choice is an aggregate over the four small metadata columns, with map-side partial
+    aggregation, so a path delivered very many times still costs one row per partition in the
+    shuffle.  Redelivered copies are then removed with a broadcast anti-join when their number
+    is proven small; otherwise the documents are semi-joined with the chosen ids (``doc_id``
+    is unique, so that join has no hot key).
     """
     meta = documents.select("doc_id", "snapshot_id", "source_path", "received_at")
-    order = Window.partitionBy("snapshot_id", "source_path").orderBy("received_at", "doc_id")
-    ranked = meta.withColumn("_copy", F.row_number().over(order))
-    copies = ranked.where(F.col("_copy") > 1).select("doc_id")
+    chosen = (meta.groupBy("snapshot_id", "source_path")
+                  .agg(F.min(F.struct("received_at", "doc_id")).alias("_first"))
+                  .select(F.col("_first.doc_id").alias("doc_id")))
+    copies = meta.select("doc_id").join(chosen, "doc_id", "left_anti")
     checked = bounded_broadcast(copies)
     if checked is not copies:
         return documents.join(checked, "doc_id", "left_anti")
-    chosen = ranked.where(F.col("_copy") == 1).select("doc_id")
     return documents.join(chosen, "doc_id", "left_semi")
 
 
