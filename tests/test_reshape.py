@@ -57,3 +57,12 @@ def test_project_by_names(spark):
     assert got[0].sid == "r1" and got[0].c12 == " 02134 " and got[1].c9 is None
     reordered = positional_project_by_names(vehicle_records(docs, keep=()), list(reversed(names)))
     assert reordered.columns == list(reversed(names))
+
+
+def test_hot_path_with_many_copies(spark):
+    # One path delivered 400 times (made-up arrival days), plus two ordinary files.
+    rows = [_doc(i, "hot", 1 + (i * 7) % 27, [FULL]) for i in range(10, 410)]
+    rows += [_doc(1, "a", 2, [SHORT]), _doc(2, "b", 3, [SHORT])]
+    kept = sorted(r.doc_id for r in first_deliveries(_docs(spark, rows)).collect())
+    earliest = min((1 + (i * 7) % 27, i) for i in range(10, 410))[1]
+    assert kept == sorted([1, 2, earliest])
