@@ -240,7 +240,7 @@ def gold_publish(spark: SparkSession, tables_dir: str, snapshot: int | None = No
     silver = silver_rows(spark, tables_dir, snapshot)
     if publish_gold(silver, path, as_of, fmt):
         return layer_scan(spark, path, fmt).select(silver_select())
-    return silver.limit(0)
+    return spark.createDataFrame([], silver.schema)
 
 
 def warehouse_export(spark: SparkSession, tables_dir: str, table: str = DEFAULT_TABLE, fmt: str = "parquet",
@@ -254,7 +254,7 @@ def warehouse_export(spark: SparkSession, tables_dir: str, table: str = DEFAULT_
     if publish_gold(silver_rows(spark, tables_dir, snapshot), gold_path, as_of):
         export_table(layer_scan(spark, gold_path), table, fmt, external_table_options(spark, tables_dir, table, fmt, options))
     elif not table_exists(spark, table, fmt, options):
-        return silver_rows(spark, tables_dir, snapshot).limit(0)
+        return spark.createDataFrame([], silver_rows(spark, tables_dir, snapshot).schema)
     return warehouse_table(spark, table, fmt, options)
 
 
