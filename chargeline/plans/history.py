@@ -226,6 +226,32 @@ def make_share_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
     return per_make.withColumn("share", F.col("vehicles") / total)
 
 
+def range_research_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per make: how long vehicles listed with an unresearched range (0) wait for a researched
+    one.
+
+    Per vehicle (at most one row per effective snapshot): the first month listed with range 0,
+    and the first later month listed with a positive range.  Per make (as listed in that first
+    range-0 month): vehicles that waited, how many got a researched range, the mean wait in
+    months, and how many are still waiting.
+    """
+    v = snapshot_vehicles(spark, tables_dir).select("dol_vehicle_id", "as_of_date", "make", "electric_range")
+    w = Window.partitionBy("dol_vehicle_id")
+    first_zero = F.min(F.when(F.col("electric_range") == 0, F.col("as_of_date"))).over(w)
+    marked = v.withColumn("first_zero", first_zero).where(F.col("first_zero").isNotNull())
+    per_vehicle = marked.groupBy("dol_vehicle_id").agg(
+        F.min("first_zero").alias("first_zero"),
+        F.min_by("make", F.when(F.col("as_of_date") == F.col("first_zero"), F.lit(0)).otherwise(F.lit(1))).alias("make"),
+        F.min(F.when((F.col("electric_range") > 0) & (F.col("as_of_date") > F.col("first_zero")),
+                     F.col("as_of_date"))).alias("researched_on"))
+    months = F.round(F.months_between("researched_on", "first_zero")).cast("int")
+    return per_vehicle.groupBy("make").agg(
+        F.count(F.lit(1)).alias("waited"),
+        F.count("researched_on").alias("researched"),
+        F.avg(months).alias("mean_months_to_research"),
+        F.count_if(F.col("researched_on").isNull()).alias("still_waiting"))
+
+
 # --------------------------------------------------------------------- incremental merges
 
 
@@ -428,3 +454,17 @@ SELECT as_of_date, make, count(*)::BIGINT AS vehicles,
   count(*)::DOUBLE / sum(count(*)) OVER (PARTITION BY as_of_date) AS share
 FROM ({SNAPSHOT_VEHICLES_SQL}) GROUP BY as_of_date, make
 """
+
+RANGE_RESEARCH_LAG_SQL = f"""
+WITH v AS (SELECT dol_vehicle_id, as_of_date, make, electric_range FROM ({SNAPSHOT_VEHICLES_SQL})),
+z AS (SELECT dol_vehicle_id, min(as_of_date) AS first_zero FROM v WHERE electric_range = 0 GROUP BY 1),
+p AS (SELECT z.dol_vehicle_id, z.first_zero,
+             (SELECT make FROM v WHERE v.dol_vehicle_id = z.dol_vehicle_id AND v.as_of_date = z.first_zero) AS make,
+             (SELECT min(as_of_date) FROM v WHERE v.dol_vehicle_id = z.dol_vehicle_id
+                AND v.electric_range > 0 AND v.as_of_date > z.first_zero) AS researched_on
+      FROM z)
+SELECT make, count(*)::BIGINT AS waited, count(researched_on)::BIGINT AS researched,
+  avg(date_diff('month', first_zero, researched_on))::DOUBLE AS mean_months_to_research,
+  count(*) FILTER (WHERE researched_on IS NULL)::BIGINT AS still_waiting
+FROM p GROUP BY make
+"""
