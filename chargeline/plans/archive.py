@@ -47,7 +47,7 @@ def gold_by_snapshot(spark: SparkSession, tables_dir: str, as_of=None) -> DataFr
     Dynamic partition overwrite replaces exactly the dates present in the new rows, so a
     snapshot without a valid row leaves its stored partition as it was.
     """
-    eff = bounded_broadcast(effective_snapshot_rows(read_export_snapshots(spark, tables_dir)).select("snapshot_id"))
+    eff = effective_snapshot_rows(read_export_snapshots(spark, tables_dir)).select("snapshot_id")
     rows = all_silver_rows(spark, tables_dir).join(eff, "snapshot_id", "left_semi")
     gold = valid_records(rows, vehicle_rules(as_of)).select("as_of_date", *[F.col(f"`{c}`") for c in SILVER_COLUMNS])
     path = lake_path(spark, tables_dir, "gold", "vehicles_by_snapshot")
@@ -61,7 +61,7 @@ def quality_report_by_snapshot(spark: SparkSession, tables_dir: str, as_of=None)
     silver = silver_from_records(vehicle_records(docs, keep=("snapshot_id",)), keep=("snapshot_id",))
     report = quality_report_of(silver, as_of, by=["snapshot_id"], with_values=False)
     files = docs.select("snapshot_id").distinct()
-    snaps = bounded_broadcast(read_export_snapshots(spark, tables_dir).select("snapshot_id", "as_of_date"))
+    snaps = read_export_snapshots(spark, tables_dir).select("snapshot_id", "as_of_date")
     zero = [c for c in report.columns if c != "snapshot_id"]
     return (files.join(report, "snapshot_id", "left").join(snaps, "snapshot_id", "left")
                  .select("snapshot_id", "as_of_date",

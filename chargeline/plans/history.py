@@ -17,7 +17,7 @@ from chargeline.plans.vehicles import (EFFECTIVE_SILVER_ROWS_SQL, EFFECTIVE_SNAP
                                        FIRST_DELIVERIES_SQL, VEHICLE_ATTRIBUTES,
                                        effective_silver_rows, effective_snapshot_rows,
                                        first_deliveries, vehicle_key)
-from chargeline.session import bounded_broadcast, lake_path
+from chargeline.session import lake_path
 from chargeline.sources.exports import read_export_documents, read_export_snapshots
 from chargeline.sources.versioned import VersionedTable
 
@@ -41,7 +41,7 @@ def effective_index(spark: SparkSession, tables_dir: str) -> DataFrame:
 def keyed_effective_rows(spark: SparkSession, tables_dir: str, until=None, since=None) -> DataFrame:
     """Effective-snapshot silver rows with a vehicle key, file and record position, and snap_idx
     (only snapshots dated after ``since`` and up to ``until``, when given)."""
-    idx = bounded_broadcast(effective_index(spark, tables_dir).select("as_of_date", "snap_idx"))
+    idx = effective_index(spark, tables_dir).select("as_of_date", "snap_idx")
     rows = effective_silver_rows(spark, tables_dir, keep_source=True, until=until, since=since)
     return (rows.withColumn("dol_vehicle_id", vehicle_key("dol_vehicle_id"))
                 .where(F.col("dol_vehicle_id").isNotNull())
@@ -79,7 +79,7 @@ def effective_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
     the chosen copy of each file, NULL elements included.
     """
     eff = effective_snapshot_rows(read_export_snapshots(spark, tables_dir))
-    ids = bounded_broadcast(eff.select("snapshot_id"))
+    ids = eff.select("snapshot_id")
     docs = read_export_documents(spark, tables_dir).join(ids, "snapshot_id", "left_semi")
     files = docs.groupBy("snapshot_id").agg(F.count_distinct("source_path").alias("files"))
     size = F.when(F.col("data").isNotNull(), F.size("data")).otherwise(0)
@@ -126,7 +126,7 @@ def _pairs(spark: SparkSession, tables_dir: str, columns) -> DataFrame:
 
 
 def _with_dates(df: DataFrame, spark: SparkSession, tables_dir: str, previous: bool = False) -> DataFrame:
-    idx = bounded_broadcast(effective_index(spark, tables_dir).select("snap_idx", "as_of_date"))
+    idx = effective_index(spark, tables_dir).select("snap_idx", "as_of_date")
     out = df.join(idx, "snap_idx")
     if previous:
         prev = idx.select((F.col("snap_idx") + 1).alias("snap_idx"), F.col("as_of_date").alias("previous_as_of"))
@@ -188,7 +188,7 @@ def _periods_from_rows(spark: SparkSession, tables_dir: str, rows: DataFrame, ne
     if "carry_from" not in rows.columns:
         rows = rows.withColumn("carry_from", F.lit(None).cast("date"))
     periods = validity_periods(rows, "dol_vehicle_id", TRACKED, carry=["carry_from"])
-    idx = bounded_broadcast(effective_index(spark, tables_dir).select("snap_idx", "as_of_date"))
+    idx = effective_index(spark, tables_dir).select("snap_idx", "as_of_date")
     start = idx.select(F.col("snap_idx").alias("first_idx"), F.col("as_of_date").alias("_start"))
     end = idx.select((F.col("snap_idx") - 1).alias("last_idx"), F.col("as_of_date").alias("valid_to"))
     valid_to = F.when(F.col("last_idx") < F.lit(newest_idx), F.col("valid_to"))

@@ -99,7 +99,9 @@ def effective_snapshot_rows(snapshots: DataFrame) -> DataFrame:
     """One row per month with a publication in force: the latest published one.
 
     Columns ``as_of_date``, ``snapshot_id``, ``published_at``.  The snapshots table grows by
-    one row per publication, not with the data.
+    one row per publication, not with the data.  Joins against frames derived from it are
+    left to the planner: their size statistics (a file of a few kilobytes) stay under Spark's
+    broadcast threshold, so they are broadcast, and a shuffle join takes over beyond it.
     """
     best = F.max_by(F.struct("snapshot_id", "published_at"), F.struct("published_at", "snapshot_id"))
     return (snapshots.where(is_published(F.col("status")))
@@ -177,7 +179,7 @@ def all_silver_rows(spark: SparkSession, tables_dir: str, snapshot_ids=None) ->
     if snapshot_ids is not None:
         docs = docs.where(F.col("snapshot_id").isin([int(i) for i in snapshot_ids]))
     docs = first_deliveries(docs)
-    snaps = bounded_broadcast(read_export_snapshots(spark, tables_dir).select("snapshot_id", "as_of_date"))
+    snaps = read_export_snapshots(spark, tables_dir).select("snapshot_id", "as_of_date")
     records = vehicle_records(docs).join(snaps, "snapshot_id", "left")
     return silver_from_records(records, keep=("snapshot_id", "as_of_date", "doc_id", "record_no"))
 
@@ -191,7 +193,6 @@ def effective_silver_rows(spark: SparkSession, tables_dir: str, keep_source: boo
         eff = eff.where(F.col("as_of_date") <= F.lit(until).cast("date"))
     if since is not None:
         eff = eff.where(F.col("as_of_date") > F.lit(since).cast("date"))
-    eff = bounded_broadcast(eff)
     docs = read_export_documents(spark, tables_dir).join(eff, "snapshot_id", "left_semi")
     records = vehicle_records(first_deliveries(docs)).join(eff, "snapshot_id")
     keep = ["as_of_date", "source_path", "record_no"] if keep_source else ["as_of_date"]

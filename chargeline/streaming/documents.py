@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from chargeline.plans.archive import ALL_SILVER_COLUMNS, ALL_SILVER_ROWS_SQL
 from chargeline.plans.vehicles import first_deliveries, silver_from_records, vehicle_records
-from chargeline.session import bounded_broadcast, lake_path
+from chargeline.session import lake_path
 from chargeline.sources.exports import read_export_snapshots
 from chargeline.sources.layers import overwrite_partitions
 from chargeline.sources.versioned import VersionedTable
@@ -39,7 +39,7 @@ def document_stream_ingest(spark: SparkSession, tables_dir: str, max_files_per_t
         docs = first_deliveries(batch)
         if earlier is not None:
             docs = docs.join(earlier, ["snapshot_id", "source_path"], "left_anti")
-        records = vehicle_records(docs, keep=("snapshot_id", "doc_id")).join(bounded_broadcast(snaps), "snapshot_id", "left")
+        records = vehicle_records(docs, keep=("snapshot_id", "doc_id")).join(snaps, "snapshot_id", "left")
         rows = silver_from_records(records, keep=STREAM_SILVER_COLUMNS_HEAD).withColumn("ingest_batch", F.lit(batch_id))
         overwrite_partitions(rows, out, ["as_of_date", "ingest_batch"])
         paths = docs.select("snapshot_id", "source_path")
@@ -83,8 +83,8 @@ def snapshot_arrival_monitor(spark: SparkSession, tables_dir: str, late_after: d
     if stored is None:
         return spark.createDataFrame([], "snapshot_id BIGINT, files BIGINT, copies BIGINT, first_received_at TIMESTAMP, "
                                          "last_received_at TIMESTAMP, late_files BIGINT")
-    published = bounded_broadcast(read_export_snapshots(spark, tables_dir).groupBy("snapshot_id")
-                                  .agg(F.max("published_at").alias("published_at")))
+    published = (read_export_snapshots(spark, tables_dir).groupBy("snapshot_id")
+                 .agg(F.max("published_at").alias("published_at")))
     deadline = F.col("published_at") + F.make_dt_interval(secs=F.lit(late_after.total_seconds()))
     late = F.col("published_at").isNotNull() & (F.col("first_received_at") > deadline)
     return (stored.join(published, "snapshot_id", "left").groupBy("snapshot_id").agg(
