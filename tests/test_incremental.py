@@ -105,3 +105,50 @@ def test_reprocessing_a_snapshot_replaces_only_its_partition(spark, small):
     others_after = {f: os.path.getmtime(f) for f in glob.glob(f"{root}/*/*/*.parquet")
                     if f"snapshot_id={some}/" not in f}
     assert others_after == others_before
+
+
+def _failing_once(monkeypatch, target, name, after_calls):
+    """Make ``target.name`` raise once, on call number ``after_calls`` + 1 (a simulated stop)."""
+    original = getattr(target, name)
+    calls = {"n": 0}
+
+    def wrapper(*args, **kwargs):
+        calls["n"] += 1
+        if calls["n"] == after_calls + 1:
+            raise RuntimeError("simulated stop")
+        return original(*args, **kwargs)
+
+    monkeypatch.setattr(target, name, wrapper)
+
+
+def test_document_stream_restart_after_stop(spark, landing, monkeypatch, data_root):
+    import shutil
+    import tempfile
+
+    # A fresh copy of the landing folder, so this stream starts from nothing.
+    src = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    for t in ("export_snapshots", "export_documents"):
+        shutil.copytree(f"{landing}/{t}.parquet", f"{src}/{t}.parquet")
+    import chargeline.streaming.documents as docs_mod
+    # Stop after the second batch has written its rows but before its commit is recorded.
+    _failing_once(monkeypatch, docs_mod.VersionedTable, "commit", after_calls=1)
+    with pytest.raises(Exception):
+        docs_mod.document_stream_ingest(spark, src, max_files_per_trigger=1)
+    monkeypatch.undo()
+    restarted = docs_mod.document_stream_ingest(spark, src, max_files_per_trigger=1)
+    assert _bag(restarted) == _bag(all_silver_rows(spark, src))
+
+
+def test_notice_apply_restart_after_stop(spark, landing, monkeypatch):
+    import shutil
+    import tempfile
+
+    src = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    shutil.copytree(f"{landing}/change_notices.parquet", f"{src}/change_notices.parquet")
+    import chargeline.streaming.notices as notices_mod
+    _failing_once(monkeypatch, notices_mod.VersionedTable, "commit", after_calls=1)
+    with pytest.raises(Exception):
+        notices_mod.notice_stream_apply(spark, src, max_files_per_trigger=1)
+    monkeypatch.undo()
+    restarted = notices_mod.notice_stream_apply(spark, src, max_files_per_trigger=1)
+    assert _bag(restarted) == _bag(current_from_notices(spark, src))
