@@ -7,7 +7,9 @@ a rerun rebuilds each layer from the landed files.
 
 from __future__ import annotations
 
+import contextlib
 import logging
+import time
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -52,6 +54,20 @@ DEFAULT_TABLE = "ev_population"
 LAYER_RESULT = T.StructType([T.StructField("layer", T.StringType()), T.StructField("rows", T.LongType())])
 
 
+@contextlib.contextmanager
+def stage(name: str, snapshot: int):
+    """Log the start, duration and failure of one refresh stage."""
+    start = time.monotonic()
+    log.info("snapshot %s: stage %s started", snapshot, name)
+    try:
+        yield
+    except Exception:
+        log.error("snapshot %s: stage %s failed after %.1f s; later stages do not run",
+                  snapshot, name, time.monotonic() - start)
+        raise
+    log.info("snapshot %s: stage %s done in %.1f s", snapshot, name, time.monotonic() - start)
+
+
 def _layer_rows(spark: SparkSession, rows: list[tuple[str, int]]) -> DataFrame:
     return spark.createDataFrame(rows, LAYER_RESULT)
 
@@ -275,31 +291,37 @@ def layered_refresh(spark: SparkSession, tables_dir: str, snapshot: int | None =
     export are skipped when no row is valid.  Returns the rows written per layer.
     """
     sid = default_snapshot_id(spark, tables_dir) if snapshot is None else int(snapshot)
-    out = {r["layer"]: r["rows"] for r in bronze_ingest(spark, tables_dir, sid).collect()}
+    out: dict[str, int] = {}
 
+    with stage("bronze", sid):
+        out.update({r["layer"]: r["rows"] for r in bronze_ingest(spark, tables_dir, sid).collect()})
     raw = layer_scan(spark, lake_path(spark, tables_dir, "bronze", "raw"))
-    silver_path = lake_path(spark, tables_dir, "silver", "vehicles")
-    silver = silver_from_records(vehicle_records(raw, keep=()))
-    layer_overwrite_merge_schema(silver, silver_path)
-    stored_silver = layer_scan(spark, silver_path).select(silver_select())
 
-    approvals_path = lake_path(spark, tables_dir, "silver", "approvals")
-    layer_overwrite(approvals_of(raw), approvals_path)
-    out["approvals"] = layer_scan(spark, approvals_path).count()
+    with stage("silver vehicles", sid):
+        silver_path = lake_path(spark, tables_dir, "silver", "vehicles")
+        layer_overwrite_merge_schema(silver_from_records(vehicle_records(raw, keep=())), silver_path)
+        stored_silver = layer_scan(spark, silver_path).select(silver_select())
+
+    with stage("silver approvals", sid):
+        approvals_path = lake_path(spark, tables_dir, "silver", "approvals")
+        layer_overwrite(approvals_of(raw), approvals_path)
+        out["approvals"] = layer_scan(spark, approvals_path).count()
 
-    report = quality_report_of(stored_silver, as_of).first()
-    log_report(report)
-    out["vehicles"] = report["total_records"]
+    with stage("quality report", sid):
+        report = quality_report_of(stored_silver, as_of).first()
+        log_report(report)
+        out["vehicles"] = report["total_records"]
 
+    out["vehicles_clean"] = out["export"] = 0
     gold_path = lake_path(spark, tables_dir, "gold", "vehicles")
-    if publish_gold(stored_silver, gold_path, as_of):
+    with stage("gold", sid):
+        published = publish_gold(stored_silver, gold_path, as_of)
+    if published:
         gold = layer_scan(spark, gold_path)
         out["vehicles_clean"] = gold.count()
-        export_table(gold, table, fmt, external_table_options(spark, tables_dir, table, fmt, options))
-        out["export"] = warehouse_table(spark, table, fmt, options).count()
-    else:
-        out["vehicles_clean"] = 0
-        out["export"] = 0
+        with stage("export", sid):
+            export_table(gold, table, fmt, external_table_options(spark, tables_dir, table, fmt, options))
+            out["export"] = warehouse_table(spark, table, fmt, options).count()
     order = ["raw", "metadata", "payload", "vehicles", "approvals", "vehicles_clean", "export"]
     return _layer_rows(spark, [(k, int(out[k])) for k in order])
 
