@@ -1,0 +1,135 @@
+"""Merge-on-read state for streaming jobs: each micro-batch appends only its own rows.
+
+Layout under ``root``:
+
+* ``deltas/batch=<id>``: the rows micro-batch ``id`` contributed, written with overwrite, so a
+  replayed batch rewrites the same folder;
+* ``base/upto=<id>``: a compaction, the folded state of every batch up to ``id``;
+* ``_log/g=<n>``: the commit log, one row per committed batch (``kind`` 'delta') and one per
+  compaction (``kind`` 'base').  A compaction starts a new generation holding only its own
+  row, so the log a reader scans stays short however long the stream runs.
+
+The state is ``fold(base ∪ deltas after it)``; ``fold`` must give the same result whatever the
+grouping of the batches (for example a per-key max, or sums of per-batch counts).  A batch is
+committed when its log row exists; folders without one are ignored and rewritten on replay,
+so nothing is lost or applied twice.  Per batch the write is proportional to the batch, not to
+the state.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
+
+LOG_SCHEMA = "kind STRING, batch LONG"
+
+
+class BatchDeltas:
+    def __init__(self, spark: SparkSession, root: str, schema, fold: Callable[[DataFrame], DataFrame],
+                 compact_every: int = 64, fmt: str = "parquet"):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.schema = schema
+        self.fold = fold
+        self.compact_every = compact_every
+        self.fmt = fmt
+        self._state = None
+
+    # ----------------------------------------------------------------- commit log
+    def _fs(self):
+        jvm = self.spark.sparkContext._jvm
+        path = jvm.org.apache.hadoop.fs.Path(f"{self.root}/_log")
+        return path, path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+
+    def _generation(self) -> int | None:
+        """The newest complete log generation (its write finished with a success marker)."""
+        path, fs = self._fs()
+        if not fs.exists(path):
+            return None
+        gens = []
+        for status in fs.listStatus(path):
+            name = status.getPath().getName()
+            if name.startswith("g=") and fs.exists(status.getPath().suffix("/_SUCCESS")):
+                gens.append(int(name[2:]))
+        return max(gens) if gens else None
+
+    def _load(self):
+        if self._state is None:
+            gen = self._generation()
+            base, last = None, None
+            if gen is not None:
+                try:
+                    row = (self.spark.read.schema(LOG_SCHEMA).parquet(f"{self.root}/_log/g={gen}")
+                           .agg(F.max(F.when(F.col("kind") == "base", F.col("batch"))).alias("base"),
+                                F.max("batch").alias("last"), F.count(F.lit(1)).alias("n")).first())
+                    base, last = row["base"], row["last"]
+                except AnalysisException:
+                    pass
+            self._state = {"gen": gen, "base": base, "last": last}
+        return self._state
+
+    def last_batch(self) -> int | None:
+        return self._load()["last"]
+
+    def covers_batch(self, batch_id: int) -> bool:
+        """TRUE when ``batch_id`` (or a later batch) is committed; batches commit in id order."""
+        last = self.last_batch()
+        return last is not None and last >= batch_id
+
+    def _log(self, kind: str, batch: int, gen: int, mode: str) -> None:
+        (self.spark.createDataFrame([(kind, batch)], LOG_SCHEMA)
+             .write.mode(mode).parquet(f"{self.root}/_log/g={gen}"))
+
+    # ----------------------------------------------------------------- data
+    def read(self) -> DataFrame | None:
+        """The folded state of all committed batches, or None before the first commit."""
+        st = self._load()
+        if st["last"] is None:
+            return None
+        parts = []
+        first_delta = 0
+        reader = self.spark.read.schema(self.schema).format(self.fmt)
+        if st["base"] is not None:
+            parts.append(reader.load(f"{self.root}/base/upto={st['base']}"))
+            first_delta = st["base"] + 1
+        paths = [f"{self.root}/deltas/batch={b}" for b in range(first_delta, st["last"] + 1)
+                 if self._exists(f"{self.root}/deltas/batch={b}")]
+        if paths:
+            parts.append(reader.load(paths))
+        if not parts:
+            return None
+        union = parts[0]
+        for p in parts[1:]:
+            union = union.unionByName(p)
+        return self.fold(union)
+
+    def _exists(self, path: str) -> bool:
+        jvm = self.spark.sparkContext._jvm
+        p = jvm.org.apache.hadoop.fs.Path(path)
+        return p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+
+    def append(self, rows: DataFrame, batch_id: int) -> None:
+        """Commit micro-batch ``batch_id``: write its rows, then log it; compact now and then."""
+        st = self._load()
+        rows.write.mode("overwrite").format(self.fmt).save(f"{self.root}/deltas/batch={batch_id}")
+        gen = 0 if st["gen"] is None else st["gen"]
+        self._log("delta", batch_id, gen, "append")
+        st.update(gen=gen, last=batch_id)
+        since = batch_id - (st["base"] if st["base"] is not None else -1)
+        if since >= self.compact_every:
+            self.compact()
+
+    def compact(self) -> None:
+        """Fold everything committed into a new base and start a new log generation."""
+        st = self._load()
+        state = self.read()
+        if state is None:
+            return
+        last = st["last"]
+        state.write.mode("overwrite").format(self.fmt).save(f"{self.root}/base/upto={last}")
+        gen = (st["gen"] or 0) + 1
+        self._log("base", last, gen, "overwrite")
+        st.update(gen=gen, base=last)

@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 from chargeline.plans.archive import ALL_SILVER_COLUMNS, ALL_SILVER_ROWS_SQL
 from chargeline.plans.vehicles import first_deliveries, silver_from_records, vehicle_records
 from chargeline.session import lake_path
+from chargeline.sources.deltas import BatchDeltas
 from chargeline.sources.exports import read_export_snapshots
 from chargeline.sources.layers import overwrite_partitions
-from chargeline.sources.versioned import VersionedTable
 from chargeline.streaming.feeds import document_stream, run_available
 
 STREAM_SILVER_COLUMNS_HEAD = ("snapshot_id", "as_of_date", "doc_id", "record_no")
@@ -23,27 +23,27 @@ def document_stream_ingest(spark: SparkSession, tables_dir: str, max_files_per_t
     """Flatten export files into the snapshot-partitioned vehicle table as they land.
 
     Per micro-batch: keep the earliest copy of each (snapshot_id, source_path) in the batch,
-    drop paths already ingested by earlier batches (a versioned table of seen paths), flatten
+    drop paths ingested by earlier batches (the seen paths, kept as per-batch deltas), flatten
     the rest and overwrite the batch's own partitions (as_of_date, ingest_batch), then commit
-    the seen paths with the batch id.  A replayed batch rewrites the same partitions and is
+    the batch's new paths with its id.  A replayed batch rewrites the same partitions and is
     then recognised as committed, so nothing is lost or duplicated across restarts.
     """
     out = lake_path(spark, tables_dir, "silver", "vehicles_stream")
-    seen = VersionedTable(spark, lake_path(spark, tables_dir, "silver", "vehicles_stream_paths"))
+    seen = BatchDeltas(spark, lake_path(spark, tables_dir, "silver", "vehicles_stream_paths"),
+                       "snapshot_id BIGINT, source_path STRING", fold=lambda df: df.dropDuplicates())
     snaps = read_export_snapshots(spark, tables_dir).select("snapshot_id", "as_of_date")
 
     def ingest(batch: DataFrame, batch_id: int) -> None:
         if seen.covers_batch(batch_id):
             return
-        earlier = seen.read()
         docs = first_deliveries(batch)
+        earlier = seen.read()
         if earlier is not None:
             docs = docs.join(earlier, ["snapshot_id", "source_path"], "left_anti")
         records = vehicle_records(docs, keep=("snapshot_id", "doc_id")).join(snaps, "snapshot_id", "left")
         rows = silver_from_records(records, keep=STREAM_SILVER_COLUMNS_HEAD).withColumn("ingest_batch", F.lit(batch_id))
         overwrite_partitions(rows, out, ["as_of_date", "ingest_batch"])
-        paths = docs.select("snapshot_id", "source_path")
-        seen.commit(paths if earlier is None else earlier.unionByName(paths), str(batch_id))
+        seen.append(docs.select("snapshot_id", "source_path"), batch_id)
 
     stream = document_stream(spark, tables_dir, max_files_per_trigger=max_files_per_trigger)
     run_available(stream.writeStream.foreachBatch(ingest), spark, tables_dir, "document_ingest")
@@ -52,29 +52,34 @@ def document_stream_ingest(spark: SparkSession, tables_dir: str, max_files_per_t
         *[F.col(f"`{c}`") for c in ALL_SILVER_COLUMNS])
 
 
+ARRIVAL_SCHEMA = ("snapshot_id BIGINT, source_path STRING, copies BIGINT, first_received_at TIMESTAMP, "
+                  "last_received_at TIMESTAMP")
+
+
+def fold_arrivals(stats: DataFrame) -> DataFrame:
+    """Per-path arrival statistics of several batches folded into one row per path."""
+    return stats.groupBy("snapshot_id", "source_path").agg(
+        F.sum("copies").cast("long").alias("copies"), F.min("first_received_at").alias("first_received_at"),
+        F.max("last_received_at").alias("last_received_at"))
+
+
 def snapshot_arrival_monitor(spark: SparkSession, tables_dir: str, late_after: dt.timedelta = dt.timedelta(hours=24),
                              max_files_per_trigger: int | None = None) -> DataFrame:
     """Per snapshot: files, copies, first and last arrival and late files, kept current as
     files land.
 
-    Each micro-batch folds its per-path arrival statistics (copies, first and last arrival)
-    into a versioned per-path table; those statistics merge by sum, min and max, so late files
-    simply update their snapshot.  The snapshot summary is derived from the per-path table.
+    Each micro-batch appends its per-path arrival statistics (copies, first and last
+    arrival); they fold by sum, min and max, so late files simply update their snapshot.  The
+    snapshot summary is derived from the folded per-path statistics.
     """
-    paths = VersionedTable(spark, lake_path(spark, tables_dir, "gold", "arrival_paths"))
+    paths = BatchDeltas(spark, lake_path(spark, tables_dir, "gold", "arrival_paths"), ARRIVAL_SCHEMA,
+                        fold=fold_arrivals)
 
     def fold(batch: DataFrame, batch_id: int) -> None:
-        if paths.covers_batch(batch_id):
-            return
-        stats = batch.groupBy("snapshot_id", "source_path").agg(
-            F.count(F.lit(1)).alias("copies"), F.min("received_at").alias("first_received_at"),
-            F.max("received_at").alias("last_received_at"))
-        stored = paths.read()
-        if stored is not None:
-            stats = stored.unionByName(stats).groupBy("snapshot_id", "source_path").agg(
-                F.sum("copies").alias("copies"), F.min("first_received_at").alias("first_received_at"),
-                F.max("last_received_at").alias("last_received_at"))
-        paths.commit(stats, str(batch_id))
+        if not paths.covers_batch(batch_id):
+            paths.append(fold_arrivals(batch.withColumn("copies", F.lit(1))
+                                       .withColumn("first_received_at", F.col("received_at"))
+                                       .withColumn("last_received_at", F.col("received_at"))), batch_id)
 
     stream = document_stream(spark, tables_dir, max_files_per_trigger=max_files_per_trigger).select(
         "snapshot_id", "source_path", "received_at")

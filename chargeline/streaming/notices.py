@@ -10,6 +10,7 @@ from chargeline.functions.cells import utc_date
 from chargeline.plans.notices import (CURRENT_FROM_NOTICES_SQL, LANDED_NOTICES_SQL, NOTICE_COLUMNS, normalised_op,
                                       notice_rows, winning_notices)
 from chargeline.session import lake_path
+from chargeline.sources.deltas import BatchDeltas
 from chargeline.sources.exports import CHANGE_NOTICES
 from chargeline.sources.versioned import VersionedTable
 from chargeline.streaming.feeds import notice_stream, run_available
@@ -41,34 +42,24 @@ def notice_stream_dedup(spark: SparkSession, tables_dir: str, max_files_per_trig
     return spark.read.parquet(out).select(*NOTICE_COLUMNS)
 
 
-def merge_winners(stored: DataFrame | None, batch: DataFrame) -> DataFrame:
-    """Keep, per vehicle, the newer of the stored winner and the batch's winner.
-
-    DELETE winners stay in the table as tombstones, so an older UPSERT arriving late cannot
-    bring a deleted vehicle back.
-    """
-    incoming = winning_notices(batch)
-    if stored is None:
-        return incoming
-    return winning_notices(stored.unionByName(incoming))
-
-
 def notice_stream_apply(spark: SparkSession, tables_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Apply the deduplicated correction feed to a current-vehicle table keyed by vehicle.
 
-    Each micro-batch is merged into a versioned table whose commit log records the batch id; a
-    batch replayed after a restart finds its id committed and is skipped.
+    Each micro-batch appends only its own per-vehicle winners; the table is the newest winner
+    per vehicle over all batches (merge on read, with periodic compaction), so a batch costs
+    a write proportional to the batch.  The commit log records batch ids: a batch replayed
+    after a restart finds its id committed and is skipped.
     """
-    table = VersionedTable(spark, lake_path(spark, tables_dir, "silver", "notice_winners"))
+    state = BatchDeltas(spark, lake_path(spark, tables_dir, "silver", "notice_winners"), CHANGE_NOTICES,
+                        fold=winning_notices)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        if table.covers_batch(batch_id):
-            return
-        table.commit(merge_winners(table.read(), batch), str(batch_id))
+        if not state.covers_batch(batch_id):
+            state.append(winning_notices(batch), batch_id)
 
     stream = deduplicated(notice_stream(spark, tables_dir, max_files_per_trigger=max_files_per_trigger))
     run_available(stream.writeStream.foreachBatch(apply), spark, tables_dir, "notice_apply")
-    stored = table.read()
+    stored = state.read()
     if stored is None:
         stored = spark.createDataFrame([], CHANGE_NOTICES)
     return notice_rows(stored)

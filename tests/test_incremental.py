@@ -130,8 +130,8 @@ def test_document_stream_restart_after_stop(spark, landing, monkeypatch, data_ro
     for t in ("export_snapshots", "export_documents"):
         shutil.copytree(f"{landing}/{t}.parquet", f"{src}/{t}.parquet")
     import chargeline.streaming.documents as docs_mod
-    # Stop after the second batch has written its rows but before its commit is recorded.
-    _failing_once(monkeypatch, docs_mod.VersionedTable, "commit", after_calls=1)
+    # Stop after the second batch has written its rows but before its commit is logged.
+    _failing_once(monkeypatch, docs_mod.BatchDeltas, "_log", after_calls=1)
     with pytest.raises(Exception):
         docs_mod.document_stream_ingest(spark, src, max_files_per_trigger=1)
     monkeypatch.undo()
@@ -146,7 +146,7 @@ def test_notice_apply_restart_after_stop(spark, landing, monkeypatch):
     src = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     shutil.copytree(f"{landing}/change_notices.parquet", f"{src}/change_notices.parquet")
     import chargeline.streaming.notices as notices_mod
-    _failing_once(monkeypatch, notices_mod.VersionedTable, "commit", after_calls=1)
+    _failing_once(monkeypatch, notices_mod.BatchDeltas, "_log", after_calls=1)
     with pytest.raises(Exception):
         notices_mod.notice_stream_apply(spark, src, max_files_per_trigger=1)
     monkeypatch.undo()
