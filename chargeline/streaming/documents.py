@@ -29,8 +29,10 @@ def document_stream_ingest(spark: SparkSession, tables_dir: str, max_files_per_t
     then recognised as committed, so nothing is lost or duplicated across restarts.
     """
     out = lake_path(spark, tables_dir, "silver", "vehicles_stream")
+    # Each batch records only paths no earlier batch recorded, so the deltas are disjoint and
+    # folding them is a plain union.
     seen = BatchDeltas(spark, lake_path(spark, tables_dir, "silver", "vehicles_stream_paths"),
-                       "snapshot_id BIGINT, source_path STRING", fold=lambda df: df.dropDuplicates())
+                       "snapshot_id BIGINT, source_path STRING", fold=lambda df: df)
     snaps = read_export_snapshots(spark, tables_dir).select("snapshot_id", "as_of_date")
 
     def ingest(batch: DataFrame, batch_id: int) -> None:
@@ -39,6 +41,8 @@ def document_stream_ingest(spark: SparkSession, tables_dir: str, max_files_per_t
         docs = first_deliveries(batch)
         earlier = seen.read()
         if earlier is not None:
+            # Only the seen paths of the snapshots in this batch can match.
+            earlier = earlier.join(docs.select("snapshot_id").distinct(), "snapshot_id", "left_semi")
             docs = docs.join(earlier, ["snapshot_id", "source_path"], "left_anti")
         records = vehicle_records(docs, keep=("snapshot_id", "doc_id")).join(snaps, "snapshot_id", "left")
         rows = silver_from_records(records, keep=STREAM_SILVER_COLUMNS_HEAD).withColumn("ingest_batch", F.lit(batch_id))
