@@ -6,7 +6,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def _nulls_last(a: Column, b: Column) -> Column:
+def nulls_last_order(a: Column, b: Column) -> Column:
+    """Comparator for ``array_sort``: ascending, NULL last."""
     return (F.when(a.isNull() & b.isNull(), 0)
              .when(a.isNull(), 1)
              .when(b.isNull(), -1)
@@ -22,4 +23,4 @@ def distinct_sorted_nulls_last(values: Column) -> Column:
     Meant for low-cardinality columns: the set is held in one aggregation buffer per group.
     """
     wrapped = F.collect_set(F.struct(values.alias("v")))
-    return F.transform(F.array_sort(wrapped, lambda a, b: _nulls_last(a["v"], b["v"])), lambda s: s["v"])
+    return F.transform(F.array_sort(wrapped, lambda a, b: nulls_last_order(a["v"], b["v"])), lambda s: s["v"])

@@ -17,6 +17,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from chargeline.functions.arrays import nulls_last_order
+
 
 @dataclass(frozen=True)
 class NotNull:
@@ -92,7 +94,7 @@ def rule_violations(df: DataFrame, rules: Sequence, rule_column: str = "rule") -
     broken = F.filter(
         F.array(*[F.when(r.violated(), F.lit(r.name)) for r in rules]), lambda x: x.isNotNull())
     cols = df.columns
-    return (df.select(F.explode(broken).alias(rule_column), *cols))
+    return df.select(F.explode(broken).alias(rule_column), *cols)
 
 
 def _counter_aggs(rules: Sequence, valid: Column) -> list[Column]:
@@ -130,7 +132,7 @@ def quality_profile(df: DataFrame, rules: Sequence, key: str, distinct_column: s
     if with_values:
         values = F.collect_list(F.when(from_distinct & (F.col("_valid") > 0),
                                        F.struct(F.col(distinct_column).alias("v"))))
-        aggs.append(F.transform(F.array_sort(values, lambda a, b: _nulls_last(a["v"], b["v"])),
+        aggs.append(F.transform(F.array_sort(values, lambda a, b: nulls_last_order(a["v"], b["v"])),
                                 lambda s: s["v"]).alias(f"distinct_{distinct_column}s"))
     return first.groupBy(*by).agg(*aggs)
 
@@ -139,16 +141,6 @@ def _total(cond: Column, column: str) -> Column:
     return F.coalesce(F.sum(F.when(cond, F.col(column))), F.lit(0)).cast("long")
 
 
-def _nulls_last(a: Column, b: Column) -> Column:
-    """Comparator for ``array_sort``: ascending, NULL last."""
-    return (F.when(a.isNull() & b.isNull(), 0)
-             .when(a.isNull(), 1)
-             .when(b.isNull(), -1)
-             .when(a < b, -1)
-             .when(a > b, 1)
-             .otherwise(0))
-
-
 def null_profile(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """One row per column: ``column_name``, ``null_count``, ``non_null_count`` (one scan)."""
     columns = list(columns or df.columns)
