@@ -5,6 +5,7 @@ from chargeline.plans import pipeline
 from chargeline.session import lake_path
 from chargeline.sources.layers import layer_scan
 from chargeline.sources.warehouse import warehouse_table
+from oracle import rows_of
 
 NO_VALID_ROW = "1900-01-01"  # every model year is then above the allowed ceiling
 
@@ -32,3 +33,19 @@ def test_layered_refresh_reports_layers_and_is_repeatable(spark, small):
     empty = dict(tuple(r) for r in pipeline.layered_refresh(spark, small, as_of=NO_VALID_ROW, table="ev_refresh").collect())
     assert empty["vehicles_clean"] == 0 and empty["export"] == 0
     assert warehouse_table(spark, "ev_refresh").count() == layers["export"]
+
+
+def test_strict_build_refusal_leaves_silver_unchanged(spark, data_root):
+    import pytest
+    tables = f"{data_root}/sf0.01"
+    before = rows_of(pipeline.vehicle_silver_build(spark, tables).collect())
+    with pytest.raises(ValueError, match="refused"):
+        pipeline.strict_vehicle_silver_build(spark, tables)
+    stored = layer_scan(spark, lake_path(spark, tables, "silver", "vehicles"))
+    assert rows_of(stored.collect()) == before
+
+
+def test_strict_build_accepts_a_clean_snapshot(spark, small):
+    strict = rows_of(pipeline.strict_vehicle_silver_build(spark, small).collect())
+    lenient = rows_of(pipeline.vehicle_silver_build(spark, small).collect())
+    assert strict == lenient and strict
