@@ -123,54 +123,66 @@ def state_value_counts_of(gold: DataFrame) -> DataFrame:
 
 
 def top_makes_by_range(spark: SparkSession, tables_dir: str, k: int = 5, snapshot=None, as_of=None) -> DataFrame:
+    """:func:`top_makes_by_range_of` over the gold rows of ``snapshot`` (default: the latest published one)."""
     return top_makes_by_range_of(gold_rows(spark, tables_dir, snapshot, as_of), k)
 
 
 def top_plugin_hybrid_models(spark: SparkSession, tables_dir: str, k: int = 5, snapshot=None, as_of=None) -> DataFrame:
+    """:func:`top_plugin_hybrid_models_of` over the gold rows of ``snapshot`` (default: the latest published one)."""
     return top_plugin_hybrid_models_of(gold_rows(spark, tables_dir, snapshot, as_of), k)
 
 
 def recommended_models(spark: SparkSession, tables_dir: str, k: int = 5, more_than: int = 10,
                        snapshot=None, as_of=None) -> DataFrame:
+    """:func:`recommended_models_of` over the gold rows of ``snapshot`` (default: the latest published one)."""
     return recommended_models_of(gold_rows(spark, tables_dir, snapshot, as_of), k, more_than)
 
 
 def top_makes_in_top_cities(spark: SparkSession, tables_dir: str, cities: int = 5, makes: int = 5,
                             snapshot=None, as_of=None) -> DataFrame:
+    """:func:`top_makes_in_top_cities_of` over the gold rows of ``snapshot`` (default: the latest published one)."""
     return top_makes_in_top_cities_of(gold_rows(spark, tables_dir, snapshot, as_of), cities, makes)
 
 
 def plugin_hybrid_model_shares(spark: SparkSession, tables_dir: str, k: int = 5, snapshot=None, as_of=None) -> DataFrame:
+    """:func:`plugin_hybrid_model_shares_of` over the gold rows of ``snapshot`` (default: the latest published one)."""
     return plugin_hybrid_model_shares_of(gold_rows(spark, tables_dir, snapshot, as_of), k)
 
 
 def top_city_make_totals(spark: SparkSession, tables_dir: str, cities: int = 5, makes: int = 5,
                          snapshot=None, as_of=None) -> DataFrame:
+    """:func:`top_city_make_totals_of` over the gold rows of ``snapshot`` (default: the latest published one)."""
     return top_city_make_totals_of(gold_rows(spark, tables_dir, snapshot, as_of), cities, makes)
 
 
 def recommended_models_display(spark: SparkSession, tables_dir: str, k: int = 5, more_than: int = 10,
                                snapshot=None, as_of=None) -> DataFrame:
+    """:func:`recommended_models_display_of` over the gold rows of ``snapshot`` (default: the latest published one)."""
     return recommended_models_display_of(gold_rows(spark, tables_dir, snapshot, as_of), k, more_than)
 
 
 def make_range_profile(spark: SparkSession, tables_dir: str, snapshot=None, as_of=None) -> DataFrame:
+    """:func:`make_range_profile_of` over the gold rows of ``snapshot`` (default: the latest published one)."""
     return make_range_profile_of(gold_rows(spark, tables_dir, snapshot, as_of))
 
 
 def city_make_ranking_all(spark: SparkSession, tables_dir: str, snapshot=None, as_of=None) -> DataFrame:
+    """:func:`city_make_ranking_all_of` over the gold rows of ``snapshot`` (default: the latest published one)."""
     return city_make_ranking_all_of(gold_rows(spark, tables_dir, snapshot, as_of))
 
 
 def district_type_counts(spark: SparkSession, tables_dir: str, snapshot=None, as_of=None) -> DataFrame:
+    """:func:`district_type_counts_of` over the gold rows of ``snapshot`` (default: the latest published one)."""
     return district_type_counts_of(gold_rows(spark, tables_dir, snapshot, as_of))
 
 
 def make_year_rollup(spark: SparkSession, tables_dir: str, snapshot=None, as_of=None) -> DataFrame:
+    """:func:`make_year_rollup_of` over the gold rows of ``snapshot`` (default: the latest published one)."""
     return make_year_rollup_of(gold_rows(spark, tables_dir, snapshot, as_of))
 
 
 def state_value_counts(spark: SparkSession, tables_dir: str, snapshot=None, as_of=None) -> DataFrame:
+    """:func:`state_value_counts_of` over the gold rows of ``snapshot`` (default: the latest published one)."""
     return state_value_counts_of(gold_rows(spark, tables_dir, snapshot, as_of))
 
 
