@@ -43,3 +43,13 @@ def test_quality_report_is_one_aggregate_job(spark, small):
 def test_history_has_no_python(spark, small):
     _no_python(_plan(history.latest_vehicle_state(spark, small)))
     _no_python(_plan(history.snapshot_diff(spark, small)))
+
+
+def test_copy_choice_is_an_aggregate_not_a_window(spark, small):
+    from chargeline.plans.vehicles import first_deliveries
+    from chargeline.sources.exports import read_export_documents
+    df = first_deliveries(read_export_documents(spark, small))
+    df.collect()
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    assert "Window" not in plan
+    assert "Aggregate" in plan
