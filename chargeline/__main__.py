@@ -31,8 +31,8 @@ def find_job(name: str):
 
 def main(argv=None) -> None:
     parser = argparse.ArgumentParser(prog="python -m chargeline", description=__doc__.splitlines()[0])
-    parser.add_argument("job")
-    parser.add_argument("tables_dir")
+    parser.add_argument("job", help="job name, for example layered_refresh or top_makes_in_top_cities")
+    parser.add_argument("tables_dir", help="folder holding the landed export tables")
     parser.add_argument("--show", type=int, default=20, help="rows to show when no --out is given")
     parser.add_argument("--out", help="write the result here instead of showing it")
     parser.add_argument("--format", default="parquet", help="format of --out")
