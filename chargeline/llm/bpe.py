@@ -54,15 +54,14 @@ def token_bytes(parts: dict) -> dict[int, bytes]:
     return {i: bytes(to_byte[c] for c in token) for token, i in parts["model"]["vocab"].items()}
 
 
-class BytePairCodec:
-    """Encoder and decoder for one byte-level BPE vocabulary, from the content of its tokenizer file."""
+class BytePairEncoder:
+    """Encoder for one byte-level BPE vocabulary, from the content of its tokenizer file."""
 
     def __init__(self, definition: str):
         parts = json.loads(definition)
         ids = parts["model"]["vocab"]
         self.bytes_of = token_bytes(parts)
         self.special = {t["content"]: t["id"] for t in parts["added_tokens"]}
-        self.bytes_of |= {i: text.encode() for text, i in self.special.items()}
         self.specials = regex.compile("|".join(map(regex.escape, self.special))) if self.special else None
 
         # Merges in order: the pair (left, right) becomes a token; a byte has order -1 and no parts.
@@ -82,7 +81,7 @@ class BytePairCodec:
         for data, i in self.exact.items():
             self.automaton.add_word(data, (i, len(data)))
         self.automaton.make_automaton()
-        self.compatible: dict[tuple[int, int], bool] = {}
+        self.compatible: dict[int, bool] = {}  # by both tokens in one number
         self.pieces = PieceEncoder(CHUNK.findall, self.encode_chunks, lambda text, at: m.start() if (m := CHUNK_END.search(text, at)) else -1)
 
     def fit(self, a: int, b: int, until: int | None = None) -> bool:
@@ -113,9 +112,9 @@ class BytePairCodec:
             if last[end] >= 0:
                 continue
             if size < end:
-                pair = last[end - size], token
+                pair = last[end - size] << 32 | token
                 if (good := known.get(pair)) is None:
-                    good = known[pair] = self.fit(*pair)
+                    good = known[pair] = self.fit(last[end - size], token)
                 if not good:
                     continue
             last[end], starts[end] = token, end - size
@@ -147,15 +146,23 @@ class BytePairCodec:
     def _special_in(self, text: str) -> bool:
         return any(s in text for s in self.special)
 
-    def decode(self, ids: np.ndarray) -> str:
-        """Text of the ids, special tokens included; bytes that form no character become U+FFFD."""
-        return b"".join(map(self.bytes_of.__getitem__, ids.tolist())).decode("utf-8", "replace")
+
+@lru_cache(maxsize=2)
+def codec(definition: str) -> BytePairEncoder:
+    """One encoder per worker process."""
+    return BytePairEncoder(definition)
 
 
 @lru_cache(maxsize=2)
-def codec(definition: str) -> BytePairCodec:
-    """One codec per worker process."""
-    return BytePairCodec(definition)
+def all_bytes(definition: str) -> dict[int, bytes]:
+    """The bytes of every id, special tokens included."""
+    parts = json.loads(definition)
+    return token_bytes(parts) | {t["id"]: t["content"].encode() for t in parts["added_tokens"]}
+
+
+def decode(ids: np.ndarray, table: dict[int, bytes]) -> str:
+    """Text of the ids; bytes that form no character become U+FFFD."""
+    return b"".join(map(table.__getitem__, ids.tolist())).decode("utf-8", "replace")
 
 
 def _map_column(docs: DataFrame, id_col: str, column: str, tokenizer: str, out: str, kind: DataType, convert) -> DataFrame:
@@ -164,9 +171,8 @@ def _map_column(docs: DataFrame, id_col: str, column: str, tokenizer: str, out:
     schema = StructType([rows.schema["doc_id"], StructField(out, kind)])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own = codec(shared.value)
         for batch in batches:
-            yield pa.RecordBatch.from_arrays([batch.column(0), convert(own, batch.column(1))], ["doc_id", out])
+            yield pa.RecordBatch.from_arrays([batch.column(0), convert(shared.value, batch.column(1))], ["doc_id", out])
 
     return map_batches(rows, run, schema)
 
@@ -177,8 +183,8 @@ def encode_texts(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text_c
     Null and empty texts have no ids; null or repeated ids of documents are kept as they are, and other
     columns are not read.
     """
-    def convert(own: BytePairCodec, texts: pa.Array) -> pa.Array:
-        ids = list(own.encode(texts.to_pylist()))
+    def convert(definition: str, texts: pa.Array) -> pa.Array:
+        ids = list(codec(definition).encode(texts.to_pylist()))
         ends = np.concatenate([[0], np.cumsum([len(i) for i in ids])]).astype(np.int32)
         return pa.ListArray.from_arrays(ends, pa.array(np.concatenate([*ids, np.empty(0, np.uint32)]).astype(np.int32)))
 
@@ -187,9 +193,10 @@ def encode_texts(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text_c
 
 def decode_ids(encoded: DataFrame, tokenizer: str, id_col: str = "doc_id", ids_col: str = "ids") -> DataFrame:
     """``doc_id`` and ``text`` of every row of ids; null ids give an empty text."""
-    def convert(own: BytePairCodec, ids: pa.Array) -> pa.Array:
+    def convert(definition: str, ids: pa.Array) -> pa.Array:
+        table = all_bytes(definition)
         values, ends = ids.values.to_numpy(), ids.offsets.to_numpy()
-        return pa.array([own.decode(values[a:b]) for a, b in zip(ends[:-1], ends[1:], strict=True)], pa.string())
+        return pa.array([decode(values[a:b], table) for a, b in zip(ends[:-1], ends[1:], strict=True)], pa.string())
 
     return _map_column(encoded, id_col, ids_col, tokenizer, "text", StringType(), convert)
 

@@ -5,15 +5,17 @@ from __future__ import annotations
 import os
 import tempfile
 import zipfile
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from pathlib import Path
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 import chargeline
 
 CODE = "chargeline.zip"
+PART_BYTES = 8_000_000  # about the most that a function gets at once, unless a row is larger
 
 
 def ship_code(spark: SparkSession) -> None:
@@ -29,7 +31,14 @@ def ship_code(spark: SparkSession) -> None:
     context.addPyFile(path)
 
 
+def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        rows = max(1, -(-len(batch) // (batch.nbytes // PART_BYTES + 1)))
+        for at in range(0, len(batch), rows):
+            yield batch.slice(at, rows)
+
+
 def map_batches(rows: DataFrame, function: Callable, schema: str | StructType) -> DataFrame:
-    """``mapInArrow`` with this package at hand in the workers."""
+    """``mapInArrow`` with this package at hand in the workers, and large batches handed over in parts."""
     ship_code(rows.sparkSession)
-    return rows.mapInArrow(function, schema)
+    return rows.mapInArrow(lambda batches: function(_parts(batches)), schema)
