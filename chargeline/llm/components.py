@@ -35,7 +35,8 @@ def _with_smallest(links: DataFrame) -> DataFrame:
 
 
 def connected_components(links: DataFrame) -> DataFrame:
-    """``node`` and ``component``, the smallest node reachable, for every node that has a link.
+    """``node`` and ``component``, the smallest node reachable, for every linked node that
+    can reach a smaller one.
 
     ``links`` has two long columns; null ends, loops and repeated links change nothing.  Each round
     moves links towards the smallest neighbour, first for larger and then for smaller neighbours
