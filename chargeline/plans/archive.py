@@ -56,14 +56,14 @@ def gold_by_snapshot(spark: SparkSession, tables_dir: str, as_of=None) -> DataFr
 
 
 def quality_report_by_snapshot(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
-    """The quality counters per snapshot (any status) with at least one file, in one job."""
+    """The quality counters per listed snapshot (any status) with at least one file, in one job."""
     docs = first_deliveries(read_export_documents(spark, tables_dir))
     silver = silver_from_records(vehicle_records(docs, keep=("snapshot_id",)), keep=("snapshot_id",))
     report = quality_report_of(silver, as_of, by=["snapshot_id"], with_values=False)
     files = docs.select("snapshot_id").distinct()
     snaps = read_export_snapshots(spark, tables_dir).select("snapshot_id", "as_of_date")
     zero = [c for c in report.columns if c != "snapshot_id"]
-    return (files.join(report, "snapshot_id", "left").join(snaps, "snapshot_id", "left")
+    return (files.join(report, "snapshot_id", "left").join(snaps, "snapshot_id")
                  .select("snapshot_id", "as_of_date",
                          *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in zero]))
 

@@ -16,7 +16,8 @@ from chargeline.operators.history import (change_kind, consecutive_pairs, latest
 from chargeline.plans.vehicles import (EFFECTIVE_SILVER_ROWS_SQL, EFFECTIVE_SNAPSHOTS_SQL,
                                        FIRST_DELIVERIES_SQL, VEHICLE_ATTRIBUTES,
                                        effective_silver_rows, effective_snapshot_rows,
-                                       first_deliveries, vehicle_key)
+                                       first_deliveries, silver_from_records, vehicle_key,
+                                       vehicle_records)
 from chargeline.session import lake_path
 from chargeline.sources.exports import read_export_documents, read_export_snapshots
 from chargeline.sources.versioned import VersionedTable
@@ -111,9 +112,19 @@ def state_of_rows(rows: DataFrame, last_as_of) -> DataFrame:
                  .select(*[F.col(f"`{c}`") for c in CURRENT_COLUMNS]))
 
 
-def current_vehicles(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Active rows of :func:`latest_vehicle_state`: vehicles listed in the latest snapshot."""
-    return latest_vehicle_state(spark, tables_dir).where("active")
+def current_vehicles(spark: SparkSession, tables_dir: str, until=None) -> DataFrame:
+    """Vehicles listed in the latest effective snapshot (dated up to ``until``, when given): the active
+    rows of :func:`latest_vehicle_state` without ``first_as_of``, read from that snapshot alone."""
+    eff = effective_snapshot_rows(read_export_snapshots(spark, tables_dir))
+    if until is not None:
+        eff = eff.where(F.col("as_of_date") <= F.lit(until).cast("date"))
+    last = eff.orderBy(F.desc("as_of_date")).select("snapshot_id", "as_of_date").first()
+    snapshot, as_of = last or (None, None)
+    docs = read_export_documents(spark, tables_dir).where(F.col("snapshot_id") == F.lit(snapshot).cast("long"))
+    rows = (silver_from_records(vehicle_records(first_deliveries(docs)), keep=("source_path", "record_no"))
+            .withColumn("dol_vehicle_id", vehicle_key("dol_vehicle_id")).where(F.col("dol_vehicle_id").isNotNull())
+            .withColumns({"as_of_date": F.lit(as_of).cast("date"), "snap_idx": F.lit(0)}))
+    return state_of_rows(rows, as_of).drop("first_as_of")
 
 
 def _last_idx(spark: SparkSession, tables_dir: str) -> int:

@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 from chargeline.functions.cells import trim_space, utc_date
 from chargeline.operators.reshape import positional_columns
-from chargeline.plans.history import (EFFECTIVE_INDEX_SQL, SNAPSHOT_VEHICLES_SQL, TRACKED, effective_index,
-                                      latest_effective_as_of, latest_vehicle_state, snapshot_vehicles)
+from chargeline.plans.history import (current_vehicles, EFFECTIVE_INDEX_SQL, SNAPSHOT_VEHICLES_SQL, TRACKED, effective_index,
+                                      latest_effective_as_of, snapshot_vehicles)
 from chargeline.plans.vehicles import EFFECTIVE_SNAPSHOTS_SQL, VEHICLE_ATTRIBUTES, VEHICLE_FIELDS, cell_sql
 from chargeline.session import bounded_broadcast
 from chargeline.sources.exports import read_change_notices
@@ -80,7 +80,7 @@ def vehicle_state_at_date(spark: SparkSession, tables_dir: str, day: dt.date | s
     vehicles keep their snapshot row.  Times are UTC.
     """
     day = dt.date.fromisoformat(day) if isinstance(day, str) else day
-    base = latest_vehicle_state(spark, tables_dir, until=day).where("active")
+    base = current_vehicles(spark, tables_dir, until=day)
     snap_day = latest_effective_as_of(spark, tables_dir, until=day)
     micros = F.unix_micros("effective_at")
     notices = landed_notices_of(read_change_notices(spark, tables_dir))

@@ -201,12 +201,14 @@ def _numeric_cells(records: DataFrame, keep=()) -> DataFrame:
 
 
 def cast_failure_profile(spark: SparkSession, tables_dir: str, snapshot: int | None = None) -> DataFrame:
-    """Per numeric column: present cells, cells that did not parse, distinct failing texts."""
+    """Per numeric column: present cells, cells that did not parse, distinct failing texts (0 without records)."""
     records = vehicle_records(snapshot_documents(spark, tables_dir, snapshot), keep=())
-    return (_numeric_cells(records).groupBy("column_name").agg(
+    profile = _numeric_cells(records).groupBy("column_name").agg(
         F.count("raw_text").alias("present"),
         F.count_if("failed").alias("failed"),
-        F.count_distinct(F.when(F.col("failed"), F.col("raw_text"))).alias("distinct_failed_texts")))
+        F.count_distinct(F.when(F.col("failed"), F.col("raw_text"))).alias("distinct_failed_texts"))
+    columns = spark.createDataFrame([(f.name,) for f in NUMERIC_FIELDS], "column_name STRING")
+    return columns.join(profile, "column_name", "left").fillna(0)
 
 
 def cast_reject_rows(spark: SparkSession, tables_dir: str, snapshot: int | None = None, fmt: str = "parquet") -> DataFrame:

@@ -15,7 +15,7 @@ from chargeline.plans.history import CURRENT_VEHICLES_SQL, current_vehicles
 from chargeline.plans.pipeline import DEFAULT_TABLE, external_table_options, warehouse_export
 from chargeline.plans.vehicles import GOLD_ROWS_SQL, PHEV, SILVER_COLUMNS, VEHICLE_ATTRIBUTES
 from chargeline.session import lake_path
-from chargeline.sources.layers import layer_scan
+from chargeline.sources.layers import layer_scan, stored_schema
 from chargeline.sources.warehouse import warehouse_merge, warehouse_query, warehouse_table
 
 log = logging.getLogger(__name__)
@@ -67,7 +67,7 @@ def run_panels(spark: SparkSession, ev: DataFrame, panels: dict[str, str] = PANE
             rows = warehouse_query(spark, sql, ev=ev).collect()
         except Exception as exc:  # each panel fails on its own
             log.error("panel %s failed: %s", name, exc)
-            out.append((name, "failed", str(exc).splitlines()[0][:500], None, None))
+            out.append((name, "failed", str(exc), None, None))
             continue
         for i, r in enumerate(rows, start=1):
             out.append((name, "ok", None, i, json.dumps(r.asDict(), default=str, sort_keys=True)))
@@ -103,7 +103,9 @@ def gold_export_reconcile(spark: SparkSession, tables_dir: str, table: str = DEF
     """Export gold, then compare the external table with gold as bags of the 17 columns."""
     exported = warehouse_export(spark, tables_dir, table, fmt, options)
     exported = columns_normalize(exported).select(*[F.col(f"`{c}`") for c in SILVER_COLUMNS])
-    gold = layer_scan(spark, lake_path(spark, tables_dir, "gold", "vehicles"))
+    path = lake_path(spark, tables_dir, "gold", "vehicles")
+    # Gold is not stored before the first run that has a valid row.
+    gold = layer_scan(spark, path) if stored_schema(spark, path) is not None else exported.limit(0)
     d = bag_difference(gold, exported, SILVER_COLUMNS)
     return d.select(F.col("left_rows").alias("gold_rows"), F.col("right_rows").alias("exported_rows"),
                     F.col("only_left").alias("only_in_gold"), F.col("only_right").alias("only_in_export"),

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import re
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,7 +33,9 @@ def lake_path(spark: SparkSession, tables_dir: str, *parts: str) -> str:
 
     Each source folder gets its own namespace, so two datasets never share stored state.
     """
-    digest = hashlib.sha1(os.path.abspath(tables_dir).encode()).hexdigest()[:12]
+    # A location with a scheme is complete as it is; only plain paths depend on the working directory.
+    source = tables_dir.rstrip("/") if re.match(r"[A-Za-z][\w+.-]*:", tables_dir) else os.path.abspath(tables_dir)
+    digest = hashlib.sha1(source.encode()).hexdigest()[:12]
     return "/".join([lake_root(spark), f"src-{digest}", *parts])
 
 

@@ -1,91 +1,68 @@
 """Streaming jobs over the correction feed: exactly-once landing, applying corrections to a
-current-vehicle table, and per-day counts that absorb late notices."""
+current-vehicle table, and per-day counts that absorb late notices.
+
+No job has a lateness limit: notices may land in any order, and none is dropped for its age."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from chargeline.functions.cells import utc_date
 from chargeline.plans.notices import (CURRENT_FROM_NOTICES_SQL, LANDED_NOTICES_SQL, NOTICE_COLUMNS, normalised_op,
                                       notice_rows, winning_notices)
 from chargeline.session import lake_path
-from chargeline.sources.deltas import BatchDeltas
+from chargeline.sources.batches import read_batches, write_batch
 from chargeline.sources.exports import CHANGE_NOTICES
-from chargeline.sources.versioned import VersionedTable
 from chargeline.streaming.feeds import notice_stream, run_available
 
-# Notices arrive in emission order; state for a notice id is kept this long in event time
-# after its emission, which covers repeated deliveries (exact copies share emitted_at).
-DEDUP_DELAY = "7 days"
+LANDED = T.StructType([*CHANGE_NOTICES.fields, T.StructField("emitted_date", T.DateType())])
+
 
+def normalised_stream(spark: SparkSession, tables_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    stream = notice_stream(spark, tables_dir, max_files_per_trigger=max_files_per_trigger)
+    return stream.withColumn("op", normalised_op("op")).select(*NOTICE_COLUMNS)
 
-def deduplicated(notices: DataFrame, delay: str = DEDUP_DELAY) -> DataFrame:
-    """Drop repeated deliveries and normalise the operation.
 
-    Including the event time in the dedup key lets the watermark evict the state of old
-    notice ids, so the state stays bounded while copies are still recognised.
+def notice_stream_dedup(spark: SparkSession, tables_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Land the correction feed exactly once and return the landed notices.
+
+    Copies of a notice are exact, so they share the date of emission.  The landed table is
+    partitioned by that date, and a batch is compared only with the landed ids of its own dates,
+    however old they are.
     """
-    return (notices.withWatermark("emitted_at", delay)
-                   .dropDuplicates(["notice_id", "emitted_at"])
-                   .withColumn("op", normalised_op("op"))
-                   .select(*NOTICE_COLUMNS))
+    root = lake_path(spark, tables_dir, "bronze", "notices_landed")
 
+    def land(batch: DataFrame, batch_id: int) -> None:
+        new = batch.dropDuplicates(["notice_id"]).withColumn("emitted_date", utc_date(F.col("emitted_at")))
+        dates = [r[0] for r in new.select("emitted_date").distinct().collect()]
+        landed = read_batches(batch.sparkSession, root, LANDED).where((F.col("batch") < batch_id) & F.col("emitted_date").isin(dates))
+        write_batch(new.join(landed.select("notice_id"), "notice_id", "left_anti"), root, batch_id, ("emitted_date",))
 
-def notice_stream_dedup(spark: SparkSession, tables_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Land the correction feed exactly once (the file sink commits each batch through its
-    metadata log) and return the landed notices."""
-    out = lake_path(spark, tables_dir, "bronze", "notices")
-    landed = deduplicated(notice_stream(spark, tables_dir, max_files_per_trigger=max_files_per_trigger))
-    run_available(landed.writeStream.format("parquet").option("path", out).outputMode("append"),
-                  spark, tables_dir, "notice_dedup")
-    return spark.read.parquet(out).select(*NOTICE_COLUMNS)
+    run_available(normalised_stream(spark, tables_dir, max_files_per_trigger).writeStream.foreachBatch(land),
+                  spark, tables_dir, "notice_landing")
+    return read_batches(spark, root, LANDED).select(*NOTICE_COLUMNS)
 
 
 def notice_stream_apply(spark: SparkSession, tables_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Apply the deduplicated correction feed to a current-vehicle table keyed by vehicle.
+    """Apply the correction feed to a current-vehicle table keyed by vehicle.
 
-    Each micro-batch appends only its own per-vehicle winners; the table is the newest winner
-    per vehicle over all batches (merge on read, with periodic compaction), so a batch costs
-    a write proportional to the batch.  The commit log records batch ids: a batch replayed
-    after a restart finds its id committed and is skipped.
+    Each micro-batch stores only its own winner per vehicle; the table is the winner over all
+    batches.  Neither the order of notices nor repeated copies can change it.
     """
-    state = BatchDeltas(spark, lake_path(spark, tables_dir, "silver", "notice_winners"), CHANGE_NOTICES,
-                        fold=winning_notices)
-
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        if not state.covers_batch(batch_id):
-            state.append(winning_notices(batch), batch_id)
-
-    stream = deduplicated(notice_stream(spark, tables_dir, max_files_per_trigger=max_files_per_trigger))
-    run_available(stream.writeStream.foreachBatch(apply), spark, tables_dir, "notice_apply")
-    stored = state.read()
-    if stored is None:
-        stored = spark.createDataFrame([], CHANGE_NOTICES)
-    return notice_rows(stored)
+    root = lake_path(spark, tables_dir, "silver", "notice_winners_by_batch")
+    run_available(normalised_stream(spark, tables_dir, max_files_per_trigger).writeStream.foreachBatch(
+        lambda batch, batch_id: write_batch(winning_notices(batch), root, batch_id)), spark, tables_dir, "notice_winners")
+    return notice_rows(winning_notices(read_batches(spark, root, CHANGE_NOTICES).drop("batch")))
 
 
 def notice_daily_counts(spark: SparkSession, tables_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Distinct notices per UTC day of effect and operation.
-
-    The count per day is a streaming aggregate without a lateness limit on the day, so a late
-    notice still updates its own day; each batch rewrites the small result table (one row per
-    day and operation).
-    """
-    table = VersionedTable(spark, lake_path(spark, tables_dir, "gold", "notice_daily_counts"))
-
-    def publish(result: DataFrame, batch_id: int) -> None:
-        if not table.covers_batch(batch_id):
-            table.commit(result, str(batch_id))
-
-    counts = (deduplicated(notice_stream(spark, tables_dir, max_files_per_trigger=max_files_per_trigger))
-              .groupBy(utc_date(F.col("effective_at")).alias("effective_date"), "op")
-              .agg(F.count(F.lit(1)).alias("notices")))
-    run_available(counts.writeStream.outputMode("complete").foreachBatch(publish), spark, tables_dir, "notice_daily")
-    stored = table.read()
-    if stored is None:
-        return spark.createDataFrame([], "effective_date DATE, op STRING, notices BIGINT")
-    return stored.select("effective_date", "op", "notices")
+    """Distinct notices per UTC day of effect and operation, from the landed notices; a late notice
+    counts in the day it belongs to."""
+    landed = notice_stream_dedup(spark, tables_dir, max_files_per_trigger)
+    return (landed.groupBy(utc_date(F.col("effective_at")).alias("effective_date"), "op")
+                  .agg(F.count(F.lit(1)).alias("notices")))
 
 
 # ------------------------------------------------------------------------- reference SQL

@@ -88,3 +88,9 @@ def test_eligibility_model_accuracy(spark, data_root):
 def test_location_clusters_cover_valid_locations(spark, small):
     got = models.location_clusters(spark, small, k=4).collect()
     assert len(got) == 4 and sum(r.vehicles for r in got) > 0
+
+
+def test_sample_does_not_depend_on_input_splits(spark):
+    rows = spark.range(5000).selectExpr("id AS doc_id", "0 AS record_no", "id % 7 AS make", "id AS v")
+    a, b = (sorted(r.v for r in models.stratified_vehicle_sample_of(rows.repartition(n), 0.1, 3).collect()) for n in (2, 9))
+    assert a == b and 350 < len(a) < 650

@@ -146,9 +146,32 @@ def test_notice_apply_restart_after_stop(spark, landing, monkeypatch):
     src = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     shutil.copytree(f"{landing}/change_notices.parquet", f"{src}/change_notices.parquet")
     import chargeline.streaming.notices as notices_mod
-    _failing_once(monkeypatch, notices_mod.BatchDeltas, "_log", after_calls=1)
+    _failing_once(monkeypatch, notices_mod, "write_batch", after_calls=1)
     with pytest.raises(Exception):
         notices_mod.notice_stream_apply(spark, src, max_files_per_trigger=1)
     monkeypatch.undo()
     restarted = notices_mod.notice_stream_apply(spark, src, max_files_per_trigger=1)
     assert _bag(restarted) == _bag(current_from_notices(spark, src))
+
+
+def test_notices_landing_out_of_order_are_all_kept(spark, odd):
+    """The feed lands in the order of its rows, not of emission, one file per batch."""
+    import tempfile
+
+    import pyarrow.parquet as pq
+
+    src = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    spark.read.parquet(f"{odd}/export_snapshots.parquet").write.parquet(f"{src}/export_snapshots.parquet")
+    table = pq.read_table(f"{odd}/change_notices.parquet")
+    import os
+    os.mkdir(f"{src}/change_notices.parquet")
+    step = -(-len(table) // 4)
+    for i, start in enumerate(reversed(range(0, len(table), step))):
+        path = f"{src}/change_notices.parquet/part-{i}.parquet"
+        pq.write_table(table.slice(start, step), path)
+        os.utime(path, (1_700_000_000 + i, 1_700_000_000 + i))
+    expected = _bag(landed_notices_of(read_change_notices(spark, src)))
+    for _ in range(2):  # the second run starts from the stored progress
+        assert _bag(notice_stream_dedup(spark, src, max_files_per_trigger=1)) == expected
+        assert _bag(notice_stream_apply(spark, src, max_files_per_trigger=1)) == _bag(current_from_notices(spark, src))
+        assert sum(r.notices for r in notice_daily_counts(spark, src).collect()) == len(expected)
