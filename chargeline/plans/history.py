@@ -167,6 +167,26 @@ def new_registrations_by_month(spark: SparkSession, tables_dir: str) -> DataFram
     return _with_dates(counts, spark, tables_dir).select("as_of_date", "make", "new_vehicles")
 
 
+def registration_cohort_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Of the vehicles first listed in each month, how many are listed in every month from then on.
+
+    A vehicle is reduced to the set of snapshots that list it (at most one entry per month), so the
+    shuffle carries keys and months only.  Months without any of a cohort's vehicles count 0.
+    """
+    seen = keyed_effective_rows(spark, tables_dir).groupBy("dol_vehicle_id").agg(F.collect_set("snap_idx").alias("seen"))
+    counts = (seen.select(F.array_min("seen").alias("cohort_idx"), F.explode("seen").alias("snap_idx"))
+                  .groupBy("cohort_idx", "snap_idx").agg(F.count(F.lit(1)).alias("registered")))
+    months = counts.groupBy("cohort_idx").agg(F.map_from_entries(F.collect_list(F.struct("snap_idx", "registered"))).alias("by_month"))
+    rows = months.select("cohort_idx", "by_month", F.explode(F.sequence("cohort_idx", F.lit(_last_idx(spark, tables_dir)).cast(
+        months.schema["cohort_idx"].dataType))).alias("snap_idx"))
+    dates = effective_index(spark, tables_dir).select("snap_idx", "as_of_date")
+    cohorts = dates.select(F.col("snap_idx").alias("cohort_idx"), F.col("as_of_date").alias("cohort"))
+    size, registered = F.col("by_month")[F.col("cohort_idx")], F.coalesce(F.col("by_month")[F.col("snap_idx")], F.lit(0))
+    return (rows.join(dates, "snap_idx").join(cohorts, "cohort_idx")
+                .select("cohort", "as_of_date", size.alias("cohort_vehicles"), registered.alias("registered"),
+                        (registered / size).alias("retained_share")))
+
+
 def deregistrations_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per month and vehicle type (from the previous listing), vehicles no longer listed."""
     gone = _pairs(spark, tables_dir, ["electric_vehicle_type"]).where(F.col("cur").isNull())
@@ -432,6 +452,17 @@ f AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY dol_vehicle_id OR
 SELECT as_of_date, make, count(*)::BIGINT AS new_vehicles FROM f WHERE snap_idx >= 1 GROUP BY 1, 2
 """
 
+REGISTRATION_COHORT_RETENTION_SQL = f"""
+WITH v AS ({SNAPSHOT_VEHICLES_SQL}), i AS ({EFFECTIVE_INDEX_SQL}),
+c AS (SELECT *, min(snap_idx) OVER (PARTITION BY dol_vehicle_id) AS first_idx FROM v),
+s AS (SELECT first_idx, count(DISTINCT dol_vehicle_id) AS size FROM c GROUP BY 1),
+n AS (SELECT first_idx, snap_idx, count(*) AS registered FROM c GROUP BY 1, 2)
+SELECT a.as_of_date AS cohort, b.as_of_date, s.size::BIGINT AS cohort_vehicles, coalesce(n.registered, 0)::BIGINT AS registered,
+       coalesce(n.registered, 0)::DOUBLE / s.size AS retained_share
+FROM s JOIN i a ON a.snap_idx = s.first_idx JOIN i b ON b.snap_idx >= s.first_idx
+LEFT JOIN n ON n.first_idx = s.first_idx AND n.snap_idx = b.snap_idx
+"""
+
 VEHICLE_HISTORY_PERIODS_SQL = f"""
 WITH v AS ({SNAPSHOT_VEHICLES_SQL}), i AS ({EFFECTIVE_INDEX_SQL}),
 m AS (SELECT *, CASE WHEN lag(snap_idx) OVER w IS NULL OR lag(snap_idx) OVER w <> snap_idx - 1

@@ -112,10 +112,13 @@ def approvals_of(documents: DataFrame) -> DataFrame:
 
 
 def approvals_silver_build(spark: SparkSession, tables_dir: str, snapshot: int | None = None, fmt: str = "parquet") -> DataFrame:
-    """Flatten the approval entries of a snapshot's files into the silver approvals table."""
+    """Flatten the approval entries of a snapshot's files into the silver approvals table.
+
+    As for vehicles, stored columns that the new rows lack stay (schema merge)."""
     path = lake_path(spark, tables_dir, "silver", "approvals")
-    layer_overwrite(approvals_of(snapshot_documents(spark, tables_dir, snapshot)), path, fmt)
-    return layer_scan(spark, path, fmt)
+    approvals = approvals_of(snapshot_documents(spark, tables_dir, snapshot))
+    layer_overwrite_merge_schema(approvals, path, fmt)
+    return layer_scan(spark, path, fmt).select(*approvals.columns)
 
 
 def strict_vehicle_silver_build(spark: SparkSession, tables_dir: str, snapshot: int | None = None,
@@ -306,7 +309,7 @@ def layered_refresh(spark: SparkSession, tables_dir: str, snapshot: int | None =
 
     with stage("silver approvals", sid):
         approvals_path = lake_path(spark, tables_dir, "silver", "approvals")
-        layer_overwrite(approvals_of(raw), approvals_path)
+        layer_overwrite_merge_schema(approvals_of(raw), approvals_path)
         out["approvals"] = layer_scan(spark, approvals_path).count()
 
     with stage("quality report", sid):

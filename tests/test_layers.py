@@ -121,3 +121,19 @@ def test_batch_deltas_fold_compact_and_ignore_uncommitted(spark, scratch):
     restarted = BatchDeltas(spark, f"{scratch}/s", "k STRING, v INT", fold=fold, compact_every=2)
     assert restarted.last_batch() == 4 and restarted.covers_batch(4) and not restarted.covers_batch(5)
     assert sorted(map(tuple, restarted.read().collect())) == [("a", 3), ("b", 5), ("c", 2)]
+
+
+def test_approvals_keep_stored_columns(spark, small):
+    from pyspark.sql import functions as F
+
+    from chargeline.plans.pipeline import approvals_silver_build
+    from chargeline.session import lake_path
+    from chargeline.sources.layers import layer_overwrite, layer_scan
+
+    path = lake_path(spark, small, "silver", "approvals")
+    first = approvals_silver_build(spark, small)
+    rows = spark.createDataFrame(first.collect(), first.schema)
+    layer_overwrite(rows.withColumn("note", F.lit("kept")), path)
+    again = approvals_silver_build(spark, small)
+    assert again.columns == first.columns and again.count() == rows.count()
+    assert layer_scan(spark, path).columns == [*first.columns, "note"]
