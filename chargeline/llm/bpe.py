@@ -83,7 +83,7 @@ class BytePairEncoder:
         self.automaton.make_automaton()
         self.compatible: dict[int, bool] = {}  # by both tokens in one number
         self.pieces = PieceEncoder(CHUNK.findall, self.encode_chunks, lambda text, at: m.start() if (m := CHUNK_END.search(text, at)) else -1,
-                                   keep=400_000)
+                                   keep=250_000)
 
     def fit(self, a: int, b: int, until: int | None = None) -> bool:
         """Whether the BPE encoding of the joined bytes of tokens ``a`` and ``b`` is just ``a, b``.
