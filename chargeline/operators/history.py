@@ -39,35 +39,26 @@ def latest_per_key(df: DataFrame, key: str, order: Column, columns: Sequence[str
         key, *[F.col(f"_best.`{c}`").alias(c) for c in columns], *[_q(n) for n in extra])
 
 
-def consecutive_pairs(df: DataFrame, key: str, columns: Sequence[str], last_idx: int) -> DataFrame:
-    """Pair each (key, snapshot) row with the key's row in the preceding snapshot.
-
-    Returns one row per key and snapshot ``snap_idx`` in 1..``last_idx`` where the key is
-    listed in that snapshot or the one before: ``cur`` and ``prev`` structs (NULL when absent).
-    Each input row is emitted twice, as ``cur`` of its snapshot and as ``prev`` of the next,
-    and the two are brought together by one aggregate on (key, snapshot): no self-join and a
-    single shuffle.
+def with_neighbours(df: DataFrame, key: str, columns: Sequence[str], last_idx: int) -> DataFrame:
+    """Compare each (key, snapshot) row with the snapshots before and after it.
+
+    Adds ``prev``, the key's ``columns`` in the preceding snapshot (NULL when it is not listed
+    there), and ``leaves``, TRUE when the following snapshot, up to ``last_idx``, does not list it.
+    One shuffle by key, in which every row travels once.
     """
-    payload = F.struct(*[_q(c) for c in columns])
-    sides = F.array(
-        F.struct(F.col("snap_idx").alias("i"), F.lit(True).alias("is_cur"), payload.alias("v")),
-        F.struct((F.col("snap_idx") + 1).alias("i"), F.lit(False).alias("is_cur"), payload.alias("v")))
-    both = (df.select(key, F.explode(sides).alias("e"))
-              .where((F.col("e.i") >= 1) & (F.col("e.i") <= F.lit(last_idx))))
-    return both.groupBy(key, F.col("e.i").alias("snap_idx")).agg(
-        F.first(F.when(F.col("e.is_cur"), F.col("e.v")), ignorenulls=True).alias("cur"),
-        F.first(F.when(~F.col("e.is_cur"), F.col("e.v")), ignorenulls=True).alias("prev"))
-
-
-def change_kind(columns: Sequence[str]) -> Column:
-    """'added', 'removed', 'changed' or 'unchanged' for a row of :func:`consecutive_pairs`."""
-    same = F.lit(True)
+    w = Window.partitionBy(key).orderBy("snap_idx")
+    i = F.col("snap_idx")
+    return df.withColumns({
+        "prev": F.when(F.lag("snap_idx").over(w) == i - 1, F.lag(F.struct(*[_q(c) for c in columns])).over(w)),
+        "leaves": (i < F.lit(last_idx)) & ~F.lead("snap_idx").over(w).eqNullSafe(i + 1)})
+
+
+def same_as_previous(columns: Sequence[str]) -> Column:
+    """TRUE when all ``columns`` equal those of ``prev`` (NULL equals NULL)."""
+    same = F.col("prev").isNotNull()
     for c in columns:
-        same = same & F.col(f"cur.`{c}`").eqNullSafe(F.col(f"prev.`{c}`"))
-    return (F.when(F.col("prev").isNull(), "added")
-             .when(F.col("cur").isNull(), "removed")
-             .when(same, "unchanged")
-             .otherwise("changed"))
+        same = same & _q(c).eqNullSafe(F.col(f"prev.`{c}`"))
+    return same
 
 
 def validity_periods(df: DataFrame, key: str, tracked: Sequence[str], carry: Sequence[str] = ()) -> DataFrame:

@@ -3,6 +3,8 @@ all-snapshot silver and gold tables, per-snapshot quality and file-level deliver
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,42 +19,47 @@ from chargeline.plans.vehicles import (ALL_SILVER_ROWS_SQL, EFFECTIVE_SNAPSHOTS_
                                        vehicle_records, vehicle_rules)
 from chargeline.session import bounded_broadcast, lake_path
 from chargeline.sources.exports import read_export_documents, read_export_snapshots
-from chargeline.sources.layers import layer_scan, overwrite_partitions
+from chargeline.sources.layers import layer_rows, overwrite_partitions
 
 ALL_SILVER_COLUMNS = ("snapshot_id", "as_of_date", "doc_id", "record_no", *SILVER_COLUMNS)
 
 
-def _read_partitioned(spark: SparkSession, path: str, columns) -> DataFrame:
-    df = layer_scan(spark, path).withColumn("as_of_date", F.col("as_of_date").cast("date"))
-    if "snapshot_id" in df.columns:
-        df = df.withColumn("snapshot_id", F.col("snapshot_id").cast("long"))
-    return df.select(*[F.col(f"`{c}`") for c in columns])
-
-
 def silver_all_snapshots(spark: SparkSession, tables_dir: str, snapshot_ids=None) -> DataFrame:
     """Flatten every delivered snapshot file (one copy per path) into one silver table
     partitioned by snapshot date (and snapshot, as a month can have several publications).
 
     ``snapshot_ids`` limits the run to those snapshots: only their partitions are replaced
     and the other snapshots' files are not touched.
+
+    A reprocessed snapshot may have moved to another date or lost all its records.  Each of its
+    stored partitions therefore gets a row without ``record_no``, which replaces what was there
+    and is skipped when the table is read.
     """
-    path = lake_path(spark, tables_dir, "silver", "vehicles_by_snapshot")
-    overwrite_partitions(all_silver_rows(spark, tables_dir, snapshot_ids), path, ["as_of_date", "snapshot_id"])
-    return _read_partitioned(spark, path, ALL_SILVER_COLUMNS)
+    path, partitions = lake_path(spark, tables_dir, "silver", "vehicles_by_snapshot"), ["as_of_date", "snapshot_id"]
+    rows = all_silver_rows(spark, tables_dir, snapshot_ids)
+    stored = layer_rows(spark, path, rows.schema).select(*partitions).distinct()
+    if snapshot_ids is not None:
+        stored = stored.where(F.col("snapshot_id").isin([int(i) for i in snapshot_ids]))
+    replaced = spark.createDataFrame(stored.collect(), stored.schema)  # one row per snapshot
+    overwrite_partitions(rows.unionByName(replaced, allowMissingColumns=True), path, partitions)
+    return layer_rows(spark, path, rows.schema).where(F.col("record_no").isNotNull())
 
 
 def gold_by_snapshot(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
     """Valid rows of every effective snapshot as one gold table partitioned by snapshot date.
 
     Dynamic partition overwrite replaces exactly the dates present in the new rows, so a
-    snapshot without a valid row leaves its stored partition as it was.
+    snapshot without a valid row leaves its stored partition as it was.  ``published_by`` names
+    the run that wrote a row; the rows of this run are returned.
     """
     eff = effective_snapshot_rows(read_export_snapshots(spark, tables_dir)).select("snapshot_id")
     rows = all_silver_rows(spark, tables_dir).join(eff, "snapshot_id", "left_semi")
-    gold = valid_records(rows, vehicle_rules(as_of)).select("as_of_date", *[F.col(f"`{c}`") for c in SILVER_COLUMNS])
+    run = uuid.uuid4().hex
+    gold = valid_records(rows, vehicle_rules(as_of)).select(
+        "as_of_date", *[F.col(f"`{c}`") for c in SILVER_COLUMNS], F.lit(run).alias("published_by"))
     path = lake_path(spark, tables_dir, "gold", "vehicles_by_snapshot")
     overwrite_partitions(gold, path, ["as_of_date"])
-    return _read_partitioned(spark, path, ("as_of_date", *SILVER_COLUMNS))
+    return layer_rows(spark, path, gold.schema).where(F.col("published_by") == run).drop("published_by")
 
 
 def quality_report_by_snapshot(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:

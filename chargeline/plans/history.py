@@ -11,8 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from chargeline.operators.history import (change_kind, consecutive_pairs, latest_per_key,
-                                          validity_periods)
+from chargeline.operators.history import latest_per_key, same_as_previous, validity_periods, with_neighbours
 from chargeline.plans.vehicles import (EFFECTIVE_SILVER_ROWS_SQL, EFFECTIVE_SNAPSHOTS_SQL,
                                        FIRST_DELIVERIES_SQL, VEHICLE_ATTRIBUTES,
                                        effective_silver_rows, effective_snapshot_rows,
@@ -131,30 +130,31 @@ def _last_idx(spark: SparkSession, tables_dir: str) -> int:
     return int(effective_index(spark, tables_dir).agg(F.max("snap_idx")).first()[0])
 
 
-def _pairs(spark: SparkSession, tables_dir: str, columns) -> DataFrame:
-    return consecutive_pairs(snapshot_vehicles(spark, tables_dir), "dol_vehicle_id", columns,
-                             _last_idx(spark, tables_dir))
+def _neighbours(spark: SparkSession, tables_dir: str, columns) -> DataFrame:
+    rows = snapshot_vehicles(spark, tables_dir).select("dol_vehicle_id", "snap_idx", *[F.col(f"`{c}`") for c in columns])
+    return with_neighbours(rows, "dol_vehicle_id", columns, _last_idx(spark, tables_dir))
 
 
-def _with_dates(df: DataFrame, spark: SparkSession, tables_dir: str, previous: bool = False) -> DataFrame:
-    idx = effective_index(spark, tables_dir).select("snap_idx", "as_of_date")
-    out = df.join(idx, "snap_idx")
-    if previous:
-        prev = idx.select((F.col("snap_idx") + 1).alias("snap_idx"), F.col("as_of_date").alias("previous_as_of"))
-        out = out.join(prev, "snap_idx")
-    return out
+def _with_dates(df: DataFrame, spark: SparkSession, tables_dir: str) -> DataFrame:
+    return df.join(effective_index(spark, tables_dir).select("snap_idx", "as_of_date"), "snap_idx")
 
 
 def snapshot_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per effective snapshot after the first: vehicles added, removed, changed, unchanged."""
-    kinds = _pairs(spark, tables_dir, VEHICLE_ATTRIBUTES).select("snap_idx", change_kind(VEHICLE_ATTRIBUTES).alias("k"))
-    counts = kinds.groupBy("snap_idx").agg(*[F.count_if(F.col("k") == k).alias(k)
-                                             for k in ("added", "removed", "changed", "unchanged")])
-    idx = effective_index(spark, tables_dir).where(F.col("snap_idx") >= 1).select("snap_idx")
-    filled = idx.join(counts, "snap_idx", "left").select(
-        "snap_idx", *[F.coalesce(k, F.lit(0)).cast("long").alias(k) for k in ("added", "removed", "changed", "unchanged")])
-    return _with_dates(filled, spark, tables_dir, previous=True).select(
-        "as_of_date", "previous_as_of", "added", "removed", "changed", "unchanged")
+    """Per effective snapshot after the first: vehicles added, removed, changed, unchanged.
+
+    A vehicle that leaves is counted in its last snapshot; the small table of months then moves
+    that count to the following one.
+    """
+    same, known = same_as_previous(VEHICLE_ATTRIBUTES), F.col("prev").isNotNull()
+    counts = _neighbours(spark, tables_dir, VEHICLE_ATTRIBUTES).groupBy("snap_idx").agg(
+        F.count_if(~known).alias("added"), F.count_if("leaves").alias("leaving"),
+        F.count_if(known & ~same).alias("changed"), F.count_if(same).alias("unchanged"))
+    by_month = Window.orderBy("snap_idx")
+    months = effective_index(spark, tables_dir).join(counts, "snap_idx", "left").withColumns({
+        "previous_as_of": F.lag("as_of_date").over(by_month), "removed": F.lag("leaving").over(by_month)})
+    return months.where(F.col("snap_idx") >= 1).select(
+        "as_of_date", "previous_as_of",
+        *[F.coalesce(k, F.lit(0)).cast("long").alias(k) for k in ("added", "removed", "changed", "unchanged")])
 
 
 def new_registrations_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -189,18 +189,16 @@ def registration_cohort_retention(spark: SparkSession, tables_dir: str) -> DataF
 
 def deregistrations_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per month and vehicle type (from the previous listing), vehicles no longer listed."""
-    gone = _pairs(spark, tables_dir, ["electric_vehicle_type"]).where(F.col("cur").isNull())
-    counts = (gone.groupBy("snap_idx", F.col("prev.electric_vehicle_type").alias("electric_vehicle_type"))
+    gone = _neighbours(spark, tables_dir, ["electric_vehicle_type"]).where("leaves")
+    counts = (gone.groupBy((F.col("snap_idx") + 1).alias("snap_idx"), "electric_vehicle_type")
                   .agg(F.count(F.lit(1)).alias("removed_vehicles")))
     return _with_dates(counts, spark, tables_dir).select("as_of_date", "electric_vehicle_type", "removed_vehicles")
 
 
 def vehicle_moves(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per month, flows of vehicles between cities from the previous effective snapshot."""
-    pairs = _pairs(spark, tables_dir, ["city"])
-    moved = pairs.where(F.col("cur").isNotNull() & F.col("prev").isNotNull()
-                        & ~F.col("cur.city").eqNullSafe(F.col("prev.city")))
-    counts = (moved.groupBy("snap_idx", F.col("prev.city").alias("from_city"), F.col("cur.city").alias("to_city"))
+    moved = _neighbours(spark, tables_dir, ["city"]).where(F.col("prev").isNotNull() & ~same_as_previous(["city"]))
+    counts = (moved.groupBy("snap_idx", F.col("prev.city").alias("from_city"), F.col("city").alias("to_city"))
                    .agg(F.count(F.lit(1)).alias("vehicles")))
     return _with_dates(counts, spark, tables_dir).select("as_of_date", "from_city", "to_city", "vehicles")
 
@@ -319,23 +317,27 @@ def merge_current(stored: DataFrame | None, pending_rows: DataFrame, last_as_of)
         pick[-1], F.coalesce(F.col("i.active"), F.lit(False)).alias("active")).select(*CURRENT_COLUMNS)
 
 
-def merge_periods(spark: SparkSession, tables_dir: str, stored: DataFrame | None, pending_rows: DataFrame,
+def stored_periods(table: VersionedTable) -> DataFrame | None:
+    """All periods: those that any merge closed, and those that the last merge left open."""
+    merges = table.read_all()
+    return None if merges is None else merges.where(F.col("valid_to").isNotNull() | (F.col("v") == table.head()[0])).drop("v")
+
+
+def merge_periods(spark: SparkSession, tables_dir: str, open_periods: DataFrame | None, pending_rows: DataFrame,
                   last_merged_idx: int | None, newest_idx: int) -> DataFrame:
-    """Merge the per-snapshot vehicle rows of newer snapshots into the validity periods.
+    """Periods that the per-snapshot vehicle rows of newer snapshots close or leave open.
 
-    Closed periods stay.  Each open period (its vehicle was listed in the last merged
-    snapshot) re-enters the run computation as a row at that snapshot carrying its start date,
-    so it continues while the vehicle stays listed with equal values and is closed at the
-    first snapshot where it is absent or changed; new periods open as values change.
+    Each open period (its vehicle was listed in the last merged snapshot) re-enters the run
+    computation as a row at that snapshot carrying its start date, so it continues while the
+    vehicle stays listed with equal values and is closed at the first snapshot where it is absent
+    or changed; new periods open as values change.
     """
-    if stored is None:
+    if open_periods is None:
         return _periods_from_rows(spark, tables_dir, pending_rows, newest_idx)
-    closed = stored.where(F.col("valid_to").isNotNull())
-    open_rows = (stored.where(F.col("valid_to").isNull())
-                       .select("dol_vehicle_id", F.lit(last_merged_idx).cast("int").alias("snap_idx"), *TRACKED,
-                               F.col("valid_from").alias("carry_from")))
-    rows = pending_rows.withColumn("carry_from", F.lit(None).cast("date")).unionByName(open_rows)
-    return closed.unionByName(_periods_from_rows(spark, tables_dir, rows, newest_idx))
+    carried = open_periods.select("dol_vehicle_id", F.lit(last_merged_idx).cast("int").alias("snap_idx"), *TRACKED,
+                                  F.col("valid_from").alias("carry_from"))
+    rows = pending_rows.withColumn("carry_from", F.lit(None).cast("date")).unionByName(carried)
+    return _periods_from_rows(spark, tables_dir, rows, newest_idx)
 
 
 def _snapshot_rows(spark: SparkSession, tables_dir: str, pending: list) -> DataFrame:
@@ -362,8 +364,11 @@ def vehicle_current_merge(spark: SparkSession, tables_dir: str, limit: int | Non
 
 def vehicle_history_periods(spark: SparkSession, tables_dir: str, limit: int | None = None) -> DataFrame:
     """Type 2 history: validity periods of each vehicle's tracked attributes, maintained by
-    closing open periods and opening new ones as newer effective snapshots are merged."""
-    table = VersionedTable(spark, lake_path(spark, tables_dir, "silver", "vehicle_periods"))
+    closing open periods and opening new ones as newer effective snapshots are merged.
+
+    A merge writes the periods it closes and those still open; closed ones are never rewritten.
+    """
+    table = VersionedTable(spark, lake_path(spark, tables_dir, "silver", "vehicle_periods_by_merge"))
     pending = pending_snapshots(spark, tables_dir, table, limit)
     if pending:
         rows = _snapshot_rows(spark, tables_dir, pending)
@@ -371,9 +376,10 @@ def vehicle_history_periods(spark: SparkSession, tables_dir: str, limit: int | N
         per_snapshot = (rows.groupBy("dol_vehicle_id", "snap_idx").agg(best.alias("_b"))
                             .select("dol_vehicle_id", "snap_idx", *[F.col(f"_b.`{c}`").alias(c) for c in TRACKED]))
         last_idx = pending[0][2] - 1 if table.head() is not None else None
-        merged = merge_periods(spark, tables_dir, table.read(), per_snapshot, last_idx, pending[-1][2])
+        open_periods = None if table.head() is None else table.read().where(F.col("valid_to").isNull())
+        merged = merge_periods(spark, tables_dir, open_periods, per_snapshot, last_idx, pending[-1][2])
         table.commit(merged, pending[-1][1].isoformat())
-    return table.read().select("dol_vehicle_id", "valid_from", "valid_to", *TRACKED)
+    return stored_periods(table).select("dol_vehicle_id", "valid_from", "valid_to", *TRACKED)
 
 
 # ------------------------------------------------------------------------- reference SQL

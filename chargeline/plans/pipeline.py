@@ -55,7 +55,7 @@ LAYER_RESULT = T.StructType([T.StructField("layer", T.StringType()), T.StructFie
 
 
 @contextlib.contextmanager
-def stage(name: str, snapshot: int):
+def stage(name: str, snapshot: int | None):
     """Log the start, duration and failure of one refresh stage."""
     start = time.monotonic()
     log.info("snapshot %s: stage %s started", snapshot, name)
@@ -75,14 +75,16 @@ def _layer_rows(spark: SparkSession, rows: list[tuple[str, int]]) -> DataFrame:
 # ------------------------------------------------------------------------------- bronze
 
 
-def bronze_ingest(spark: SparkSession, tables_dir: str, snapshot: int | None = None, fmt: str = "parquet") -> DataFrame:
+def bronze_ingest(spark: SparkSession, tables_dir: str, snapshot: int | None = None, fmt: str = "parquet",
+                  documents: DataFrame | None = None) -> DataFrame:
     """Land one snapshot's chosen files as the raw, metadata and payload bronze tables.
 
     The documents are read once: raw is written from them, and metadata and payload are
-    derived from the stored raw table.  Returns one row per table with its row count.
+    derived from the stored raw table.  ``documents`` takes the place of the landed files, for
+    example JSON exports read by ``json_document_scan``.  Returns one row per table with its row count.
     """
     raw_path = lake_path(spark, tables_dir, "bronze", "raw")
-    layer_overwrite(snapshot_documents(spark, tables_dir, snapshot), raw_path, fmt)
+    layer_overwrite(snapshot_documents(spark, tables_dir, snapshot) if documents is None else documents, raw_path, fmt)
     raw = layer_scan(spark, raw_path, fmt)
     out = [("raw", raw.count())]
     for name, frame in (("metadata", metadata_expand(raw, "meta.view")), ("payload", payload_select(raw, "data"))):
@@ -288,18 +290,20 @@ def external_table_options(spark: SparkSession, tables_dir: str, table: str, fmt
 
 
 def layered_refresh(spark: SparkSession, tables_dir: str, snapshot: int | None = None, as_of=None,
-                    table: str = DEFAULT_TABLE, fmt: str = "parquet", options: dict | None = None) -> DataFrame:
+                    table: str = DEFAULT_TABLE, fmt: str = "parquet", options: dict | None = None,
+                    documents: DataFrame | None = None) -> DataFrame:
     """The whole refresh of one snapshot, stage after stage; a failing stage raises and stops.
 
     bronze (raw, metadata, payload) -> silver vehicles and approvals (from the stored bronze
     payload and metadata) -> quality report (logged) -> gold -> external table.  Gold and the
-    export are skipped when no row is valid.  Returns the rows written per layer.
+    export are skipped when no row is valid.  With ``documents`` (see :func:`bronze_ingest`)
+    ``tables_dir`` only names where the layers are kept.  Returns the rows written per layer.
     """
-    sid = default_snapshot_id(spark, tables_dir) if snapshot is None else int(snapshot)
+    sid = default_snapshot_id(spark, tables_dir) if snapshot is None and documents is None else snapshot
     out: dict[str, int] = {}
 
     with stage("bronze", sid):
-        out.update({r["layer"]: r["rows"] for r in bronze_ingest(spark, tables_dir, sid).collect()})
+        out.update({r["layer"]: r["rows"] for r in bronze_ingest(spark, tables_dir, sid, documents=documents).collect()})
     raw = layer_scan(spark, lake_path(spark, tables_dir, "bronze", "raw"))
 
     with stage("silver vehicles", sid):

@@ -5,45 +5,31 @@ from __future__ import annotations
 
 import json
 import logging
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from chargeline.operators.reshape import columns_normalize
+from chargeline.plans import dashboard
 from chargeline.plans.history import CURRENT_VEHICLES_SQL, current_vehicles
 from chargeline.plans.pipeline import DEFAULT_TABLE, external_table_options, warehouse_export
-from chargeline.plans.vehicles import GOLD_ROWS_SQL, PHEV, SILVER_COLUMNS, VEHICLE_ATTRIBUTES
+from chargeline.plans.vehicles import GOLD_ROWS_SQL, SILVER_COLUMNS, VEHICLE_ATTRIBUTES
 from chargeline.session import lake_path
 from chargeline.sources.layers import layer_scan, stored_schema
-from chargeline.sources.warehouse import warehouse_merge, warehouse_query, warehouse_table
+from chargeline.sources.warehouse import warehouse_merge, warehouse_table
 
 log = logging.getLogger(__name__)
 
 CURRENT_TABLE = "ev_current_vehicles"
 
-# The four dashboard panels as SQL over the exported table ``{ev}``.
-PANEL_SQL = {
-    "top_makes_by_range": """
-        SELECT make, AVG(electric_range) AS avg_range FROM {ev}
-        WHERE electric_range > 0 GROUP BY make
-        ORDER BY avg_range DESC, make ASC NULLS LAST LIMIT 5""",
-    "top_plugin_hybrid_models": f"""
-        SELECT model, COUNT(*) AS count FROM {{ev}}
-        WHERE electric_vehicle_type = '{PHEV}' GROUP BY model
-        ORDER BY count DESC, model ASC NULLS LAST LIMIT 5""",
-    "recommended_models": """
-        SELECT make, model, AVG(electric_range) AS avg_range, COUNT(*) AS popularity FROM {ev}
-        WHERE electric_range > 0 GROUP BY make, model HAVING COUNT(*) > 10
-        ORDER BY avg_range DESC, popularity DESC, make ASC NULLS LAST, model ASC NULLS LAST LIMIT 5""",
-    "top_makes_in_top_cities": """
-        WITH top_cities AS (
-          SELECT city, COUNT(*) AS n FROM {ev} GROUP BY city ORDER BY n DESC, city ASC NULLS LAST LIMIT 5),
-        ranked AS (
-          SELECT e.city, e.make, COUNT(*) AS count,
-                 RANK() OVER (PARTITION BY e.city ORDER BY COUNT(*) DESC) AS make_rank
-          FROM {ev} e JOIN top_cities t ON e.city = t.city GROUP BY e.city, e.make)
-        SELECT city, make, count FROM ranked WHERE make_rank <= 5 ORDER BY city""",
+# The dashboard's panels, each an answer over the rows of the exported table.
+PANELS = {
+    "top_makes_by_range": dashboard.top_makes_by_range_of,
+    "top_plugin_hybrid_models": dashboard.top_plugin_hybrid_models_of,
+    "recommended_models": dashboard.recommended_models_of,
+    "top_makes_in_top_cities": dashboard.top_makes_in_top_cities_of,
 }
 
 PANEL_RESULT = T.StructType([
@@ -55,16 +41,16 @@ PANEL_RESULT = T.StructType([
 ])
 
 
-def run_panels(spark: SparkSession, ev: DataFrame, panels: dict[str, str] = PANEL_SQL) -> DataFrame:
-    """Run each panel's SQL over ``ev``; a failing panel is reported and the others still run.
+def run_panels(spark: SparkSession, ev: DataFrame, panels: dict[str, Callable[[DataFrame], DataFrame]] = PANELS) -> DataFrame:
+    """Run each panel over ``ev``; a failing panel is reported and the others still run.
 
     Panels are top-k answers, so their few rows are gathered and returned as JSON text, one
     output row per panel row (a failed panel gives one row with its error).
     """
     out = []
-    for name, sql in panels.items():
+    for name, panel in panels.items():
         try:
-            rows = warehouse_query(spark, sql, ev=ev).collect()
+            rows = panel(ev).collect()
         except Exception as exc:  # each panel fails on its own
             log.error("panel %s failed: %s", name, exc)
             out.append((name, "failed", str(exc), None, None))
@@ -78,7 +64,7 @@ def dashboard_panels(spark: SparkSession, tables_dir: str, table: str = DEFAULT_
                      options: dict | None = None) -> DataFrame:
     """Refresh the external table from gold and run the four dashboard panels against it."""
     ev = warehouse_export(spark, tables_dir, table, fmt, options)
-    return run_panels(spark, ev)
+    return run_panels(spark, columns_normalize(ev))
 
 
 def bag_difference(left: DataFrame, right: DataFrame, columns) -> DataFrame:

@@ -8,7 +8,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
-from pyspark.sql.utils import AnalysisException
+
+from chargeline.sources.layers import layer_rows
 
 
 def write_batch(rows: DataFrame, root: str, batch_id: int, partition_by: tuple[str, ...] = ()) -> None:
@@ -17,8 +18,4 @@ def write_batch(rows: DataFrame, root: str, batch_id: int, partition_by: tuple[s
 
 def read_batches(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:
     """Rows of all batches with ``schema`` (partition columns included) and ``batch``; none before the first."""
-    full = T.StructType([*schema.fields, T.StructField("batch", T.LongType())])
-    try:
-        return spark.read.schema(full).option("basePath", root).parquet(root)
-    except AnalysisException:
-        return spark.createDataFrame([], full)
+    return layer_rows(spark, root, T.StructType([*schema.fields, T.StructField("batch", T.LongType())]))

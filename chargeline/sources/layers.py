@@ -30,6 +30,14 @@ def layer_scan(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFram
     return spark.read.format(fmt).load(path)
 
 
+def layer_rows(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Rows of the Parquet layer at ``path`` with ``schema`` (partition columns included); none before the first write."""
+    try:
+        return spark.read.schema(schema).option("basePath", path).parquet(path).select(*[F.col(f"`{c}`") for c in schema.names])
+    except AnalysisException:
+        return spark.createDataFrame([], schema)
+
+
 def stored_schema(spark: SparkSession, path: str, fmt: str = "parquet") -> T.StructType | None:
     """Schema of the table at ``path``, or None when nothing is stored there yet."""
     try:

@@ -2,7 +2,7 @@
 Parquet storage.
 
 Each commit writes the new contents to ``<root>/v=<n>`` and only then appends ``n`` (with a
-marker of what it applied: a snapshot date or a micro-batch id) to ``<root>/_log``.  Readers
+marker of what it applied, such as a snapshot date) to ``<root>/_log``.  Readers
 follow the log, so a job stopped between the two steps leaves an unreferenced folder that the
 rerun overwrites: nothing is applied twice and nothing is lost.  Every version is a written
 table, which also cuts the lineage of iterative merges.
@@ -41,21 +41,17 @@ class VersionedTable:
             self._loaded = True
         return self._head
 
-    def covers_batch(self, batch_id: int) -> bool:
-        """TRUE when micro-batch ``batch_id`` (or a later one) is already committed.
-
-        Micro-batches commit in increasing id order with the id as marker, so only the last
-        commit is read, however long the stream has run.
-        """
-        head = self.head()
-        return head is not None and int(head[1]) >= batch_id
-
     def read(self) -> DataFrame | None:
         head = self.head()
         if head is None:
             return None
         return self.spark.read.format(self.fmt).load(f"{self.root}/v={head[0]}")
 
+    def read_all(self) -> DataFrame | None:
+        """Rows of every committed version, with the version in ``v``."""
+        head = self.head()
+        return None if head is None else self.spark.read.format(self.fmt).load(self.root).where(F.col("v") <= head[0])
+
     def commit(self, df: DataFrame, marker: str) -> DataFrame:
         """Write ``df`` as the next version, record ``marker`` and return the stored rows."""
         head = self.head()

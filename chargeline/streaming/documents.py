@@ -7,59 +7,60 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from chargeline.plans.archive import ALL_SILVER_COLUMNS, ALL_SILVER_ROWS_SQL
-from chargeline.plans.vehicles import first_deliveries, silver_from_records, vehicle_records
+from chargeline.plans.vehicles import VEHICLE_FIELDS, first_deliveries, silver_from_records, vehicle_records
 from chargeline.session import lake_path
-from chargeline.sources.deltas import BatchDeltas
+from chargeline.sources.batches import read_batches, write_batch
 from chargeline.sources.exports import read_export_snapshots
-from chargeline.sources.layers import overwrite_partitions
 from chargeline.streaming.feeds import document_stream, run_available
 
-STREAM_SILVER_COLUMNS_HEAD = ("snapshot_id", "as_of_date", "doc_id", "record_no")
+CELL_TYPES = {"string": T.StringType(), "int": T.IntegerType(), "double": T.DoubleType()}
+INGESTED = T.StructType([
+    T.StructField("doc_id", T.LongType()),
+    T.StructField("record_no", T.IntegerType()),
+    *[T.StructField(f.name, CELL_TYPES[f.data_type]) for f in VEHICLE_FIELDS],
+    T.StructField("snapshot_id", T.LongType()),
+])
+SEEN_PATHS = T.StructType([T.StructField("source_path", T.StringType()), T.StructField("snapshot_id", T.LongType())])
+ARRIVALS = T.StructType([
+    T.StructField("snapshot_id", T.LongType()),
+    T.StructField("source_path", T.StringType()),
+    T.StructField("copies", T.LongType()),
+    T.StructField("first_received_at", T.TimestampType()),
+    T.StructField("last_received_at", T.TimestampType()),
+])
 
 
 def document_stream_ingest(spark: SparkSession, tables_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Flatten export files into the snapshot-partitioned vehicle table as they land.
 
-    Per micro-batch: keep the earliest copy of each (snapshot_id, source_path) in the batch,
-    drop paths ingested by earlier batches (the seen paths, kept as per-batch deltas), flatten
-    the rest and overwrite the batch's own partitions (as_of_date, ingest_batch), then commit
-    the batch's new paths with its id.  A replayed batch rewrites the same partitions and is
-    then recognised as committed, so nothing is lost or duplicated across restarts.
+    Per micro-batch: keep the earliest copy of each (snapshot_id, source_path) in the batch, drop
+    paths that earlier batches have (looked up in the batch's own snapshots only) and flatten the
+    rest.  Dates come from the snapshot list when the table is read, so a snapshot that is listed
+    or dated later shows its date on all its rows.
     """
-    out = lake_path(spark, tables_dir, "silver", "vehicles_stream")
-    # Each batch records only paths no earlier batch recorded, so the deltas are disjoint and
-    # folding them is a plain union.
-    seen = BatchDeltas(spark, lake_path(spark, tables_dir, "silver", "vehicles_stream_paths"),
-                       "snapshot_id BIGINT, source_path STRING", fold=lambda df: df)
-    snaps = read_export_snapshots(spark, tables_dir).select("snapshot_id", "as_of_date")
+    out = lake_path(spark, tables_dir, "silver", "vehicles_by_batch")
+    paths = lake_path(spark, tables_dir, "silver", "vehicles_by_batch_paths")
 
     def ingest(batch: DataFrame, batch_id: int) -> None:
-        if seen.covers_batch(batch_id):
-            return
         docs = first_deliveries(batch)
-        earlier = seen.read()
-        if earlier is not None:
-            # Only the seen paths of the snapshots in this batch can match.
-            earlier = earlier.join(docs.select("snapshot_id").distinct(), "snapshot_id", "left_semi")
-            docs = docs.join(earlier, ["snapshot_id", "source_path"], "left_anti")
-        records = vehicle_records(docs, keep=("snapshot_id", "doc_id")).join(snaps, "snapshot_id", "left")
-        rows = silver_from_records(records, keep=STREAM_SILVER_COLUMNS_HEAD).withColumn("ingest_batch", F.lit(batch_id))
-        overwrite_partitions(rows, out, ["as_of_date", "ingest_batch"])
-        seen.append(docs.select("snapshot_id", "source_path"), batch_id)
+        snapshots = [r[0] for r in batch.select("snapshot_id").distinct().collect()]
+        seen = read_batches(batch.sparkSession, paths, SEEN_PATHS).where(
+            (F.col("batch") < batch_id) & F.col("snapshot_id").isin(snapshots))
+        new = docs.join(seen, ["snapshot_id", "source_path"], "left_anti")
+        rows = silver_from_records(vehicle_records(new, keep=("snapshot_id", "doc_id")), keep=("snapshot_id", "doc_id", "record_no"))
+        write_batch(rows, out, batch_id, ("snapshot_id",))
+        write_batch(new.select("snapshot_id", "source_path"), paths, batch_id, ("snapshot_id",))
 
     stream = document_stream(spark, tables_dir, max_files_per_trigger=max_files_per_trigger)
-    run_available(stream.writeStream.foreachBatch(ingest), spark, tables_dir, "document_ingest")
-    stored = spark.read.parquet(out)
-    return stored.withColumn("as_of_date", F.col("as_of_date").cast("date")).select(
+    run_available(stream.writeStream.foreachBatch(ingest), spark, tables_dir, "document_batches")
+    dates = read_export_snapshots(spark, tables_dir).select("snapshot_id", "as_of_date")
+    return read_batches(spark, out, INGESTED).join(dates, "snapshot_id", "left").select(
         *[F.col(f"`{c}`") for c in ALL_SILVER_COLUMNS])
 
 
-ARRIVAL_SCHEMA = ("snapshot_id BIGINT, source_path STRING, copies BIGINT, first_received_at TIMESTAMP, "
-                  "last_received_at TIMESTAMP")
-
-
 def fold_arrivals(stats: DataFrame) -> DataFrame:
     """Per-path arrival statistics of several batches folded into one row per path."""
     return stats.groupBy("snapshot_id", "source_path").agg(
@@ -72,26 +73,20 @@ def snapshot_arrival_monitor(spark: SparkSession, tables_dir: str, late_after: d
     """Per snapshot: files, copies, first and last arrival and late files, kept current as
     files land.
 
-    Each micro-batch appends its per-path arrival statistics (copies, first and last
-    arrival); they fold by sum, min and max, so late files simply update their snapshot.  The
-    snapshot summary is derived from the folded per-path statistics.
+    Each micro-batch stores its per-path arrival statistics (copies, first and last arrival);
+    they fold by sum, min and max, so late files simply update their snapshot.
     """
-    paths = BatchDeltas(spark, lake_path(spark, tables_dir, "gold", "arrival_paths"), ARRIVAL_SCHEMA,
-                        fold=fold_arrivals)
+    root = lake_path(spark, tables_dir, "gold", "arrivals_by_batch")
 
-    def fold(batch: DataFrame, batch_id: int) -> None:
-        if not paths.covers_batch(batch_id):
-            paths.append(fold_arrivals(batch.withColumn("copies", F.lit(1))
-                                       .withColumn("first_received_at", F.col("received_at"))
-                                       .withColumn("last_received_at", F.col("received_at"))), batch_id)
+    def store(batch: DataFrame, batch_id: int) -> None:
+        write_batch(fold_arrivals(batch.select(
+            "snapshot_id", "source_path", F.lit(1).alias("copies"), F.col("received_at").alias("first_received_at"),
+            F.col("received_at").alias("last_received_at"))), root, batch_id)
 
     stream = document_stream(spark, tables_dir, max_files_per_trigger=max_files_per_trigger).select(
         "snapshot_id", "source_path", "received_at")
-    run_available(stream.writeStream.foreachBatch(fold), spark, tables_dir, "snapshot_arrivals")
-    stored = paths.read()
-    if stored is None:
-        return spark.createDataFrame([], "snapshot_id BIGINT, files BIGINT, copies BIGINT, first_received_at TIMESTAMP, "
-                                         "last_received_at TIMESTAMP, late_files BIGINT")
+    run_available(stream.writeStream.foreachBatch(store), spark, tables_dir, "arrival_batches")
+    stored = fold_arrivals(read_batches(spark, root, ARRIVALS))
     published = (read_export_snapshots(spark, tables_dir).groupBy("snapshot_id")
                  .agg(F.max("published_at").alias("published_at")))
     deadline = F.col("published_at") + F.make_dt_interval(secs=F.lit(late_after.total_seconds()))

@@ -130,8 +130,8 @@ def test_document_stream_restart_after_stop(spark, landing, monkeypatch, data_ro
     for t in ("export_snapshots", "export_documents"):
         shutil.copytree(f"{landing}/{t}.parquet", f"{src}/{t}.parquet")
     import chargeline.streaming.documents as docs_mod
-    # Stop after the second batch has written its rows but before its commit is logged.
-    _failing_once(monkeypatch, docs_mod.BatchDeltas, "_log", after_calls=1)
+    # Stop after the second batch has written its rows but before it has written its paths.
+    _failing_once(monkeypatch, docs_mod, "write_batch", after_calls=3)
     with pytest.raises(Exception):
         docs_mod.document_stream_ingest(spark, src, max_files_per_trigger=1)
     monkeypatch.undo()

@@ -94,35 +94,17 @@ def test_json_documents_round_trip(spark, scratch):
 def test_versioned_table_commit_log(spark, scratch):
     from chargeline.sources.versioned import VersionedTable
     t = VersionedTable(spark, f"{scratch}/state")
-    assert t.head() is None and t.read() is None and not t.covers_batch(0)
+    assert t.head() is None and t.read() is None
     t.commit(spark.createDataFrame([(1,)], "a INT"), "0")
     t.commit(spark.createDataFrame([(2,)], "a INT"), "1")
     again = VersionedTable(spark, f"{scratch}/state")  # a restarted writer reads the log
-    assert again.head() == (1, "1") and again.covers_batch(1) and not again.covers_batch(2)
+    assert again.head() == (1, "1")
     assert [r.a for r in again.read().collect()] == [2]
     # a version folder written without its log entry (a stop between the two steps) is ignored
     spark.createDataFrame([(3,)], "a INT").write.parquet(f"{scratch}/state/v=2")
     assert [r.a for r in VersionedTable(spark, f"{scratch}/state").read().collect()] == [2]
 
 
-def test_batch_deltas_fold_compact_and_ignore_uncommitted(spark, scratch):
-    from pyspark.sql import functions as F
-    from chargeline.sources.deltas import BatchDeltas
-
-    def fold(df):
-        return df.groupBy("k").agg(F.max("v").alias("v"))
-
-    state = BatchDeltas(spark, f"{scratch}/s", "k STRING, v INT", fold=fold, compact_every=2)
-    batches = [[("a", 1), ("b", 5)], [("a", 3)], [], [("c", 2), ("b", 4)], [("a", 0)]]
-    for i, rows in enumerate(batches):
-        state.append(spark.createDataFrame(rows, "k STRING, v INT"), i)
-    # a batch whose rows were written but whose commit was never logged
-    spark.createDataFrame([("z", 9)], "k STRING, v INT").write.parquet(f"{scratch}/s/deltas/batch=5")
-    restarted = BatchDeltas(spark, f"{scratch}/s", "k STRING, v INT", fold=fold, compact_every=2)
-    assert restarted.last_batch() == 4 and restarted.covers_batch(4) and not restarted.covers_batch(5)
-    assert sorted(map(tuple, restarted.read().collect())) == [("a", 3), ("b", 5), ("c", 2)]
-
-
 def test_approvals_keep_stored_columns(spark, small):
     from pyspark.sql import functions as F
 
