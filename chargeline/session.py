@@ -20,11 +20,15 @@ def lake_root(spark: SparkSession) -> str:
     """Root folder of the bronze, silver and gold layers.
 
     ``chargeline.lake.root`` wins; otherwise the layers live under the session's warehouse
-    folder, which on a cluster names shared storage.
+    folder, which on a cluster must name shared storage: its default, a folder of the driver's
+    machine, is refused there.
     """
     root = spark.conf.get(LAKE_ROOT_CONF, None)
     if not root:
-        root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/chargeline"
+        warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+        if not spark.sparkContext.master.startswith("local") and re.sub("^file:/+", "/", warehouse) == os.path.abspath("spark-warehouse"):
+            raise ValueError(f"set {LAKE_ROOT_CONF} or spark.sql.warehouse.dir to storage that all executors share")
+        root = f"{warehouse}/chargeline"
     return root.rstrip("/")
 
 

@@ -1,7 +1,8 @@
 """Declared schemas and readers of the landed export tables.
 
-Every reader applies a declared schema instead of inferring one, so a file whose layout drifts
-fails the read rather than silently changing column types downstream.
+Every reader applies a declared schema instead of inferring one, so column types never depend on
+the files: a column that a file lacks reads as NULL, an unknown one is ignored, and a column of
+another type fails the read.
 """
 
 from __future__ import annotations

@@ -84,8 +84,8 @@ def layer_overwrite_merge_schema(df: DataFrame, path: str, fmt: str = "parquet")
 
 def reads_path(df: DataFrame, path: str) -> bool:
     """TRUE when one of the files ``df`` scans lies under ``path``."""
-    target = path.rstrip("/").split(":", 1)[-1].lstrip("/")
-    return any(target in f.split(":", 1)[-1].lstrip("/") for f in df.inputFiles())
+    target = path.split(":", 1)[-1].strip("/") + "/"
+    return any(f.split(":", 1)[-1].lstrip("/").startswith(target) for f in df.inputFiles())
 
 
 def publish_if_nonempty(df: DataFrame, path: str, fmt: str = "parquet") -> bool:

@@ -36,3 +36,21 @@ def test_stored_state_of_a_location_with_scheme_ignores_the_working_directory(sp
     monkeypatch.chdir(tmp_path)
     assert lake_path(spark, "s3a://bucket/tables/", "x") == before
     assert lake_path(spark, os.path.join(str(tmp_path), "t"), "x") == lake_path(spark, "t", "x")
+
+
+def test_a_cluster_needs_shared_storage(tmp_path, monkeypatch):
+    from types import SimpleNamespace
+
+    import pytest
+
+    from chargeline.session import lake_root
+
+    def session(master, **conf):
+        conf = {"spark.sql.warehouse.dir": f"file:{tmp_path}/spark-warehouse"} | conf
+        return SimpleNamespace(conf=SimpleNamespace(get=lambda k, d=None: conf.get(k, d)), sparkContext=SimpleNamespace(master=master))
+
+    monkeypatch.chdir(tmp_path)
+    assert lake_root(session("local[2]")).endswith("/spark-warehouse/chargeline")
+    with pytest.raises(ValueError, match="share"):
+        lake_root(session("spark://host:7077"))
+    assert lake_root(session("spark://host:7077", **{"spark.sql.warehouse.dir": "/shared/warehouse"})) == "/shared/warehouse/chargeline"
