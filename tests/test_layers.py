@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from chargeline.sources.exports import json_document_scan
 from chargeline.sources.layers import layer_overwrite, layer_overwrite_merge_schema, layer_scan, publish_if_nonempty
-from chargeline.sources.warehouse import warehouse_export, warehouse_merge, warehouse_table
+from chargeline.sources.warehouse import table_exists, warehouse_export, warehouse_merge, warehouse_table
 
 
 def test_schema_merge_keeps_stored_columns(spark, scratch):
@@ -62,6 +62,13 @@ def test_jdbc_export_round_trip(spark):
     assert sorted(tuple(r) for r in back.collect()) == sorted(tuple(r) for r in df.collect())
 
 
+def test_a_lost_database_is_no_missing_table(spark):
+    opts = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
+    assert not table_exists(spark, "NOPE", "jdbc", opts | {"url": "jdbc:derby:memory:chargeline_empty;create=true"})
+    with pytest.raises(Exception, match="chargeline_gone"):
+        table_exists(spark, "NOPE", "jdbc", opts | {"url": "jdbc:derby:memory:chargeline_gone"})
+
+
 def test_keyed_merge_counts(spark, scratch):
     opts = {"path": f"{scratch}/cur"}
     first = spark.createDataFrame([("1", "a"), ("2", "b"), ("3", "c")], "k STRING, v STRING")
@@ -72,6 +79,26 @@ def test_keyed_merge_counts(spark, scratch):
     assert sorted(warehouse_table(spark, "cur_merge").collect()) == sorted(second.collect())
 
 
+def test_merge_writes_only_changed_partitions(spark, scratch):
+    opts = {"path": f"{scratch}/parts"}
+
+    def merge(rows):
+        return warehouse_merge(spark, spark.createDataFrame(rows, "k STRING, v INT"), "parts_merge", ["k"], "parquet", opts)
+
+    def files():
+        return {os.path.join(d, f) for d, _, fs in os.walk(opts["path"]) for f in fs if f.endswith(".parquet")}
+
+    rows = [(str(i), i) for i in range(2000)]
+    assert merge(rows)["insert"] == 2000
+    before = files()
+    assert merge(rows)["keep"] == 2000 and files() == before
+    rows[7] = ("7", -7)
+    assert merge(rows)["update"] == 1 and len(before - files()) == 1
+    assert sorted(map(tuple, warehouse_table(spark, "parts_merge").collect())) == sorted(rows)
+    assert merge(rows[:1])["delete"] == 1999  # most partitions become empty
+    assert list(map(tuple, warehouse_table(spark, "parts_merge").collect())) == rows[:1]
+
+
 def test_json_documents_round_trip(spark, scratch):
     # Two invented export documents, one per file; the second file is truncated.
     doc = {"meta": {"view": {"name": "sample", "approvals": [
