@@ -17,7 +17,7 @@ from chargeline.plans.vehicles import (EFFECTIVE_SILVER_ROWS_SQL, EFFECTIVE_SNAP
                                        effective_silver_rows, effective_snapshot_rows,
                                        first_deliveries, silver_from_records, vehicle_key,
                                        vehicle_records)
-from chargeline.session import lake_path
+from chargeline.session import bounded_broadcast, lake_path
 from chargeline.sources.exports import read_export_documents, read_export_snapshots
 from chargeline.sources.versioned import VersionedTable
 
@@ -48,9 +48,9 @@ def keyed_effective_rows(spark: SparkSession, tables_dir: str, until=None, since
                 .join(idx, "as_of_date"))
 
 
-def snapshot_vehicles(spark: SparkSession, tables_dir: str) -> DataFrame:
+def snapshot_vehicles(spark: SparkSession, tables_dir: str, only: DataFrame | None = None) -> DataFrame:
     """One row per (effective snapshot, vehicle): ``as_of_date``, ``snap_idx``, the key and the
-    16 attributes of the representing copy.
+    16 attributes of the representing copy.  ``only`` limits it to the ``dol_vehicle_id`` of that frame.
 
     The copy is chosen by an aggregate with map-side partial aggregation, so even an id
     repeated on a large share of the records reaches the shuffle as one row per partition;
@@ -58,6 +58,8 @@ def snapshot_vehicles(spark: SparkSession, tables_dir: str) -> DataFrame:
     step (pairing consecutive snapshots, validity runs).
     """
     rows = keyed_effective_rows(spark, tables_dir)
+    if only is not None:
+        rows = rows.join(bounded_broadcast(only.select("dol_vehicle_id").distinct()), "dol_vehicle_id", "left_semi")
     best = F.min_by(F.struct(*[F.col(f"`{c}`") for c in VEHICLE_ATTRIBUTES]),
                     F.struct("source_path", "record_no"))
     return (rows.groupBy("dol_vehicle_id", "snap_idx", "as_of_date").agg(best.alias("_b"))

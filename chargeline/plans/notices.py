@@ -124,7 +124,7 @@ def notice_snapshot_agreement(spark: SparkSession, tables_dir: str) -> DataFrame
                            *positional_columns([f for f in ATTRIBUTE_FIELDS if f.name in TRACKED], "record"))
     located = typed.join(days, "day", "left").withColumn(
         "as_of_date", F.when(F.col("day") <= F.lit(first), F.lit(first)).otherwise(F.col("as_of_date")))
-    listed = snapshot_vehicles(spark, tables_dir).select(
+    listed = snapshot_vehicles(spark, tables_dir, only=located).select(
         "dol_vehicle_id", "as_of_date", *[F.col(c).alias(f"s_{c}") for c in TRACKED], F.lit(True).alias("_listed"))
     joined = located.join(listed, ["dol_vehicle_id", "as_of_date"], "left")
     same = F.lit(True)
