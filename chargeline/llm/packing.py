@@ -14,7 +14,6 @@ source or a very long document adds no skew beyond its own text.
 from __future__ import annotations
 
 import heapq
-import zlib
 from bisect import bisect_right, insort
 from collections.abc import Iterator
 from dataclasses import dataclass, field
