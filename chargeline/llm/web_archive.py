@@ -152,7 +152,8 @@ def write_web_archives(pages: DataFrame, folder: str, min_revisit_bytes: int = 0
                         url = url and quote(url, safe="%/:=&?~#+!$,;'@()*[]")
                         digest = base64.b32encode(bytes.fromhex(digest)).decode()
                         gzip = zlib.compressobj(6, wbits=31)
-                        data = gzip.compress(warc_record(record_id, url, date, payload, digest, refers_to and f"{PAGE_ID}{refers_to}")) + gzip.flush()
+                        refers_to = None if refers_to is None else f"{PAGE_ID}{refers_to}"
+                        data = gzip.compress(warc_record(record_id, url, date, payload, digest, refers_to)) + gzip.flush()
                         records.write(data)
                         hashed.update(data)
                         place = {"url": url, "digest": f"sha1:{digest}", "offset": total, "length": len(data), "filename": "data.warc.gz"}

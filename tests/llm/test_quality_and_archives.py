@@ -59,6 +59,12 @@ def test_archives_round_trip(spark, scratch):
         assert r.payload == (data if first == page_id else None)
 
 
+def test_copies_of_page_zero_revisit_it(spark, scratch):
+    pages = spark.createDataFrame([(0, "u", "same"), (4, "v", "same"), (None, "w", "same")], "page_id long, url string, html string")
+    got = {r.url: (r.record_type, r.refers_to, r.payload) for r in read_web_archives(write_web_archives(pages, scratch + "/a")).collect()}
+    assert got == {"u": ("response", None, b"same"), "v": ("revisit", "urn:page:0", None), "w": ("revisit", "urn:page:0", None)}
+
+
 def test_zip64_directory():
     out = io.BytesIO()
     with zipfile.ZipFile(out, "w") as package:
