@@ -93,15 +93,16 @@ def test_vectors(spark, monkeypatch):
 
 
 def repeated(docs, size=3):
-    """Texts without later copies of windows of lines, one document after the other."""
+    """Texts of short lines without later copies of windows of lines, one document after the other."""
     seen, out = set(), {}
     for doc_id, text in docs:
         lines = (text or "").split("\n")
         shown = [k for k, line in enumerate(lines) if line.strip(" \t\r")]
         covered = set()
-        for at in range(len(shown) - size + 1):
-            window = tuple(lines[k].rstrip(" \t\r") for k in shown[at : at + size])
-            covered |= set(range(at, at + size)) if window in seen else set()
+        width = min(size, len(shown))  # a text of fewer lines is one window
+        for at in range(len(shown) - width + 1 if shown else 0):
+            window = tuple(lines[k].rstrip(" \t\r") for k in shown[at : at + width])
+            covered |= set(range(at, at + width)) if window in seen else set()
             seen.add(window)
         gone = set(range(shown[0])) if 0 in covered else set()
         for c in covered:
@@ -122,6 +123,22 @@ def test_repeated_passages(spark, seed):
     assert remove_repeated_passages(frame.limit(0)).count() == 0
 
 
+def test_repeated_passages_of_few_lines(spark):
+    sentence = lambda name, n: " ".join(f"{name}{i:03}" for i in range(n)) + "."
+    a, b, c, d = (sentence(x, 30) for x in "abcd")
+    whole = " ".join(f"w{i}" for i in range(60))
+    docs = {
+        1: f"{a} {b}", 2: f"{a} {b}",  # a copy in one line
+        3: f"{c} {a} {b} {d}",  # two sentences inside another line
+        4: f"first\n{a}\n{b}\nlast",  # the same in two lines
+        5: whole, 6: f"before\n{whole}\nafter",  # a line without sentences
+        7: f"{a}\nelse", 8: "short", 9: "short\n", 10: f"{d} {a} own.",  # 30 words are no passage, unless they are all
+    }
+    clean = remove_repeated_passages(spark.createDataFrame(list(docs.items()), "doc_id long, text string").repartition(3))
+    want = docs | {2: "", 3: f"{c} {d}", 4: "first\nlast", 6: "before\nafter", 9: ""}
+    assert {r.doc_id: r.text for r in clean.collect()} == want
+
+
 def test_minhash(spark):
     docs = texts(4)
     shingles = {i: {tuple(w[k : k + 5]) for k in range(max(1, len(w) - 4))} if (w := (t or "").split()) else set() for i, t in docs}
