@@ -58,11 +58,16 @@ def _shingles(text: str | None, size: int = WORDS) -> Iterator[np.ndarray]:
     """Hashes of all shingles of a text, in blocks that share ``size`` - 1 words."""
     words = b" ".join((text or "").encode().split())
     at = 0
-    while len(words) - at > BLOCK_BYTES and (end := words.find(b" ", at + BLOCK_BYTES)) > 0:
+    while len(words) - at > BLOCK_BYTES:
+        end = words.find(b" ", at + BLOCK_BYTES)
+        while end > 0 and words.count(b" ", at, end) < size - 1:  # very long words; a block holds one shingle at least
+            end = words.find(b" ", end + 1)
+        if end < 0:
+            break
         yield shingle_hashes(words[at:end], size)
         for _ in range(size - 1):
-            end = words.rfind(b" ", 0, end)
-        at = max(at, end) + 1
+            end = words.rfind(b" ", at, end)
+        at = end + 1
     yield shingle_hashes(words[at:], size)
 
 

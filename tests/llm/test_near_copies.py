@@ -10,7 +10,7 @@ from chargeline.llm import embedding_dedup
 from chargeline.llm.components import connected_components
 from chargeline.llm.embedding_dedup import near_vectors
 from chargeline.llm.line_dedup import remove_repeated_passages
-from chargeline.llm.minhash import add_fingerprint, add_likeness, find_near_copies
+from chargeline.llm.minhash import BLOCK_BYTES, _shingles, add_fingerprint, add_likeness, find_near_copies, shingle_hashes
 from chargeline.llm.simhash import fingerprint, keep_one_each, near_duplicates, trie_links
 
 
@@ -149,3 +149,13 @@ def test_minhash(spark):
     assert found == pytest.approx(want)
     both = add_fingerprint(add_fingerprint(frame, "text", "p"), "text", "q")
     assert all(r.p == r.q and r.same == 1 for r in add_likeness(both, {"same": ("p", "q")}).collect())
+
+
+@pytest.mark.parametrize("before", [0, 2, 4, 9])
+def test_shingles_around_very_long_words(before):
+    rng = random.Random(before)
+    some = lambda n: [f"w{rng.randrange(10**6)}" for _ in range(n)]
+    blob = "x" * (BLOCK_BYTES + 10)
+    for words in ([*some(before), blob, *some(300_000)], [*some(before), blob, *some(2), blob, "end"], [*some(before), blob]):
+        text = " ".join(words)
+        assert set(np.concatenate(list(_shingles(text))).tolist()) == set(shingle_hashes(text.encode()).tolist())
