@@ -30,10 +30,22 @@ def layer_scan(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFram
     return spark.read.format(fmt).load(path)
 
 
-def layer_rows(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Rows of the Parquet layer at ``path`` with ``schema`` (partition columns included); none before the first write."""
+def sub_folders(spark: SparkSession, path: str) -> list[str]:
+    """Names of the folders in ``path``; none if it does not exist."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return [f.getPath().getName() for f in fs.listStatus(folder) if f.isDirectory()] if fs.exists(folder) else []
+
+
+def layer_rows(spark: SparkSession, path: str, schema: T.StructType, folders: list[str] | None = None) -> DataFrame:
+    """Rows of the Parquet layer at ``path`` with ``schema`` (partition columns included); none before the first write.
+
+    With ``folders``, only those of its folders are listed and read."""
     try:
-        return spark.read.schema(schema).option("basePath", path).parquet(path).select(*[F.col(f"`{c}`") for c in schema.names])
+        paths = [path] if folders is None else [f"{path}/{f}" for f in folders]
+        if not paths:
+            return spark.createDataFrame([], schema)
+        return spark.read.schema(schema).option("basePath", path).parquet(*paths).select(*[F.col(f"`{c}`") for c in schema.names])
     except AnalysisException:
         return spark.createDataFrame([], schema)
 

@@ -12,7 +12,7 @@ from pyspark.sql import types as T
 from chargeline.plans.archive import ALL_SILVER_COLUMNS, ALL_SILVER_ROWS_SQL
 from chargeline.plans.vehicles import VEHICLE_FIELDS, first_deliveries, silver_from_records, vehicle_records
 from chargeline.session import lake_path
-from chargeline.sources.batches import read_batches, write_batch
+from chargeline.sources.batches import folded_batches, read_batches, read_values, write_batch
 from chargeline.sources.exports import read_export_snapshots
 from chargeline.streaming.feeds import document_stream, run_available
 
@@ -47,8 +47,7 @@ def document_stream_ingest(spark: SparkSession, tables_dir: str, max_files_per_t
     def ingest(batch: DataFrame, batch_id: int) -> None:
         docs = first_deliveries(batch)
         snapshots = [r[0] for r in batch.select("snapshot_id").distinct().collect()]
-        seen = read_batches(batch.sparkSession, paths, SEEN_PATHS).where(
-            (F.col("batch") < batch_id) & F.col("snapshot_id").isin(snapshots))
+        seen = read_values(batch.sparkSession, paths, SEEN_PATHS, "snapshot_id", snapshots).where(F.col("batch") < batch_id)
         new = docs.join(seen, ["snapshot_id", "source_path"], "left_anti")
         rows = silver_from_records(vehicle_records(new, keep=("snapshot_id", "doc_id")), keep=("snapshot_id", "doc_id", "record_no"))
         write_batch(rows, out, batch_id, ("snapshot_id",))
@@ -74,7 +73,8 @@ def snapshot_arrival_monitor(spark: SparkSession, tables_dir: str, late_after: d
     files land.
 
     Each micro-batch stores its per-path arrival statistics (copies, first and last arrival);
-    they fold by sum, min and max, so late files simply update their snapshot.
+    they fold by sum, min and max, so late files simply update their snapshot.  After each run the new
+    batches are folded into the stored statistics.
     """
     root = lake_path(spark, tables_dir, "gold", "arrivals_by_batch")
 
@@ -86,7 +86,7 @@ def snapshot_arrival_monitor(spark: SparkSession, tables_dir: str, late_after: d
     stream = document_stream(spark, tables_dir, max_files_per_trigger=max_files_per_trigger).select(
         "snapshot_id", "source_path", "received_at")
     run_available(stream.writeStream.foreachBatch(store), spark, tables_dir, "arrival_batches")
-    stored = fold_arrivals(read_batches(spark, root, ARRIVALS))
+    stored = folded_batches(spark, root, ARRIVALS, fold_arrivals)
     published = (read_export_snapshots(spark, tables_dir).groupBy("snapshot_id")
                  .agg(F.max("published_at").alias("published_at")))
     deadline = F.col("published_at") + F.make_dt_interval(secs=F.lit(late_after.total_seconds()))

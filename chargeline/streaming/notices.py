@@ -13,7 +13,7 @@ from chargeline.functions.cells import utc_date
 from chargeline.plans.notices import (CURRENT_FROM_NOTICES_SQL, LANDED_NOTICES_SQL, NOTICE_COLUMNS, normalised_op,
                                       notice_rows, winning_notices)
 from chargeline.session import lake_path
-from chargeline.sources.batches import read_batches, write_batch
+from chargeline.sources.batches import folded_batches, read_batches, read_values, write_batch
 from chargeline.sources.exports import CHANGE_NOTICES
 from chargeline.streaming.feeds import notice_stream, run_available
 
@@ -25,42 +25,46 @@ def normalised_stream(spark: SparkSession, tables_dir: str, max_files_per_trigge
     return stream.withColumn("op", normalised_op("op")).select(*NOTICE_COLUMNS)
 
 
-def notice_stream_dedup(spark: SparkSession, tables_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Land the correction feed exactly once and return the landed notices.
+def landed_stream(spark: SparkSession, tables_dir: str, table: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Land the correction feed exactly once in ``table`` and return the landed notices.
 
     Copies of a notice are exact, so they share the date of emission.  The landed table is
     partitioned by that date, and a batch is compared only with the landed ids of its own dates,
-    however old they are.
+    however old they are.  Each ``table`` has a stream of its own, so several can run at once.
     """
-    root = lake_path(spark, tables_dir, "bronze", "notices_landed")
+    root = lake_path(spark, tables_dir, "bronze", table)
 
     def land(batch: DataFrame, batch_id: int) -> None:
         new = batch.dropDuplicates(["notice_id"]).withColumn("emitted_date", utc_date(F.col("emitted_at")))
         dates = [r[0] for r in new.select("emitted_date").distinct().collect()]
-        landed = read_batches(batch.sparkSession, root, LANDED).where((F.col("batch") < batch_id) & F.col("emitted_date").isin(dates))
+        landed = read_values(batch.sparkSession, root, LANDED, "emitted_date", dates).where(F.col("batch") < batch_id)
         write_batch(new.join(landed.select("notice_id"), "notice_id", "left_anti"), root, batch_id, ("emitted_date",))
 
     run_available(normalised_stream(spark, tables_dir, max_files_per_trigger).writeStream.foreachBatch(land),
-                  spark, tables_dir, "notice_landing")
+                  spark, tables_dir, table)
     return read_batches(spark, root, LANDED).select(*NOTICE_COLUMNS)
 
 
+def notice_stream_dedup(spark: SparkSession, tables_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """The correction feed without repeated deliveries, landed exactly once."""
+    return landed_stream(spark, tables_dir, "notices_landed", max_files_per_trigger)
+
+
 def notice_stream_apply(spark: SparkSession, tables_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Apply the correction feed to a current-vehicle table keyed by vehicle.
 
-    Each micro-batch stores only its own winner per vehicle; the table is the winner over all
-    batches.  Neither the order of notices nor repeated copies can change it.
+    Each micro-batch stores only its own winner per vehicle.  After each run the new winners are
+    merged into the stored table by vehicle.  Neither the order of notices nor repeated copies can change it.
     """
-    root = lake_path(spark, tables_dir, "silver", "notice_winners_by_batch")
+    root = lake_path(spark, tables_dir, "silver", "notice_winners")
     run_available(normalised_stream(spark, tables_dir, max_files_per_trigger).writeStream.foreachBatch(
         lambda batch, batch_id: write_batch(winning_notices(batch), root, batch_id)), spark, tables_dir, "notice_winners")
-    return notice_rows(winning_notices(read_batches(spark, root, CHANGE_NOTICES).drop("batch")))
+    return notice_rows(folded_batches(spark, root, CHANGE_NOTICES, winning_notices))
 
 
 def notice_daily_counts(spark: SparkSession, tables_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Distinct notices per UTC day of effect and operation, from the landed notices; a late notice
-    counts in the day it belongs to."""
-    landed = notice_stream_dedup(spark, tables_dir, max_files_per_trigger)
+    """Distinct notices per UTC day of effect and operation; a late notice counts in the day it belongs to."""
+    landed = landed_stream(spark, tables_dir, "notices_counted", max_files_per_trigger)
     return (landed.groupBy(utc_date(F.col("effective_at")).alias("effective_date"), "op")
                   .agg(F.count(F.lit(1)).alias("notices")))
 

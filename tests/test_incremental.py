@@ -3,6 +3,7 @@ or restart changes nothing."""
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from chargeline.plans.history import (history_periods_of_all, latest_vehicle_state, vehicle_current_merge,
                                       vehicle_history_periods)
@@ -175,3 +176,47 @@ def test_notices_landing_out_of_order_are_all_kept(spark, odd):
         assert _bag(notice_stream_dedup(spark, src, max_files_per_trigger=1)) == expected
         assert _bag(notice_stream_apply(spark, src, max_files_per_trigger=1)) == _bag(current_from_notices(spark, src))
         assert sum(r.notices for r in notice_daily_counts(spark, src).collect()) == len(expected)
+
+
+def test_streams_of_one_feed_run_side_by_side(spark, odd, scratch):
+    """All five streams start at once on a feed that none has read, and give what they give in turn."""
+    from concurrent.futures import ThreadPoolExecutor
+
+    for name in ("export_snapshots", "export_documents", "change_notices"):
+        spark.read.parquet(f"{odd}/{name}.parquet").repartition(2).write.parquet(f"{scratch}/{name}.parquet")
+    jobs = [notice_stream_dedup, notice_daily_counts, notice_stream_apply, document_stream_ingest, snapshot_arrival_monitor]
+    with ThreadPoolExecutor(len(jobs)) as pool:
+        together = list(pool.map(lambda job: _bag(job(spark, scratch)), jobs))
+    assert together[0] == _bag(landed_notices_of(read_change_notices(spark, scratch)))
+    assert together == [_bag(job(spark, scratch)) for job in jobs]
+
+
+def test_lookup_reads_only_the_folders_it_asks_for(spark, scratch):
+    from chargeline.sources.batches import read_values, write_batch
+
+    schema = T.StructType([T.StructField("id", T.LongType()), T.StructField("day", T.StringType())])
+    for batch in range(3):
+        write_batch(spark.createDataFrame([(batch, "a"), (batch, f"only-{batch}"), (batch, None)], schema), scratch, batch, ("day",))
+    found = read_values(spark, scratch, schema, "day", ["only-1", None, "absent"])
+    assert _bag(found.select("id", "batch")) == _bag(spark.createDataFrame([(1, 1), (0, 0), (1, 1), (2, 2)], "id long, batch long"))
+    assert all("day=only-1" in f or "__HIVE" in f for f in found.inputFiles())
+
+
+def test_batches_are_folded_once(spark, scratch):
+    from chargeline.sources.batches import folded_batches, write_batch
+
+    schema = T.StructType([T.StructField("k", T.StringType()), T.StructField("n", T.LongType())])
+    read = []
+
+    def fold(rows):
+        read.append(rows.inputFiles())
+        return rows.groupBy("k").agg(F.sum("n").cast("long").alias("n"))
+
+    root = f"{scratch}/sums"
+    assert folded_batches(spark, root, schema, fold).count() == 0
+    write_batch(spark.createDataFrame([("a", 1), ("b", 2)], schema), root, 0)
+    write_batch(spark.createDataFrame([("a", 3)], schema), root, 1)
+    assert {tuple(r) for r in folded_batches(spark, root, schema, fold).collect()} == {("a", 4), ("b", 2)}
+    write_batch(spark.createDataFrame([("b", 5)], schema), root, 2)
+    assert {tuple(r) for r in folded_batches(spark, root, schema, fold).collect()} == {("a", 4), ("b", 7)}
+    assert not any("batch=0" in f or "batch=1" in f for f in read[-1])
