@@ -25,9 +25,9 @@ from chargeline.plans.vehicles import (FIRST_DELIVERIES_SQL, GOLD_ROWS_SQL, SILV
                                        effective_snapshot_rows, silver_from_records, silver_rows,
                                        silver_select, snapshot_documents, vehicle_records, vehicle_rules)
 from chargeline.session import lake_path
-from chargeline.sources.exports import read_export_snapshots
+from chargeline.sources.exports import json_document_scan, read_export_snapshots
 from chargeline.sources.layers import (layer_overwrite, layer_overwrite_merge_schema, layer_scan,
-                                       publish_if_nonempty)
+                                       publish_if_nonempty, stored_schema)
 from chargeline.sources.warehouse import table_exists, warehouse_export as export_table, warehouse_table
 
 log = logging.getLogger(__name__)
@@ -335,6 +335,22 @@ def layered_refresh(spark: SparkSession, tables_dir: str, snapshot: int | None =
     return _layer_rows(spark, [(k, int(out[k])) for k in order])
 
 
+def json_export_refresh(spark: SparkSession, paths, root: str, as_of=None, table: str = "ev_population_json") -> DataFrame:
+    """The whole refresh from JSON export documents: files, folders or patterns of them, one object with meta and data each.
+
+    Layers are kept under the name ``root``, apart from those of other sources, and gold is copied to ``table``.  An
+    unreadable document fails the run before anything is written.  Returns the gold table after the run.
+    """
+    documents = json_document_scan(spark, paths)
+    with stage("reading documents", None):
+        documents.write.format("noop").mode("overwrite").save()
+    layered_refresh(spark, root, as_of=as_of, table=table, documents=documents)
+    path = lake_path(spark, root, "gold", "vehicles")
+    if stored_schema(spark, path) is None:  # no run has had a valid row yet
+        return silver_from_records(vehicle_records(documents, keep=())).limit(0)
+    return layer_scan(spark, path).select(silver_select())
+
+
 # ------------------------------------------------------------------------- reference SQL
 
 # Chosen files of the default snapshot.
