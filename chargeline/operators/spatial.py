@@ -7,6 +7,7 @@ places into the same or neighbouring cubes, at the poles and at the date line as
 from __future__ import annotations
 
 import math
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,6 +15,8 @@ from pyspark.sql import functions as F
 from chargeline.session import cut_lineage
 
 EARTH_KM = 6371.0
+CUBES = 2**15  # more than the cubes along one side of the grid
+MOVES = [i + j * CUBES + k * CUBES**2 for i in (-1, 0, 1) for j in (-1, 0, 1) for k in (-1, 0, 1)]
 
 
 def sphere_point(lon: Column, lat: Column) -> Column:
@@ -32,13 +35,18 @@ def within(a: Column, b: Column, radius_km: float) -> Column:
     return sum((a[c] - b[c]) * (a[c] - b[c]) for c in "xyz") <= straight_km(radius_km) ** 2
 
 
+def with_cube(places: DataFrame, radius_km: float) -> DataFrame:
+    """``places`` with their position ``at`` and the number of their ``cube``; numbers of neighbours differ by those of ``MOVES``."""
+    side = max(straight_km(radius_km), 1.0)
+    places = places.withColumn("at", sphere_point(F.col("lon"), F.col("lat")))
+    return places.withColumn("cube", sum(F.floor(F.col("at")[c] / side) * F.lit(CUBES**i) for i, c in enumerate("xyz")))
+
+
 def reach(sources: DataFrame, places: DataFrame, radius_km: float) -> DataFrame:
     """``lon``, ``lat`` and ``reached`` of places near a source: the summed ``n`` of the sources within the radius."""
-    side = max(straight_km(radius_km), 1e-3)
-    cube = lambda move=(0, 0, 0): F.struct(*(F.floor(F.col("at")[c] / side + m).alias(c) for c, m in zip("xyz", move, strict=True)))
-    moves = [(i, j, k) for i in (-1, 0, 1) for j in (-1, 0, 1) for k in (-1, 0, 1)]
-    near = sources.select(F.col("at").alias("source_at"), "n", F.explode(F.array(*map(cube, moves))).alias("cube"))
-    return (places.select("lon", "lat", "at", cube().alias("cube")).join(near, "cube").where(within(F.col("at"), F.col("source_at"), radius_km))
+    near = sources.select(F.col("at").alias("source_at"), "n", "cube", F.explode(F.lit(MOVES)).alias("move"))
+    near = near.select("source_at", "n", (F.col("cube") + F.col("move")).alias("cube"))
+    return (places.select("lon", "lat", "at", "cube").join(near, "cube").where(within(F.col("at"), F.col("source_at"), radius_km))
             .groupBy("lon", "lat").agg(F.sum("n").alias("reached")))
 
 
@@ -49,19 +57,18 @@ def choose_sites(locations: DataFrame, sites: int, radius_km: float) -> list[tup
     most of what no earlier site does; ties go to the smallest lon, then lat.  What every place reaches is worked
     out once; after each turn only what the new site covers is taken off, so no pair of places is looked at again.
     """
-    places = (locations.groupBy("lon", "lat").agg(F.count("*").alias("n"))
-              .withColumns({"at": sphere_point(F.col("lon"), F.col("lat")), "covered": F.lit(False)}))
-    places = cut_lineage(places)
-    places = cut_lineage(places.join(reach(places, places, radius_km), ["lon", "lat"], "left"))
-    chosen, covered = [], 0
+    places = cut_lineage(with_cube(locations.groupBy("lon", "lat").agg(F.count("*").alias("n")), radius_km))
+    reached = [cut_lineage(reach(places, places, radius_km))]  # then, per site, what it takes off
+    chosen, covered, done = [], 0, F.lit(False)
     while len(chosen) < sites:
-        best = places.orderBy(F.desc("reached"), "lon", "lat").first()
+        left = reduce(DataFrame.unionByName, reached).groupBy("lon", "lat").agg(F.sum("reached").alias("reached"))
+        best = left.orderBy(F.desc("reached"), "lon", "lat").first()
         if best is None or not best["reached"]:
             break
         covered += best["reached"]
         chosen.append((len(chosen) + 1, best["lon"], best["lat"], best["reached"], covered))
-        new = within(F.col("at"), F.struct(*(F.lit(best["at"][c]).alias(c) for c in "xyz")), radius_km)
-        lost = reach(places.where(new & ~F.col("covered")), places, radius_km).withColumnRenamed("reached", "lost")
-        places = cut_lineage(places.join(lost, ["lon", "lat"], "left").select(
-            "lon", "lat", "n", "at", (F.col("covered") | new).alias("covered"), (F.col("reached") - F.coalesce("lost", F.lit(0))).alias("reached")))
+        new = within(F.col("at"), sphere_point(F.lit(best["lon"]), F.lit(best["lat"])), radius_km)
+        lost = reach(places.where(new & ~done), places, radius_km)
+        reached.append(cut_lineage(lost.select("lon", "lat", (-F.col("reached")).alias("reached"))))
+        done = done | new
     return chosen

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from chargeline.functions.cells import trim_space, utc_date
@@ -97,6 +97,29 @@ def vehicle_state_at_date(spark: SparkSession, tables_dir: str, day: dt.date | s
     return kept.unionByName(upserts)
 
 
+def bursts_of(notices: DataFrame, pause: dt.timedelta = dt.timedelta(hours=6)) -> DataFrame:
+    """Longest runs of one source's notices in which each takes effect less than ``pause`` after the one before.
+
+    Pauses within a day are found among the notices of that source and day.  Whether a day goes on with the last
+    run of an earlier one follows from a row per source and day, so no task gets all notices of a source.
+    """
+    gap, t = int(pause.total_seconds() * 1_000_000), F.unix_micros("effective_at")
+    rows = notices.select("source", "dol_vehicle_id", "effective_at", t.alias("t"), F.floor(t / F.lit(86_400_000_000)).alias("day"))
+    order = Window.partitionBy("source", "day").orderBy("t")
+    rows = rows.withColumn("pause", F.coalesce((F.col("t") - F.lag("t").over(order) >= gap).cast("int"), F.lit(0)))
+    rows = rows.withColumn("run", F.sum("pause").over(order.rowsBetween(Window.unboundedPreceding, 0)))
+    by_day = Window.partitionBy("source").orderBy("day")
+    days = rows.groupBy("source", "day").agg(F.min("t").alias("first"), F.max("t").alias("last"), F.max("run").alias("pauses"))
+    starts = F.coalesce((F.col("first") - F.lag("last").over(by_day) >= gap).cast("int"), F.lit(1))
+    days = days.withColumn("starts", starts).withColumn(
+        "before", F.sum(F.col("starts") + F.col("pauses")).over(by_day.rowsBetween(Window.unboundedPreceding, 0)) - F.col("pauses"))
+    days = days.select(F.col("source").alias("of"), F.col("day").alias("on"), "before")
+    return (rows.join(days, F.col("source").eqNullSafe(F.col("of")) & (F.col("day") == F.col("on")))
+            .groupBy("source", (F.col("before") + F.col("run")).alias("burst")).agg(
+                F.min("effective_at").alias("first_at"), F.max("effective_at").alias("last_at"), F.count("*").alias("notices"),
+                F.count_distinct("dol_vehicle_id").alias("vehicles")).drop("burst"))
+
+
 def next_snapshot_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For every calendar day after the first effective snapshot and up to the latest one:
     the first effective snapshot dated on or after it (``day``, ``as_of_date``).  One row per

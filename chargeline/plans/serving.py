@@ -16,7 +16,7 @@ from chargeline.plans import dashboard
 from chargeline.plans.history import CURRENT_VEHICLES_SQL, current_vehicles
 from chargeline.plans.pipeline import DEFAULT_TABLE, external_table_options, warehouse_export
 from chargeline.plans.vehicles import GOLD_ROWS_SQL, SILVER_COLUMNS, VEHICLE_ATTRIBUTES
-from chargeline.session import lake_path
+from chargeline.session import cut_lineage, lake_path
 from chargeline.sources.layers import layer_scan, stored_schema
 from chargeline.sources.warehouse import warehouse_merge, warehouse_table
 
@@ -84,6 +84,25 @@ def bag_difference(left: DataFrame, right: DataFrame, columns) -> DataFrame:
         F.coalesce(F.sum(F.greatest(F.col("r") - F.col("l"), F.lit(0))), F.lit(0)).cast("long").alias("only_right"))
 
 
+def row_differences(left: DataFrame, right: DataFrame, columns, sides: tuple[str, str] = ("gold", "export"), branches: int = 65_536) -> DataFrame:
+    """Every distinct row that occurs more often on one side, with that ``side`` and how many more ``copies`` it has there.
+
+    Rows are dealt to branches by a hash.  Number and sum of the hashes in a branch do not depend on the order of
+    rows; only branches in which these differ are compared row by row, so equal parts of the tables are never shuffled.
+    """
+    cols = [F.col(f"`{c}`") for c in columns]
+    marks = F.concat(*(c.isNull().cast("int").cast("string") for c in cols))  # hashes pass over NULLs
+    hashed = [side.select(*cols, F.xxhash64(marks, *cols).alias("_hash")) for side in (left, right)]
+    branch = F.pmod("_hash", F.lit(branches))
+    sums = [h.groupBy(branch.alias("_branch")).agg(F.count("*").alias(f"n{i}"), F.sum(F.col("_hash").cast("decimal(20,0)")).alias(f"s{i}")) for i, h in enumerate(hashed)]
+    differing = (sums[0].join(sums[1], "_branch", "full_outer").where(~(F.col("n0").eqNullSafe(F.col("n1")) & F.col("s0").eqNullSafe(F.col("s1"))))
+                 .select("_branch"))
+    differing = F.broadcast(cut_lineage(differing))  # at most one row per branch
+    some = [h.withColumn("_branch", branch).join(differing, "_branch", "left_semi").select(*cols, F.lit(sign).alias("_n")) for h, sign in zip(hashed, (1, -1), strict=True)]
+    surplus = some[0].unionByName(some[1]).groupBy(*cols).agg(F.sum("_n").alias("_n")).where("_n != 0")
+    return surplus.select(F.when(F.col("_n") > 0, sides[0]).otherwise(sides[1]).alias("side"), F.abs("_n").alias("copies"), *cols)
+
+
 def gold_export_reconcile(spark: SparkSession, tables_dir: str, table: str = DEFAULT_TABLE, fmt: str = "parquet",
                           options: dict | None = None) -> DataFrame:
     """Export gold, then compare the external table with gold as bags of the 17 columns."""

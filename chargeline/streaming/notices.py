@@ -5,12 +5,14 @@ No job has a lateness limit: notices may land in any order, and none is dropped
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from chargeline.functions.cells import utc_date
-from chargeline.plans.notices import (CURRENT_FROM_NOTICES_SQL, LANDED_NOTICES_SQL, NOTICE_COLUMNS, normalised_op,
+from chargeline.plans.notices import (CURRENT_FROM_NOTICES_SQL, LANDED_NOTICES_SQL, NOTICE_COLUMNS, bursts_of, normalised_op,
                                       notice_rows, winning_notices)
 from chargeline.session import lake_path
 from chargeline.sources.batches import folded_batches, read_batches, read_values, write_batch
@@ -69,6 +71,13 @@ def notice_daily_counts(spark: SparkSession, tables_dir: str, max_files_per_trig
                   .agg(F.count(F.lit(1)).alias("notices")))
 
 
+def notice_bursts(spark: SparkSession, tables_dir: str, pause: dt.timedelta = dt.timedelta(hours=6), max_files_per_trigger: int | None = None) -> DataFrame:
+    """Runs of notices of one source without a pause of ``pause`` or more, over everything landed so far.
+
+    A late notice joins the run in which it took effect, and may close the pause between two."""
+    return bursts_of(landed_stream(spark, tables_dir, "notices_in_bursts", max_files_per_trigger), pause)
+
+
 # ------------------------------------------------------------------------- reference SQL
 
 NOTICE_STREAM_DEDUP_SQL = LANDED_NOTICES_SQL
@@ -79,3 +88,12 @@ SELECT CAST(timezone('UTC', effective_at) AS DATE) AS effective_date,
   upper(regexp_replace(op, '^\\s+|\\s+$', '', 'g')) AS op, count(DISTINCT notice_id)::BIGINT AS notices
 FROM change_notices GROUP BY 1, 2
 """
+
+NOTICE_BURSTS_SQL = """
+WITH n AS (SELECT DISTINCT ON (notice_id) notice_id, source, dol_vehicle_id, effective_at FROM change_notices),
+g AS (SELECT *, coalesce(effective_at - lag(effective_at) OVER w >= INTERVAL 6 HOUR, true) AS starts FROM n
+      WINDOW w AS (PARTITION BY source ORDER BY effective_at, notice_id)),
+b AS (SELECT *, count(*) FILTER (WHERE starts) OVER (PARTITION BY source ORDER BY effective_at, notice_id) AS burst FROM g)
+SELECT source, min(effective_at) AS first_at, max(effective_at) AS last_at, count(*)::BIGINT AS notices, count(DISTINCT dol_vehicle_id)::BIGINT AS vehicles
+FROM b GROUP BY source, burst
+"""
