@@ -127,20 +127,25 @@ def near_vectors(vectors: DataFrame, min_cosine: float = MIN_COSINE, id_col: str
 
     Vectors are linked if their cosine, in double precision, is ``min_cosine`` or more.  The component is
     the smallest id reachable by links, and that vector is kept.  Vectors that are null, empty or zero, or
-    hold null or non-finite components, link with nothing, as do those whose length is not the most
-    frequent one.  Rows without an id link with nothing and have a null component.  Repeated equal rows
+    hold null or non-finite components, link with nothing; vectors of different length do not link.  Rows without an id link with nothing and have a null component.  Repeated equal rows
     count as one vector.
     """
     value = F.col("vector")
     rows = vectors.select(F.col(id_col).cast("long").alias("vec_id"), F.col(vector_col).alias("vector"))
     finite = F.forall(value, lambda v: v.isNotNull() & ~F.isnan(v) & (F.abs(v) < float("inf"))) & F.exists(value, lambda v: v != 0)
     usable = rows.where(F.col("vec_id").isNotNull() & finite)
-    sizes = usable.groupBy(F.size("vector").alias("size")).count().orderBy(F.desc("count"), "size").first()
+    lengths = usable.groupBy(F.size("vector").alias("size")).count().collect()
     every = rows.select("vec_id").distinct()
-    if sizes is None:
+    if len(lengths) > 1:  # each length by itself
+        found = reduce(DataFrame.unionByName, (near_vectors(usable.where(F.size("vector") == r["size"]), min_cosine, "vec_id", "vector") for r in lengths))
+        found = found.groupBy("vec_id").agg(F.sum("n_links").alias("n_links"), F.min("component_id").alias("component_id"))
+        component = F.coalesce("component_id", "vec_id")
+        return every.join(found, "vec_id", "left").select("vec_id", F.coalesce("n_links", F.lit(0)).alias("n_links"), component.alias("component_id"),
+                                                          component.eqNullSafe(F.col("vec_id")).alias("kept"))
+    if not lengths:
         return every.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"), F.lit(True).alias("kept"))
-    usable = usable.where(F.size("vector") == sizes["size"]).distinct()
-    cells = max(1, min(MAX_CELLS, sizes["count"] // CELL_ROWS))
+    usable = usable.distinct()
+    cells = max(1, min(MAX_CELLS, lengths[0]["count"] // CELL_ROWS))
     sample = usable.select("vector").orderBy(F.xxhash64("vec_id"), "vec_id").limit(SAMPLE_ROWS).toArrow()["vector"].combine_chunks()
     centres = spherical_kmeans(unit_rows(sample), cells)
     kind = usable.schema["vector"].dataType.simpleString()

@@ -33,8 +33,8 @@ def _padded(text: bytes) -> bytes:
     return text.ljust(WIDTH + -(-max(0, len(text) - WIDTH) // STRIDE) * STRIDE, b"\0")
 
 
-def _repeats(codes: np.ndarray) -> np.ndarray:
-    """For each byte: 1 if the word before it has the same byte at the same place, else 0."""
+def _repeats_within(codes: np.ndarray) -> np.ndarray:
+    """For each byte: 1 if the word before it has the same byte at the same place, else 0.  No word is before the first."""
     starts = np.concatenate([[0], np.flatnonzero((codes == 0x20) | (codes == 0x0A)) + 1, [len(codes)]])
     lengths = np.diff(starts)
     before = np.repeat(np.concatenate([[0], lengths[:-1]]), lengths)  # length of the word before
@@ -42,6 +42,25 @@ def _repeats(codes: np.ndarray) -> np.ndarray:
     return ((codes[at - before] == codes) & (at - np.repeat(starts[:-1], lengths) < before)).astype(np.uint8)
 
 
+def _repeats(codes: np.ndarray) -> np.ndarray:
+    """The same for a text of any length, in runs of whole words, of which each also looks at the word before it."""
+    if len(codes) <= CHUNK_BYTES:
+        return _repeats_within(codes)
+    starts = np.concatenate([[0], np.flatnonzero((codes == 0x20) | (codes == 0x0A)) + 1])
+    starts = starts[starts < len(codes)]
+    ends = np.append(starts[1:], len(codes))
+    out, k = np.zeros(len(codes), np.uint8), 0
+    while k < len(starts):
+        last = max(k, int(np.searchsorted(ends, starts[k] + CHUNK_BYTES, side="right")) - 1)
+        if last > k:
+            out[starts[k] : ends[last]] = _repeats_within(codes[starts[k] : ends[last]])
+        if k:
+            n = min(ends[k] - starts[k], starts[k] - starts[k - 1])
+            out[starts[k] : starts[k] + n] = codes[starts[k] : starts[k] + n] == codes[starts[k - 1] : starts[k - 1] + n]
+        k = last + 1
+    return out
+
+
 def _patterns(flags: np.ndarray) -> np.ndarray:
     """The flags of every window as one number."""
     twos = np.packbits(flags.reshape(-1, 2), axis=1, bitorder="little")[:, 0]
@@ -49,10 +68,13 @@ def _patterns(flags: np.ndarray) -> np.ndarray:
     return sum(twos[j : j + count] << np.uint8(2 * j) for j in range(WIDTH // 2))
 
 
-def _chunks(text: bytes) -> Iterator[bytes]:
-    """Parts of a text that overlap so that every window lies in one of them; no word is before a part's first."""
-    for at in range(0, max(1, len(text) - WIDTH + STRIDE), CHUNK_BYTES):
-        yield text[at : at + CHUNK_BYTES + WIDTH - STRIDE]
+def _chunks(text: bytes) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Bytes and repeats of parts of a text, which overlap so that every window lies in one of them."""
+    codes = np.frombuffer(_padded(text), np.uint8)
+    repeats = _repeats(codes)
+    for at in range(0, len(codes) - WIDTH + STRIDE, CHUNK_BYTES):
+        part = slice(at, at + CHUNK_BYTES + WIDTH - STRIDE)
+        yield codes[part], repeats[part]
 
 
 @dataclass
@@ -73,14 +95,14 @@ class ByteNetwork:
         """Answers to the repeats of a window, whose eight flags form a number."""
         return (FLAGS @ self.repeats).astype(np.float32)
 
-    def answers(self, parts: list[bytes]) -> np.ndarray:
-        """Answer of every filter to every window of padded parts that follow each other."""
-        codes = np.frombuffer(b"".join(parts), "<u2")
+    def answers(self, parts: list[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
+        """Answer of every filter to every window of parts that follow each other."""
+        codes = np.concatenate([codes for codes, _ in parts]).view("<u2")
         count = len(codes) - WIDTH // 2 + 1
         out = self.pairs[0][codes[:count]]
         for j in range(1, WIDTH // 2):
             out += self.pairs[j][codes[j : j + count]]
-        out += self.patterns[_patterns(np.concatenate([_repeats(np.frombuffer(p, np.uint8)) for p in parts]))]
+        out += self.patterns[_patterns(np.concatenate([repeats for _, repeats in parts]))]
         return out
 
     def strongest(self, texts: list[bytes]) -> np.ndarray:
@@ -89,16 +111,16 @@ class ByteNetwork:
         parts, owners, held = [], [], 0
 
         def flush():
-            ends = np.cumsum([len(p) for p in parts]) // 2
+            ends = np.cumsum([len(codes) for codes, _ in parts]) // 2
             starts = np.concatenate([[0], ends[:-1]])
             cuts = np.stack([starts, ends - WIDTH // 2 + 1], axis=1).ravel()  # windows across two parts are left out
             np.maximum.at(best, owners, np.maximum.reduceat(self.answers(parts), cuts[:-1], axis=0)[::2])
 
         for i, text in enumerate(texts):
             for chunk in _chunks(text):
-                parts.append(_padded(chunk))
+                parts.append(chunk)
                 owners.append(i)
-                held += len(parts[-1])
+                held += len(chunk[0])
                 if held >= CHUNK_BYTES:
                     flush()
                     parts, owners, held = [], [], 0

@@ -15,12 +15,21 @@ from chargeline.llm.web_archive import member_start, read_web_archives, write_we
 
 def test_pooling_covers_whole_texts(monkeypatch):
     rng = np.random.default_rng(0)
-    net = ByteNetwork(rng.normal(size=(8, 256, 16)), np.zeros((8, 16)), rng.normal(size=16), 0.1)
+    net = ByteNetwork(rng.normal(size=(8, 256, 16)), rng.normal(size=(8, 16)), rng.normal(size=16), 0.1)
     texts = [rng.integers(0, 256, n, dtype=np.uint8).tobytes() for n in (0, 1, 7, 8, 9, 999, 5000)]
+    texts += [b"spam spam spab " * 40, b"one " + b"x" * 700 + b" " + b"x" * 650 + b" two two"]
     whole = net.strongest(texts)
-    padded = np.frombuffer(texts[5] + b"\0", np.uint8)
-    brute = max(net.filters[range(8), padded[i : i + 8]].sum(axis=0)[3] for i in range(0, len(padded) - 7, 2))
-    assert np.isclose(whole[5, 3], brute, atol=1e-4)
+    for text, answers in zip(texts, whole, strict=True):
+        padded = text.ljust(8 + -(-max(0, len(text) - 8) // 2) * 2, b"\0")
+        repeats, before, word = [], b"", b""
+        for byte in padded:  # one by one: is it the same byte as in the word before?
+            repeats.append(len(word) < len(before) and before[len(word)] == byte)
+            word += bytes([byte])
+            if byte in b" \n":
+                before, word = word, b""
+        windows = range(0, len(padded) - 7, 2)
+        brute = max(sum(net.filters[j, padded[i + j], 3] + net.repeats[j, 3] * repeats[i + j] for j in range(8)) for i in windows)
+        assert np.isclose(answers[3], brute, atol=1e-4)
     monkeypatch.setattr(quality, "CHUNK_BYTES", 100)
     assert np.allclose(net.strongest(texts), whole)
 
