@@ -16,7 +16,9 @@ from pyspark.sql import SparkSession
 MODULES = (
     "chargeline.plans.pipeline", "chargeline.plans.dashboard", "chargeline.plans.history",
     "chargeline.plans.current", "chargeline.plans.archive", "chargeline.plans.models",
-    "chargeline.plans.serving", "chargeline.plans.notices", "chargeline.streaming.documents",
+    "chargeline.plans.serving", "chargeline.plans.notices", "chargeline.plans.outlook",
+    "chargeline.plans.drift", "chargeline.plans.repair", "chargeline.plans.patterns",
+    "chargeline.plans.periods", "chargeline.plans.release", "chargeline.streaming.documents",
     "chargeline.streaming.notices",
 )
 

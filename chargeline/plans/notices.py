@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from chargeline.functions.cells import trim_space, utc_date
 from chargeline.operators.reshape import positional_columns
 from chargeline.plans.history import (current_vehicles, EFFECTIVE_INDEX_SQL, SNAPSHOT_VEHICLES_SQL, TRACKED, effective_index,
-                                      latest_effective_as_of, snapshot_vehicles)
+                                      keyed_effective_rows, latest_effective_as_of, snapshot_vehicles)
 from chargeline.plans.vehicles import EFFECTIVE_SNAPSHOTS_SQL, VEHICLE_ATTRIBUTES, VEHICLE_FIELDS, cell_sql
 from chargeline.session import bounded_broadcast
 from chargeline.sources.exports import read_change_notices
@@ -120,6 +120,51 @@ def bursts_of(notices: DataFrame, pause: dt.timedelta = dt.timedelta(hours=6)) -
                 F.count_distinct("dol_vehicle_id").alias("vehicles")).drop("burst"))
 
 
+def snapshot_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per effective snapshot, the last day on which it is the latest one (``last_day``); the newest lasts one day."""
+    eff = effective_index(spark, tables_dir).select("as_of_date", "snap_idx")
+    following = eff.select((F.col("snap_idx") - 1).alias("snap_idx"), F.date_sub("as_of_date", 1).alias("last_day"))
+    return eff.join(following, "snap_idx", "left").select("as_of_date", F.coalesce("last_day", "as_of_date").alias("last_day"))
+
+
+def daily_fleet_series(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Vehicles per type on every day from the first effective snapshot to the last, and how many of them a notice put there.
+
+    Each day has the vehicles that :func:`vehicle_state_at_date` gives for it.  No day is computed by itself: a
+    vehicle's listing and the last notice of each of its days are turned into arrivals and departures, and running
+    sums of these over the days give the series.  So every record and notice is read once, however many days there are.
+    """
+    spans = snapshot_spans(spark, tables_dir)
+    listed = (keyed_effective_rows(spark, tables_dir).groupBy("as_of_date", "dol_vehicle_id")
+              .agg(F.min_by("electric_vehicle_type", F.struct("source_path", "record_no")).alias("type"))
+              .select("as_of_date", "dol_vehicle_id", F.col("as_of_date").alias("day"), F.lit("LISTED").alias("op"), "type"))
+    notices = (read_change_notices(spark, tables_dir)
+               .groupBy(trim_space(F.col("dol_vehicle_id").cast("string")).alias("dol_vehicle_id"), utc_date(F.col("effective_at")).alias("day"))
+               .agg(F.max_by(F.struct(normalised_op("op").alias("op"), "record"), F.struct("effective_at", "notice_id")).alias("w"))
+               .select("dol_vehicle_id", "day", "w.op", *positional_columns([f for f in ATTRIBUTE_FIELDS if f.name == "electric_vehicle_type"], "w.record")))
+    # Notices of a snapshot's own day are part of that snapshot.
+    days = spans.select("as_of_date", F.explode(F.sequence("as_of_date", "last_day")).alias("day")).where("day > as_of_date")
+    changes = notices.join(days, "day").select("as_of_date", "dol_vehicle_id", "day", "op", F.col("electric_vehicle_type").alias("type"))
+
+    vehicle = Window.partitionBy("as_of_date", "dol_vehicle_id").orderBy("day")
+    state = F.struct((F.col("op") == "UPSERT").cast("int").alias("from_notice"), "type")
+    first = F.first(F.when(F.col("op") == "LISTED", state)).over(vehicle)
+    # An operation other than these two leaves the vehicle as the snapshot lists it.
+    states = listed.unionByName(changes).withColumn("now", F.when(F.col("op") == "UPSERT", state).when(F.col("op") != "DELETE", first))
+    moves = states.select("as_of_date", "day", "now", F.lag("now").over(vehicle).alias("before"))
+    moves = moves.select("as_of_date", "day", F.inline(F.array(F.struct(F.lit(1).alias("n"), F.col("now").alias("s")),
+                                                               F.struct(F.lit(-1).alias("n"), F.col("before").alias("s"))))).where("s IS NOT NULL")
+    steps = moves.groupBy("as_of_date", "day", F.col("s.type").alias("electric_vehicle_type")).agg(
+        F.sum("n").alias("vehicles"), F.sum(F.col("n") * F.col("s.from_notice")).alias("from_notices"))
+
+    by_day = Window.partitionBy("as_of_date", "electric_vehicle_type").orderBy("day")
+    until = F.coalesce(F.date_sub(F.lead("day").over(by_day), 1), F.col("last_day"))
+    series = steps.join(spans, "as_of_date").select(
+        F.sum("vehicles").over(by_day).alias("vehicles"), F.sum("from_notices").over(by_day).alias("from_notices"),
+        "electric_vehicle_type", F.sequence("day", until).alias("days"))
+    return series.where("vehicles > 0").select(F.explode("days").alias("day"), "electric_vehicle_type", "vehicles", "from_notices")
+
+
 def next_snapshot_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For every calendar day after the first effective snapshot and up to the latest one:
     the first effective snapshot dated on or after it (``day``, ``as_of_date``).  One row per
@@ -227,3 +272,18 @@ SELECT l.source, CASE WHEN l.as_of_date IS NULL THEN 'no_later_snapshot'
 FROM l LEFT JOIN v ON v.dol_vehicle_id = l.dol_vehicle_id AND v.as_of_date = l.as_of_date
 GROUP BY 1, 2
 """
+
+DAILY_FLEET_SERIES_SQL = f"""
+WITH i AS ({EFFECTIVE_INDEX_SQL}),
+d AS (SELECT day, (SELECT max(as_of_date) FROM i WHERE as_of_date <= day) AS as_of_date
+      FROM (SELECT CAST(unnest(generate_series((SELECT min(as_of_date) FROM i), (SELECT max(as_of_date) FROM i), INTERVAL 1 DAY)) AS DATE) AS day)),
+v AS (SELECT as_of_date, dol_vehicle_id, electric_vehicle_type FROM ({SNAPSHOT_VEHICLES_SQL})),
+n AS (SELECT CAST(dol_vehicle_id AS VARCHAR) AS dol_vehicle_id, op, effective_at, notice_id, CAST(timezone('UTC', effective_at) AS DATE) AS on_day,
+             {next(cell_sql("record", f) for f in ATTRIBUTE_FIELDS if f.name == "electric_vehicle_type")} AS electric_vehicle_type FROM ({LANDED_NOTICES_SQL})),
+w AS (SELECT * FROM (SELECT d.day, n.*, row_number() OVER (PARTITION BY d.day, n.dol_vehicle_id ORDER BY effective_at DESC, notice_id DESC) AS wn
+                     FROM d JOIN n ON n.on_day > d.as_of_date AND n.on_day <= d.day) WHERE wn = 1),
+s AS (SELECT d.day, v.electric_vehicle_type, 0 AS from_notice FROM d JOIN v USING (as_of_date)
+      LEFT JOIN w ON w.day = d.day AND w.dol_vehicle_id = v.dol_vehicle_id AND w.op IN ('UPSERT', 'DELETE') WHERE w.day IS NULL
+      UNION ALL SELECT day, electric_vehicle_type, 1 FROM w WHERE op = 'UPSERT')
+SELECT day, electric_vehicle_type, count(*)::BIGINT AS vehicles, sum(from_notice)::BIGINT AS from_notices FROM s GROUP BY 1, 2
+"""

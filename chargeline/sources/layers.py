@@ -37,6 +37,12 @@ def sub_folders(spark: SparkSession, path: str) -> list[str]:
     return [f.getPath().getName() for f in fs.listStatus(folder) if f.isDirectory()] if fs.exists(folder) else []
 
 
+def is_whole(spark: SparkSession, path: str) -> bool:
+    """Whether the last write to ``path`` came to its end, which Spark marks with a ``_SUCCESS`` file."""
+    mark = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path, "_SUCCESS")
+    return mark.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(mark)
+
+
 def layer_rows(spark: SparkSession, path: str, schema: T.StructType, folders: list[str] | None = None) -> DataFrame:
     """Rows of the Parquet layer at ``path`` with ``schema`` (partition columns included); none before the first write.
 
