@@ -16,6 +16,8 @@ from chargeline.sources.layers import is_whole, layer_overwrite, layer_scan, sto
 from chargeline.sources.warehouse import table_exists, warehouse_export, warehouse_table
 
 ID_POSITION = next(f.position for f in VEHICLE_FIELDS if f.name == "dol_vehicle_id")
+# Files with erased records that may be sent to every executor, with at most some hundred positions each.
+FILES_AT_ONCE = 100_000
 # What is left beside a layer once its replacement is complete.
 SPENT = T.StructType([T.StructField("spent", T.BooleanType())])
 
@@ -29,6 +31,7 @@ def without_records(files: DataFrame, ids: DataFrame) -> DataFrame:
     row = {"_file": F.col("_metadata.file_path"), "_row": F.col("_metadata.row_index")}
     places = files.select(*(c.alias(n) for n, c in row.items()), F.posexplode(F.transform("data", lambda r: vehicle_key(cell(r, ID_POSITION)))).alias("_at", "id"))
     found = places.join(ids, "id", "left_semi").groupBy(*row).agg(F.collect_set("_at").alias("_erased"))
+    found = bounded_broadcast(cut_lineage(found), FILES_AT_ONCE)  # few requests do not move the files
     left = F.filter("data", lambda _, at: ~F.array_contains("_erased", at))
     return (files.withColumns(row).join(found, list(row), "left").withColumn("data", F.when(F.col("_erased").isNull(), F.col("data")).otherwise(left))
             .select(*files.columns))

@@ -2,7 +2,8 @@
 gold -> external table, plus the profiles and quarantines built along the way.
 
 Every stored layer lives under :func:`chargeline.session.lake_path` and is replaced as a whole;
-a rerun rebuilds each layer from the landed files.
+a rerun rebuilds each layer from the landed files.  Silver, gold and export jobs return rows that are
+kept apart from the layer, so they stay the same when a later run replaces it.
 """
 
 from __future__ import annotations
@@ -22,9 +23,9 @@ from chargeline.operators.reshape import (array_of_structs_flatten, metadata_exp
 from chargeline.plans.vehicles import (FIRST_DELIVERIES_SQL, GOLD_ROWS_SQL, SILVER_COLUMNS_SQL, cell_sql,
                                        NUMERIC_FIELDS, RECORD_LENGTH, VEHICLE_FIELDS, SILVER_COLUMNS, SILVER_ROWS_SQL,
                                        SNAPSHOT_RECORDS_SQL, VALID_ROW_SQL, default_snapshot_id,
-                                       effective_snapshot_rows, silver_from_records, silver_rows,
+                                       effective_snapshot_rows, gold_rows, silver_from_records, silver_rows,
                                        silver_select, snapshot_documents, vehicle_records, vehicle_rules)
-from chargeline.session import lake_path
+from chargeline.session import cut_lineage, lake_path
 from chargeline.sources.exports import json_document_scan, read_export_snapshots
 from chargeline.sources.layers import (layer_overwrite, layer_overwrite_merge_schema, layer_scan,
                                        publish_if_nonempty, stored_schema)
@@ -101,11 +102,11 @@ def vehicle_silver_build(spark: SparkSession, tables_dir: str, snapshot: int | N
     """Flatten a snapshot's records into the typed 17-column silver table and store it.
 
     The stored table keeps columns the new rows lack (schema merge); nothing is dropped or
-    deduplicated.  Returns the stored silver rows.
+    deduplicated.  Returns the silver rows of this run.
     """
-    path = lake_path(spark, tables_dir, "silver", "vehicles")
-    layer_overwrite_merge_schema(silver_rows(spark, tables_dir, snapshot), path, fmt)
-    return layer_scan(spark, path, fmt).select(silver_select())
+    rows = cut_lineage(silver_rows(spark, tables_dir, snapshot))
+    layer_overwrite_merge_schema(rows, lake_path(spark, tables_dir, "silver", "vehicles"), fmt)
+    return rows
 
 
 def approvals_of(documents: DataFrame) -> DataFrame:
@@ -118,9 +119,9 @@ def approvals_silver_build(spark: SparkSession, tables_dir: str, snapshot: int |
 
     As for vehicles, stored columns that the new rows lack stay (schema merge)."""
     path = lake_path(spark, tables_dir, "silver", "approvals")
-    approvals = approvals_of(snapshot_documents(spark, tables_dir, snapshot))
+    approvals = cut_lineage(approvals_of(snapshot_documents(spark, tables_dir, snapshot)))
     layer_overwrite_merge_schema(approvals, path, fmt)
-    return layer_scan(spark, path, fmt).select(*approvals.columns)
+    return approvals
 
 
 def strict_vehicle_silver_build(spark: SparkSession, tables_dir: str, snapshot: int | None = None,
@@ -259,11 +260,9 @@ def gold_publish(spark: SparkSession, tables_dir: str, snapshot: int | None = No
                  fmt: str = "parquet") -> DataFrame:
     """Publish a snapshot's valid silver rows as gold; returns the rows published this run
     (empty, with gold left as it was, when no row is valid)."""
-    path = lake_path(spark, tables_dir, "gold", "vehicles")
-    silver = silver_rows(spark, tables_dir, snapshot)
-    if publish_gold(silver, path, as_of, fmt):
-        return layer_scan(spark, path, fmt).select(silver_select())
-    return spark.createDataFrame([], silver.schema)
+    gold = cut_lineage(gold_rows(spark, tables_dir, snapshot, as_of))
+    publish_gold(gold, lake_path(spark, tables_dir, "gold", "vehicles"), as_of, fmt)
+    return gold
 
 
 def warehouse_export(spark: SparkSession, tables_dir: str, table: str = DEFAULT_TABLE, fmt: str = "parquet",
@@ -271,14 +270,14 @@ def warehouse_export(spark: SparkSession, tables_dir: str, table: str = DEFAULT_
     """Publish gold and copy it into the external table ``table``, replacing its contents.
 
     When gold was not refreshed (no valid row) the export is skipped and the external table
-    keeps its contents.  Returns the external table read back.
+    keeps its contents.  Returns the external table as read back after the export.
     """
-    gold_path = lake_path(spark, tables_dir, "gold", "vehicles")
-    if publish_gold(silver_rows(spark, tables_dir, snapshot), gold_path, as_of):
-        export_table(layer_scan(spark, gold_path), table, fmt, external_table_options(spark, tables_dir, table, fmt, options))
+    gold = cut_lineage(gold_rows(spark, tables_dir, snapshot, as_of))
+    if publish_gold(gold, lake_path(spark, tables_dir, "gold", "vehicles"), as_of):
+        export_table(gold, table, fmt, external_table_options(spark, tables_dir, table, fmt, options))
     elif not table_exists(spark, table, fmt, options):
-        return spark.createDataFrame([], silver_rows(spark, tables_dir, snapshot).schema)
-    return warehouse_table(spark, table, fmt, options)
+        return gold
+    return cut_lineage(warehouse_table(spark, table, fmt, options))
 
 
 def external_table_options(spark: SparkSession, tables_dir: str, table: str, fmt: str, options: dict | None) -> dict:
@@ -348,7 +347,7 @@ def json_export_refresh(spark: SparkSession, paths, root: str, as_of=None, table
     path = lake_path(spark, root, "gold", "vehicles")
     if stored_schema(spark, path) is None:  # no run has had a valid row yet
         return silver_from_records(vehicle_records(documents, keep=())).limit(0)
-    return layer_scan(spark, path).select(silver_select())
+    return cut_lineage(layer_scan(spark, path).select(silver_select()))
 
 
 # ------------------------------------------------------------------------- reference SQL

@@ -112,9 +112,9 @@ def gold_export_reconcile(spark: SparkSession, tables_dir: str, table: str = DEF
     # Gold is not stored before the first run that has a valid row.
     gold = layer_scan(spark, path) if stored_schema(spark, path) is not None else exported.limit(0)
     d = bag_difference(gold, exported, SILVER_COLUMNS)
-    return d.select(F.col("left_rows").alias("gold_rows"), F.col("right_rows").alias("exported_rows"),
+    return cut_lineage(d.select(F.col("left_rows").alias("gold_rows"), F.col("right_rows").alias("exported_rows"),
                     F.col("only_left").alias("only_in_gold"), F.col("only_right").alias("only_in_export"),
-                    ((F.col("only_left") == 0) & (F.col("only_right") == 0)).alias("matched"))
+                    ((F.col("only_left") == 0) & (F.col("only_right") == 0)).alias("matched")))
 
 
 def warehouse_merge_export(spark: SparkSession, tables_dir: str, table: str = CURRENT_TABLE, fmt: str = "parquet",

@@ -101,6 +101,14 @@ def test_a_stopped_erasure_is_completed(spark, scratch, monkeypatch):
     assert erased(spark, scratch, "erased_stopped", "A") == {"raw": (0, 6), "payload": (0, 6), "vehicles": (0, 6), "vehicles_clean": (3, 3), "export": (3, 3)}
 
 
+def test_results_outlast_the_next_run(spark, scratch):
+    land(spark, scratch, [snapshot(1, JAN), snapshot(2, FEB)], [document(1, 1, [record("A")]), document(2, 2, [record("B")])])
+    jobs = (pipeline.vehicle_silver_build, pipeline.gold_publish, lambda *at, snapshot: pipeline.warehouse_export(*at, "outlasting", snapshot=snapshot))
+    first = [job(spark, scratch, snapshot=1) for job in jobs]
+    second = [job(spark, scratch, snapshot=2) for job in jobs]
+    assert [[r.dol_vehicle_id for r in rows.collect()] for rows in first + second] == [["A"]] * 3 + [["B"]] * 3
+
+
 def test_daily_series(spark, scratch, odd):
     at = lambda day, hour=12: dt.datetime(2024, 1, day, hour)
     feed = [(1, 5, "upsert ", at(3), at(9), "s", record("5", type="T")), (1, 5, "upsert ", at(3), at(9), "s", record("5", type="T")),
