@@ -38,19 +38,24 @@ def test_stored_state_of_a_location_with_scheme_ignores_the_working_directory(sp
     assert lake_path(spark, os.path.join(str(tmp_path), "t"), "x") == lake_path(spark, "t", "x")
 
 
-def test_a_cluster_needs_shared_storage(tmp_path, monkeypatch):
+def test_a_cluster_needs_shared_storage(spark, tmp_path, monkeypatch):
     from types import SimpleNamespace
 
     import pytest
 
     from chargeline.session import lake_root
 
-    def session(master, **conf):
+    def session(master, app="a", write=spark.range, **conf):
         conf = {"spark.sql.warehouse.dir": f"file:{tmp_path}/spark-warehouse"} | conf
-        return SimpleNamespace(conf=SimpleNamespace(get=lambda k, d=None: conf.get(k, d)), sparkContext=SimpleNamespace(master=master))
+        own = spark.sparkContext
+        context = SimpleNamespace(master=master, applicationId=app, defaultParallelism=4, _jvm=own._jvm, _jsc=own._jsc)
+        return SimpleNamespace(conf=SimpleNamespace(get=lambda k, d=None: conf.get(k, d)), sparkContext=context, range=write, read=spark.read)
 
     monkeypatch.chdir(tmp_path)
     assert lake_root(session("local[2]")).endswith("/spark-warehouse/chargeline")
+    # The default folder is good if the files of all tasks arrive in it, and refused if those of some machines do not.
+    assert lake_root(session("spark://host:7077")).endswith("/spark-warehouse/chargeline")
     with pytest.raises(ValueError, match="share"):
-        lake_root(session("spark://host:7077"))
+        lake_root(session("spark://host:7077", app="b", write=lambda *_: spark.range(0, 3, 1, 3)))
+    assert not [f for f in os.listdir(tmp_path / "spark-warehouse") if "trial" in f]
     assert lake_root(session("spark://host:7077", **{"spark.sql.warehouse.dir": "/shared/warehouse"})) == "/shared/warehouse/chargeline"
