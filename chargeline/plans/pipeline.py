@@ -28,7 +28,7 @@ from chargeline.plans.vehicles import (FIRST_DELIVERIES_SQL, GOLD_ROWS_SQL, SILV
 from chargeline.session import cut_lineage, lake_path
 from chargeline.sources.exports import json_document_scan, read_export_snapshots
 from chargeline.sources.layers import (layer_overwrite, layer_overwrite_merge_schema, layer_scan,
-                                       publish_if_nonempty, stored_schema)
+                                       publish_if_nonempty, rows_now, stored_schema)
 from chargeline.sources.warehouse import table_exists, warehouse_export as export_table, warehouse_table
 
 log = logging.getLogger(__name__)
@@ -272,12 +272,25 @@ def warehouse_export(spark: SparkSession, tables_dir: str, table: str = DEFAULT_
     When gold was not refreshed (no valid row) the export is skipped and the external table
     keeps its contents.  Returns the external table as read back after the export.
     """
+    return published_and_exported(spark, tables_dir, table, fmt, options, snapshot, as_of)[1]
+
+
+def published_and_exported(spark: SparkSession, tables_dir: str, table: str = DEFAULT_TABLE, fmt: str = "parquet", options: dict | None = None,
+                           snapshot: int | None = None, as_of=None) -> tuple[DataFrame | None, DataFrame]:
+    """As :func:`warehouse_export`; returns the gold rows of this run (None if gold was not refreshed) and the external table."""
     gold = cut_lineage(gold_rows(spark, tables_dir, snapshot, as_of))
-    if publish_gold(gold, lake_path(spark, tables_dir, "gold", "vehicles"), as_of):
+    published = publish_gold(gold, lake_path(spark, tables_dir, "gold", "vehicles"), as_of)
+    if published:
         export_table(gold, table, fmt, external_table_options(spark, tables_dir, table, fmt, options))
     elif not table_exists(spark, table, fmt, options):
-        return gold
-    return cut_lineage(warehouse_table(spark, table, fmt, options))
+        return None, gold
+
+    def exported() -> DataFrame:
+        if fmt != "jdbc":
+            spark.catalog.refreshTable(table)
+        return warehouse_table(spark, table, fmt, options)
+
+    return gold if published else None, rows_now(exported)
 
 
 def external_table_options(spark: SparkSession, tables_dir: str, table: str, fmt: str, options: dict | None) -> dict:

@@ -14,10 +14,10 @@ from pyspark.sql import types as T
 from chargeline.operators.reshape import columns_normalize
 from chargeline.plans import dashboard
 from chargeline.plans.history import CURRENT_VEHICLES_SQL, current_vehicles
-from chargeline.plans.pipeline import DEFAULT_TABLE, external_table_options, warehouse_export
+from chargeline.plans.pipeline import DEFAULT_TABLE, external_table_options, published_and_exported, warehouse_export
 from chargeline.plans.vehicles import GOLD_ROWS_SQL, SILVER_COLUMNS, VEHICLE_ATTRIBUTES
 from chargeline.session import cut_lineage, lake_path
-from chargeline.sources.layers import layer_scan, stored_schema
+from chargeline.sources.layers import layer_scan, rows_now, stored_schema
 from chargeline.sources.warehouse import warehouse_merge, warehouse_table
 
 log = logging.getLogger(__name__)
@@ -105,12 +105,16 @@ def row_differences(left: DataFrame, right: DataFrame, columns, sides: tuple[str
 
 def gold_export_reconcile(spark: SparkSession, tables_dir: str, table: str = DEFAULT_TABLE, fmt: str = "parquet",
                           options: dict | None = None) -> DataFrame:
-    """Export gold, then compare the external table with gold as bags of the 17 columns."""
-    exported = warehouse_export(spark, tables_dir, table, fmt, options)
+    """Export gold, then compare the external table with gold as bags of the 17 columns.
+
+    Gold is what this run published, whatever other runs do to the stored layer meanwhile.  If it published
+    nothing, it is the layer of an earlier run."""
+    gold, exported = published_and_exported(spark, tables_dir, table, fmt, options)
     exported = columns_normalize(exported).select(*[F.col(f"`{c}`") for c in SILVER_COLUMNS])
-    path = lake_path(spark, tables_dir, "gold", "vehicles")
-    # Gold is not stored before the first run that has a valid row.
-    gold = layer_scan(spark, path) if stored_schema(spark, path) is not None else exported.limit(0)
+    if gold is None:
+        path = lake_path(spark, tables_dir, "gold", "vehicles")
+        # Gold is not stored before the first run that has a valid row.
+        gold = rows_now(lambda: layer_scan(spark, path)) if stored_schema(spark, path) is not None else exported.limit(0)
     d = bag_difference(gold, exported, SILVER_COLUMNS)
     return cut_lineage(d.select(F.col("left_rows").alias("gold_rows"), F.col("right_rows").alias("exported_rows"),
                     F.col("only_left").alias("only_in_gold"), F.col("only_right").alias("only_in_export"),

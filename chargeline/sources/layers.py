@@ -8,12 +8,15 @@ rerun after a failure repairs whatever a stopped write left behind.
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
+from chargeline.session import cut_lineage
+
 log = logging.getLogger(__name__)
 
 
@@ -30,6 +33,18 @@ def layer_scan(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFram
     return spark.read.format(fmt).load(path)
 
 
+def rows_now(read: Callable[[], DataFrame], tries: int = 5) -> DataFrame:
+    """The rows of the stored table that ``read`` opens, kept apart from it.
+
+    If another run replaces the table meanwhile, files that were listed are gone; then it is opened again."""
+    for left in reversed(range(tries)):
+        try:
+            return cut_lineage(read())
+        except Exception as error:
+            if not left or "FILE_NOT_EXIST" not in str(error):
+                raise
+
+
 def sub_folders(spark: SparkSession, path: str) -> list[str]:
     """Names of the folders in ``path``; none if it does not exist."""
     folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)

@@ -1,9 +1,9 @@
 """Publishing guards on the real tables: a run without valid rows leaves gold and the external
 table as they were, and a rerun writes the same tables."""
 
-from chargeline.plans import pipeline
+from chargeline.plans import pipeline, serving
 from chargeline.session import lake_path
-from chargeline.sources.layers import layer_scan
+from chargeline.sources.layers import layer_overwrite, layer_scan, rows_now
 from chargeline.sources.warehouse import warehouse_table
 from oracle import rows_of
 
@@ -49,3 +49,27 @@ def test_strict_build_accepts_a_clean_snapshot(spark, small):
     strict = rows_of(pipeline.strict_vehicle_silver_build(spark, small).collect())
     lenient = rows_of(pipeline.vehicle_silver_build(spark, small).collect())
     assert strict == lenient and strict
+
+
+def test_gold_is_reconciled_while_another_run_replaces_it(spark, small, monkeypatch):
+    compare = serving.bag_difference
+
+    def after_another_run(left, right, columns):
+        pipeline.gold_publish(spark, small)
+        return compare(left, right, columns)
+
+    monkeypatch.setattr(serving, "bag_difference", after_another_run)
+    assert serving.gold_export_reconcile(spark, small, table="ev_replaced").first()["matched"]
+
+
+def test_a_table_replaced_while_it_is_read_is_opened_again(spark, scratch):
+    path, opened = f"{scratch}/t", []
+    layer_overwrite(spark.range(3), path)
+
+    def read():
+        opened.append(layer_scan(spark, path))
+        if len(opened) == 1:
+            layer_overwrite(spark.range(5), path)
+        return opened[-1]
+
+    assert rows_now(read).count() == 5 and len(opened) == 2
