@@ -1,35 +1,38 @@
 """Near-duplicate vectors by cosine: k-means cells, then blocked products within the cells.
 
-A vector lives in the cell of its nearest centre.  A vector near the border to another cell also
-visits that one.  How near is exact: for linked unit vectors x and y in cells a and b, the distances
-to the plane between the two centres add up to at most |x - y|, so x or y is within half of it and
-visits the other's cell.  No link is lost, whatever the centres; good centres only save work.
+A vector lives in the cell of its nearest centre.  For linked unit vectors x and y in cells a and b,
+the distances to the plane between the two centres add up to at most |x - y|, so vectors farther from
+it need no comparing.  No link is lost, whatever the centres; good centres only save work.
 
 Vectors within half the linking angle of their centre (the core of a cell) are all linked to each
 other, so a large group of near copies is counted instead of multiplied.  All other pairs go
-through blocks of bounded size, so that a hot cell spreads over many tasks.
+through blocks of bounded size, so that a hot cell spreads over many tasks.  A block is stored once, in
+the shared checkpoint folder, and read by every task that compares it, so disk use follows the input.
 """
 
 from __future__ import annotations
 
 import math
+import uuid
 from collections.abc import Iterator
 from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+from pyarrow import parquet
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chargeline.llm.components import connected_components, smallest_reachable
-from chargeline.llm.storage import read_table
-from chargeline.llm.tasks import map_batches, ship_code
-from chargeline.session import cut_lineage
+from chargeline.llm.storage import file_system, read_table
+from chargeline.llm.tasks import map_batches
+from chargeline.session import checkpoint_dir, cut_lineage
 
 MIN_COSINE = 0.9
 CELL_ROWS, MAX_CELLS = 2048, 1024  # vectors a cell should hold; most cells
 SAMPLE_ROWS = 20_000  # vectors that the centres are fitted on
-BLOCK_ROWS = 4096
+BLOCK_ROWS, PART_ROWS = 4096, 512  # most vectors in a block; of those, how many are multiplied at once
+TASK_BLOCKS = 32  # about how many blocks a block is compared with in one go
 EPS = 1e-7  # far above rounding errors of angles, far below any angle that matters
 
 
@@ -59,67 +62,66 @@ def spherical_kmeans(rows: np.ndarray, cells: int, rounds: int = 10, seed: int =
 
 
 def _place(centres: np.ndarray, min_cosine: float):
-    """Cell, core flag and visited cells of every vector."""
-    angle, border = math.acos(min_cosine), math.sqrt(2 - 2 * min_cosine) / 2
-    gaps = np.sqrt(np.maximum(0, 2 - 2 * (centres @ centres.T))) * border + EPS
+    """Cell of every vector, and whether it is in the core."""
+    half = math.cos(math.acos(min_cosine) / 2 - EPS)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            if not len(batch):
-                continue
-            dots = unit_rows(batch.column(1)) @ centres.T
-            home = dots.argmax(axis=1)
-            best = dots.max(axis=1)
-            visits = best[:, None] - dots <= gaps[home]
-            visits[np.arange(len(home)), home] = False
-            # The core of a cell only needs comparing with vectors within one and a half linking angles.
-            near = dots >= math.cos(min(math.pi, 1.5 * angle + EPS))
-            core = best >= math.cos(angle / 2 - EPS)
-            who, where = np.nonzero(visits)
-            ends = np.concatenate([[0], np.cumsum(visits.sum(axis=1))]).astype(np.int32)
-            guests = pa.StructArray.from_arrays([pa.array(where.astype(np.int32)), pa.array(near[who, where])], ["cell", "near"])
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), batch.column(1), pa.array(home.astype(np.int32)), pa.array(core),
-                 pa.array(near[np.arange(len(home)), home]), pa.ListArray.from_arrays(ends, guests)],
-                ["vec_id", "vector", "home", "core", "near", "visits"])
+            if len(batch):
+                dots = unit_rows(batch.column(1)) @ centres.T
+                yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(dots.argmax(axis=1).astype(np.int32)),
+                                                  pa.array(dots.max(axis=1) >= half)], ["vec_id", "vector", "home", "core"])
 
     return run
 
 
-def _compare(cells: int, min_cosine: float):
-    """Links between the two sides of a block: per vector their number and one vector of the same group.
+def _linked(x: np.ndarray, y: np.ndarray, across: np.ndarray | None, min_cosine: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Positions of linked unit rows of ``x`` and ``y``, in parts.
 
-    ``left`` rows are guests and rows outside the core; ``right`` rows live in the cell.  Two vectors
-    outside the core meet twice, once on either side, so there only the left one counts.  Vectors that
-    visit each other's cells count in the lower cell.
-    """
-    def run(block: pa.Table) -> pa.Table:
-        left = block.filter(block["left"]).combine_chunks()
-        right = block.filter(pa.compute.invert(block["left"])).combine_chunks()
-        if not len(left) or not len(right):
-            return LINKS.empty_table()
-        cell = block["cell"][0].as_py()
-        ids = [t["vec_id"].to_numpy() for t in (left, right)]
-        x, y = (unit_rows(t["vector"].combine_chunks()) for t in (left, right))
-        a, b = np.nonzero(x @ y.T >= min_cosine)
-        home, core = left["home"].to_numpy(), right["core"].to_numpy()
-        other = ids[0][a] != ids[1][b]
-        guests = home[a] != cell
-        visits = right["visits"].combine_chunks()
-        seen = np.zeros((len(right), cells), bool)
-        seen[np.repeat(np.arange(len(right)), np.diff(visits.offsets.to_numpy())), visits.flatten().field("cell").to_numpy()] = True
-        counts = other & ~(guests & seen[b, home[a]] & (home[a] < cell))
-        a, b = a[counts], b[counts]
-        both = guests[counts] | core[b]
-        n = np.concatenate([np.bincount(a, minlength=len(left)), np.bincount(b[both], minlength=len(right))])
-        root = smallest_reachable(len(n), a, b + len(left))
-        ids, some = np.concatenate(ids), np.flatnonzero((n > 0) | (root != np.arange(len(n))))
-        return pa.table([ids[some], n[some], ids[root[some]]], schema=LINKS)
+    ``across`` is the direction from the centre of ``y`` to that of ``x``.  Only rows whose distances to the plane
+    between the centres add up to little enough are multiplied."""
+    dx, dy = (np.zeros(len(x)), np.zeros(len(y))) if across is None else (x @ across, -(y @ across))
+    rows, columns = np.argsort(dx), np.argsort(dy)
+    x, dx, y, dy = x[rows], dx[rows], y[columns], dy[columns]
+    reach = math.sqrt(2 - 2 * min_cosine) + EPS
+    for at in range(0, len(x), PART_ROWS):
+        near = np.searchsorted(dy, reach - dx[at], "right")
+        if not near:
+            return
+        a, b = np.nonzero(x[at : at + PART_ROWS] @ y[:near].T >= min_cosine)
+        if len(a):
+            yield rows[a + at], columns[b]
 
-    return run
 
+def _compare(folder: str, centres: np.ndarray, min_cosine: float):
+    """Links between stored blocks: per vector their number and one vector of the same group."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        storage, top = file_system(folder)
+
+        def block(number: int) -> tuple[np.ndarray, np.ndarray]:
+            rows = parquet.read_table(f"{top}/block={number}", filesystem=storage, partitioning=None, columns=["vec_id", "vector"])
+            return rows["vec_id"].to_numpy(), unit_rows(rows["vector"].combine_chunks())
+
+        for task in (t for batch in batches for t in batch.to_pylist()):
+            ids, x = block(task["block"])
+            for other in task["others"]:
+                same = other["block"] == task["block"]
+                other_ids, y = (ids, x) if same else block(other["block"])
+                across = centres[task["home"]] - centres[other["home"]]
+                length = np.linalg.norm(across)
+                both = np.concatenate([ids, other_ids])
+                n, ties = np.zeros(len(both), np.int64), []
+                for a, b in _linked(x, y, across / length if length > EPS else None, min_cosine):
+                    counts = (ids[a] != other_ids[b]) & (not same or a < b)
+                    a, b = a[counts], b[counts] + len(ids)
+                    n += np.bincount(a, minlength=len(n)) + np.bincount(b, minlength=len(n))
+                    root = smallest_reachable(len(n), a, b)
+                    ties.append(np.stack([np.arange(len(n)), root])[:, root != np.arange(len(n))])
+                if n.any():
+                    root, some = smallest_reachable(len(n), *np.concatenate(ties, axis=1)), np.flatnonzero(n)
+                    yield pa.RecordBatch.from_arrays([pa.array(both[some]), pa.array(n[some]), pa.array(both[root[some]])], ["vec_id", "n", "other"])
 
-LINKS = pa.schema([("vec_id", pa.int64()), ("n", pa.int64()), ("other", pa.int64())])
+    return run
 
 
 def near_vectors(vectors: DataFrame, min_cosine: float = MIN_COSINE, id_col: str = "vec_id", vector_col: str = "embedding") -> DataFrame:
@@ -144,50 +146,33 @@ def near_vectors(vectors: DataFrame, min_cosine: float = MIN_COSINE, id_col: str
                                                           component.eqNullSafe(F.col("vec_id")).alias("kept"))
     if not lengths:
         return every.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"), F.lit(True).alias("kept"))
-    usable = usable.distinct()
+    spark, usable = vectors.sparkSession, usable.distinct()
     cells = max(1, min(MAX_CELLS, lengths[0]["count"] // CELL_ROWS))
     sample = usable.select("vector").orderBy(F.xxhash64("vec_id"), "vec_id").limit(SAMPLE_ROWS).toArrow()["vector"].combine_chunks()
     centres = spherical_kmeans(unit_rows(sample), cells)
     kind = usable.schema["vector"].dataType.simpleString()
-    placed = cut_lineage(map_batches(usable, _place(centres, min_cosine),
-                                     f"vec_id long, vector {kind}, home int, core boolean, near boolean, visits array<struct<cell:int,near:boolean>>"))
-
-    # A row per cell: its core, and how many blocks its sides need.
-    core = F.col("core")
-    homes = placed.groupBy(F.col("home").alias("cell")).agg(
-        F.count_if(core).alias("core"), F.min(F.when(core, F.col("vec_id"))).alias("first"), F.count_if(~core).alias("rest"),
-        F.count_if(~core & F.col("near")).alias("near")).collect()
-    guests = {r["cell"]: r for r in placed.select(F.inline("visits")).groupBy("cell").agg(F.count("*").alias("all"), F.count_if("near").alias("near")).collect()}
-    blocks = lambda n: -(-n // BLOCK_ROWS)
-    plan = []
-    for r in homes:
-        g = guests.get(r["cell"])
-        plan.append((r["cell"], r["core"], r["first"], blocks(r["rest"] + (g["all"] if g else 0)), blocks(r["rest"]),
-                     blocks(r["near"] + (g["near"] if g else 0)), blocks(r["core"])))
-    plan = F.broadcast(vectors.sparkSession.createDataFrame(  # a row per cell, so at most MAX_CELLS
-        plan, "cell int, core_rows long, core_first long, left_rest int, right_rest int, left_core int, right_core int"))
-
-    def side(rows: DataFrame, left: bool, against_core: bool) -> DataFrame:
-        """Rows dealt to blocks: each goes to one part of its own side, with every part of the other."""
-        kind = "core" if against_core else "rest"
-        own, other = (f"left_{kind}", f"right_{kind}") if left else (f"right_{kind}", f"left_{kind}")
-        part = F.pmod(F.xxhash64("vec_id"), F.col(own)).cast("int")
-        parts = F.explode(F.when(F.col(other) > 0, F.sequence(F.lit(0), F.col(other) - 1)))
-        spread = rows.join(plan, "cell").where(F.col(own) > 0).select("*", part.alias("own"), parts.alias("others"))
-        i, j = ("own", "others") if left else ("others", "own")
-        return spread.select("cell", F.lit(against_core).alias("against_core"), F.col(i).alias("i"), F.col(j).alias("j"),
-                             F.lit(left).alias("left"), "vec_id", "vector", "home", "core", "visits")
-
-    own = placed.withColumn("cell", F.col("home"))
-    no_visits = F.array().cast("array<struct<cell:int,near:boolean>>")
-    visiting = placed.select("vec_id", "vector", "home", "core", no_visits.alias("visits"), F.inline("visits").alias("cell", "near"))
-    left = own.where(~core).unionByName(visiting, allowMissingColumns=True)
-    sides = [side(left, True, False), side(own.where(~core), False, False), side(left.where("near"), True, True), side(own.where(core), False, True)]
-    ship_code(vectors.sparkSession)
-    links = cut_lineage(reduce(DataFrame.unionByName, sides).groupBy("cell", "against_core", "i", "j")
-                        .applyInArrow(_compare(len(centres), min_cosine), "vec_id long, n long, other long"))
-    in_core = own.where(core).join(plan, "cell").select("vec_id", (F.col("core_rows") - 1).alias("n"), F.col("core_first").alias("other"))
-    links = links.unionByName(in_core)
+    placed = map_batches(usable, _place(centres, min_cosine), f"vec_id long, vector {kind}, home int, core boolean")
+
+    # Every cell is stored once, in blocks of bounded size; tasks read the blocks that they compare.
+    parts = placed.groupBy("home", "core").agg(F.ceil(F.count("*") / BLOCK_ROWS).alias("parts")).collect()
+    parts = F.broadcast(spark.createDataFrame(parts, "home int, core boolean, parts long"))  # two rows per cell, so at most 2 * MAX_CELLS
+    part = F.pmod(F.xxhash64("vec_id"), F.coalesce("parts", F.lit(1)))
+    number = (part * MAX_CELLS + F.col("home")) * 2 + F.col("core").cast("int")
+    folder = f"{checkpoint_dir(spark)}/{uuid.uuid4().hex}"
+    (placed.join(parts, ["home", "core"], "left").select("vec_id", "vector", "home", "core", number.alias("block"))
+     .repartition("block").write.partitionBy("block").parquet(folder))
+    stored = spark.read.schema("vec_id long, home int, core boolean, block long").parquet(folder)
+    blocks = cut_lineage(stored.select("block", "home", "core").distinct())
+    other = blocks.select(*(F.col(c).alias(f"other_{c}") for c in blocks.columns))
+    in_one_core = F.col("core") & F.col("other_core") & (F.col("home") == F.col("other_home"))  # all linked
+    pairs = blocks.join(F.broadcast(other), (F.col("block") <= F.col("other_block")) & ~in_one_core)
+    pairs = pairs.groupBy("block", "home", F.pmod(F.xxhash64("other_block"), F.ceil(F.lit(blocks.count() / TASK_BLOCKS))).alias("part")).agg(
+        F.collect_list(F.struct(F.col("other_block").alias("block"), F.col("other_home").alias("home"))).alias("others"))
+    tasks = 8 * spark.sparkContext.defaultParallelism
+    links = cut_lineage(map_batches(pairs.select("block", "home", "others").repartition(tasks), _compare(folder, centres, min_cosine), "vec_id long, n long, other long"))
+    cores = stored.where("core")
+    sizes = cores.groupBy("home").agg((F.count("*") - 1).alias("n"), F.min("vec_id").alias("other"))
+    links = links.unionByName(cores.join(F.broadcast(sizes), "home").select("vec_id", "n", "other"))  # a row per cell
 
     counts = links.groupBy("vec_id").agg(F.sum("n").alias("n_links"))
     components = connected_components(links.select("vec_id", "other")).withColumnRenamed("node", "vec_id")

@@ -1,6 +1,7 @@
 """Near-duplicate operators against brute force, on texts and vectors invented for the tests."""
 
 import random
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -159,3 +160,17 @@ def test_shingles_around_very_long_words(before):
     for words in ([*some(before), blob, *some(300_000)], [*some(before), blob, *some(2), blob, "end"], [*some(before), blob]):
         text = " ".join(words)
         assert set(np.concatenate(list(_shingles(text))).tolist()) == set(shingle_hashes(text.encode()).tolist())
+
+
+def test_disk_use_does_not_grow_with_the_cells_that_vectors_are_near(spark, monkeypatch):
+    monkeypatch.setattr(embedding_dedup, "CELL_ROWS", 50)
+    rows = np.random.default_rng(3).normal(size=(4000, 64)).astype(np.float32)
+    vectors = spark.createDataFrame([(i, r.tolist()) for i, r in enumerate(rows)], "vec_id long, embedding array<float>")
+    folders = [f.getPath() for f in spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirs()]
+
+    def used():
+        return sum(f.stat().st_size for folder in folders for f in Path(folder).rglob("*/*") if f.exists())
+
+    before = used()
+    assert near_vectors(vectors).where("kept").count() == 4000
+    assert used() - before < 5 * rows.nbytes
