@@ -1,6 +1,9 @@
 """Near-duplicate operators against brute force, on texts and vectors invented for the tests."""
 
+import contextlib
+import os
 import random
+import threading
 from pathlib import Path
 
 import numpy as np
@@ -168,9 +171,21 @@ def test_disk_use_does_not_grow_with_the_cells_that_vectors_are_near(spark, monk
     vectors = spark.createDataFrame([(i, r.tolist()) for i, r in enumerate(rows)], "vec_id long, embedding array<float>")
     folders = [f.getPath() for f in spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirs()]
 
-    def used():
-        return sum(f.stat().st_size for folder in folders for f in Path(folder).rglob("*/*") if f.exists())
+    def used():  # shuffle files go as soon as they are not needed
+        return sum(os.path.getsize(f) for folder in folders for f in Path(folder).glob("*/shuffle_*.data") if os.path.exists(f))
 
-    before = used()
-    assert near_vectors(vectors).where("kept").count() == 4000
-    assert used() - before < 5 * rows.nbytes
+    sizes, over = [used()], threading.Event()
+
+    def watch():
+        while not over.wait(0.02):
+            with contextlib.suppress(OSError):
+                sizes.append(used())
+
+    watcher = threading.Thread(target=watch)
+    watcher.start()
+    try:
+        assert near_vectors(vectors).where("kept").count() == 4000
+    finally:
+        over.set()
+        watcher.join()
+    assert max(sizes) - sizes[0] < 5 * rows.nbytes
