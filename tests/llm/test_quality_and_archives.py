@@ -86,3 +86,10 @@ def test_zip64_directory():
     assert len(members) == 70_001 and members[-1].name == "last" and members[-1].size == 7
     at = member_start(out, members[-1])
     assert out.getvalue()[at : at + 7] == b"payload"
+
+
+def test_archives_on_a_cluster_with_the_default_warehouse(spark, small, monkeypatch, tmp_path):
+    from chargeline.llm.web_archive import archived_pages
+    from clusters import assert_runs_on_cluster
+
+    assert_runs_on_cluster(spark, monkeypatch, tmp_path, archived_pages, small)
