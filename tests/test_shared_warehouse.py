@@ -2,11 +2,12 @@
 
 import pytest
 
-from chargeline.plans import release
+from chargeline.plans import pipeline, release
 from clusters import assert_runs_on_cluster
 
 JOBS = [
     (release.anonymous_vehicle_release, None),
+    (pipeline.bronze_ingest, pipeline.BRONZE_INGEST_SQL),
 ]
 
 
