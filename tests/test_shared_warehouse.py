@@ -8,6 +8,7 @@ from clusters import assert_runs_on_cluster
 JOBS = [
     (release.anonymous_vehicle_release, None),
     (pipeline.bronze_ingest, pipeline.BRONZE_INGEST_SQL),
+    (pipeline.approvals_silver_build, pipeline.APPROVALS_SILVER_BUILD_SQL),
 ]
 
 
