@@ -2,13 +2,14 @@
 
 import pytest
 
-from chargeline.plans import pipeline, release
+from chargeline.plans import periods, pipeline, release
 from clusters import assert_runs_on_cluster
 
 JOBS = [
     (release.anonymous_vehicle_release, None),
     (pipeline.bronze_ingest, pipeline.BRONZE_INGEST_SQL),
     (pipeline.approvals_silver_build, pipeline.APPROVALS_SILVER_BUILD_SQL),
+    (periods.distinct_vehicles_any_period, None),
 ]
 
 
