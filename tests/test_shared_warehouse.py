@@ -2,7 +2,7 @@
 
 import pytest
 
-from chargeline.plans import periods, pipeline, release
+from chargeline.plans import periods, pipeline, release, serving
 from clusters import assert_runs_on_cluster
 
 JOBS = [
@@ -11,6 +11,7 @@ JOBS = [
     (pipeline.approvals_silver_build, pipeline.APPROVALS_SILVER_BUILD_SQL),
     (periods.distinct_vehicles_any_period, None),
     (pipeline.cast_reject_rows, pipeline.CAST_REJECT_ROWS_SQL),
+    (serving.dashboard_panels, None),
 ]
 
 
