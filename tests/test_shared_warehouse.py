@@ -3,6 +3,7 @@
 import pytest
 
 from chargeline.plans import periods, pipeline, release, serving
+from chargeline.streaming import documents
 from clusters import assert_runs_on_cluster
 
 JOBS = [
@@ -12,6 +13,7 @@ JOBS = [
     (periods.distinct_vehicles_any_period, None),
     (pipeline.cast_reject_rows, pipeline.CAST_REJECT_ROWS_SQL),
     (serving.dashboard_panels, None),
+    (documents.document_stream_ingest, documents.DOCUMENT_STREAM_INGEST_SQL),
 ]
 
 
