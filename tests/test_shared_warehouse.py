@@ -2,7 +2,7 @@
 
 import pytest
 
-from chargeline.plans import periods, pipeline, release, serving
+from chargeline.plans import archive, periods, pipeline, release, serving
 from chargeline.streaming import documents
 from clusters import assert_runs_on_cluster
 
@@ -14,6 +14,7 @@ JOBS = [
     (pipeline.cast_reject_rows, pipeline.CAST_REJECT_ROWS_SQL),
     (serving.dashboard_panels, None),
     (documents.document_stream_ingest, documents.DOCUMENT_STREAM_INGEST_SQL),
+    (archive.gold_by_snapshot, archive.GOLD_BY_SNAPSHOT_SQL),
 ]
 
 
