@@ -15,6 +15,7 @@ JOBS = [
     (serving.dashboard_panels, None),
     (documents.document_stream_ingest, documents.DOCUMENT_STREAM_INGEST_SQL),
     (archive.gold_by_snapshot, archive.GOLD_BY_SNAPSHOT_SQL),
+    (serving.gold_export_reconcile, serving.GOLD_EXPORT_RECONCILE_SQL),
 ]
 
 
