@@ -16,6 +16,7 @@ JOBS = [
     (documents.document_stream_ingest, documents.DOCUMENT_STREAM_INGEST_SQL),
     (archive.gold_by_snapshot, archive.GOLD_BY_SNAPSHOT_SQL),
     (serving.gold_export_reconcile, serving.GOLD_EXPORT_RECONCILE_SQL),
+    (pipeline.layer_schema_merge, pipeline.LAYER_SCHEMA_MERGE_SQL),
 ]
 
 
