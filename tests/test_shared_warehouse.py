@@ -17,6 +17,7 @@ JOBS = [
     (archive.gold_by_snapshot, archive.GOLD_BY_SNAPSHOT_SQL),
     (serving.gold_export_reconcile, serving.GOLD_EXPORT_RECONCILE_SQL),
     (pipeline.layer_schema_merge, pipeline.LAYER_SCHEMA_MERGE_SQL),
+    (pipeline.gold_publish, pipeline.GOLD_PUBLISH_SQL),
 ]
 
 
