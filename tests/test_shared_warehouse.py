@@ -3,7 +3,7 @@
 import pytest
 
 from chargeline.plans import archive, periods, pipeline, release, serving
-from chargeline.streaming import documents
+from chargeline.streaming import documents, notices
 from clusters import assert_runs_on_cluster
 
 JOBS = [
@@ -18,6 +18,7 @@ JOBS = [
     (serving.gold_export_reconcile, serving.GOLD_EXPORT_RECONCILE_SQL),
     (pipeline.layer_schema_merge, pipeline.LAYER_SCHEMA_MERGE_SQL),
     (pipeline.gold_publish, pipeline.GOLD_PUBLISH_SQL),
+    (notices.notice_bursts, notices.NOTICE_BURSTS_SQL),
 ]
 
 
