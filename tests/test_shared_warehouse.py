@@ -19,6 +19,7 @@ JOBS = [
     (pipeline.layer_schema_merge, pipeline.LAYER_SCHEMA_MERGE_SQL),
     (pipeline.gold_publish, pipeline.GOLD_PUBLISH_SQL),
     (notices.notice_bursts, notices.NOTICE_BURSTS_SQL),
+    (notices.notice_daily_counts, notices.NOTICE_DAILY_COUNTS_SQL),
 ]
 
 
