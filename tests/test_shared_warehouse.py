@@ -20,6 +20,7 @@ JOBS = [
     (pipeline.gold_publish, pipeline.GOLD_PUBLISH_SQL),
     (notices.notice_bursts, notices.NOTICE_BURSTS_SQL),
     (notices.notice_daily_counts, notices.NOTICE_DAILY_COUNTS_SQL),
+    (pipeline.layered_refresh, pipeline.LAYERED_REFRESH_SQL),
 ]
 
 
