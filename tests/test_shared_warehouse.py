@@ -21,6 +21,7 @@ JOBS = [
     (notices.notice_bursts, notices.NOTICE_BURSTS_SQL),
     (notices.notice_daily_counts, notices.NOTICE_DAILY_COUNTS_SQL),
     (pipeline.layered_refresh, pipeline.LAYERED_REFRESH_SQL),
+    (notices.notice_stream_apply, notices.NOTICE_STREAM_APPLY_SQL),
 ]
 
 
