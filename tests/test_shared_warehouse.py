@@ -22,6 +22,7 @@ JOBS = [
     (notices.notice_daily_counts, notices.NOTICE_DAILY_COUNTS_SQL),
     (pipeline.layered_refresh, pipeline.LAYERED_REFRESH_SQL),
     (notices.notice_stream_apply, notices.NOTICE_STREAM_APPLY_SQL),
+    (notices.notice_stream_dedup, notices.NOTICE_STREAM_DEDUP_SQL),
 ]
 
 
