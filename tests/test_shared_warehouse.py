@@ -25,6 +25,7 @@ JOBS = [
     (notices.notice_stream_dedup, notices.NOTICE_STREAM_DEDUP_SQL),
     (pipeline.rule_violation_rows, pipeline.RULE_VIOLATION_ROWS_SQL),
     (archive.silver_all_snapshots, archive.SILVER_ALL_SNAPSHOTS_SQL),
+    (documents.snapshot_arrival_monitor, documents.SNAPSHOT_ARRIVAL_MONITOR_SQL),
 ]
 
 
