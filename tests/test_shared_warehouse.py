@@ -2,7 +2,7 @@
 
 import pytest
 
-from chargeline.plans import archive, periods, pipeline, release, serving
+from chargeline.plans import archive, history, periods, pipeline, release, serving
 from chargeline.streaming import documents, notices
 from clusters import assert_runs_on_cluster
 
@@ -26,6 +26,7 @@ JOBS = [
     (pipeline.rule_violation_rows, pipeline.RULE_VIOLATION_ROWS_SQL),
     (archive.silver_all_snapshots, archive.SILVER_ALL_SNAPSHOTS_SQL),
     (documents.snapshot_arrival_monitor, documents.SNAPSHOT_ARRIVAL_MONITOR_SQL),
+    (history.vehicle_current_merge, history.VEHICLE_CURRENT_MERGE_SQL),
 ]
 
 
