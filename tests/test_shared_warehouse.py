@@ -27,6 +27,7 @@ JOBS = [
     (archive.silver_all_snapshots, archive.SILVER_ALL_SNAPSHOTS_SQL),
     (documents.snapshot_arrival_monitor, documents.SNAPSHOT_ARRIVAL_MONITOR_SQL),
     (history.vehicle_current_merge, history.VEHICLE_CURRENT_MERGE_SQL),
+    (history.vehicle_history_periods, history.VEHICLE_HISTORY_PERIODS_SQL),
 ]
 
 
