@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from chargeline.session import lake_path
-from chargeline.sources.exports import CHANGE_NOTICES, EXPORT_DOCUMENTS
+from chargeline.sources.exports import CHANGE_NOTICES, EXPORT_DOCUMENTS, read_nested_rows_singly
 
 
 def file_stream(spark: SparkSession, folder: str, schema: T.StructType, file_pattern: str,
@@ -35,6 +35,7 @@ def feed_location(spark: SparkSession, tables_dir: str, name: str) -> tuple[str,
 
 
 def document_stream(spark: SparkSession, tables_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    read_nested_rows_singly(spark)
     folder, pattern = feed_location(spark, tables_dir, "export_documents")
     return file_stream(spark, folder, EXPORT_DOCUMENTS, pattern, max_files_per_trigger)
 

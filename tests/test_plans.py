@@ -3,6 +3,7 @@ broadcast, and no Python runs per row."""
 
 from chargeline.plans import dashboard, history, pipeline
 from chargeline.plans.vehicles import snapshot_documents
+from chargeline.sources.exports import read_export_documents
 
 
 def _plan(df) -> str:
@@ -18,6 +19,13 @@ def test_snapshot_filter_is_pushed_to_the_scan(spark, small):
     assert "PushedFilters: [IsNotNull(snapshot_id), EqualTo(snapshot_id," in plan
 
 
+def test_documents_are_not_read_in_batches(spark, small):
+    """A batch of thousands of documents, with hundreds of records each, does not fit into an executor's memory."""
+    spark.conf.unset("spark.sql.parquet.enableNestedColumnVectorizedReader")
+    plan = _plan(read_export_documents(spark, small).select("data"))
+    assert "Batched: false" in plan
+
+
 def test_top_k_plans_take_ordered(spark, small):
     plan = _plan(dashboard.top_makes_by_range(spark, small))
     assert "TakeOrderedAndProject" in plan
