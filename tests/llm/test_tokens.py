@@ -1,5 +1,7 @@
 """Token operators against the tokenizers library, on texts invented for the tests."""
 
+import json
+
 import numpy as np
 import pytest
 from tokenizers import Tokenizer
@@ -9,7 +11,7 @@ from chargeline.llm.bpe import BYTE_TOKENIZER, BytePairEncoder, decode_ids, enco
 from chargeline.llm.packing import TierPacker, pack_documents, step_groups
 from chargeline.llm.token_archive import read_token_archives, write_token_archives
 from chargeline.llm.token_counts import LongestMatch, count_tokens
-from chargeline.llm.tokenizer import WORD_TOKENIZER, read_tokenizer, word_encoder
+from chargeline.llm.tokenizer import LETTERS, MARKS, PLAIN_WORD, WORD_TOKENIZER, read_tokenizer, word_encoder
 
 TEXTS = [None, "", " ", "One text, and ONE more.\n\nIt's 12 o'clock!", "a  b\t\tc \x85 d\x1ce   ", "été ΑΣ Σ 日本語 ́x",
          "<|endoftext|>tail<|endoftext|>", "aaaaaaaaaaaaaaaaaaaaaaaaa", "the same text", "the same text", "word " * 3000, "x" * 5000]
@@ -36,6 +38,20 @@ def test_pieces_give_the_ids_of_whole_texts(monkeypatch):
         assert [i.tolist() for i in pairs.encode(TEXTS)] == library(BYTE_TOKENIZER)
 
 
+@pytest.mark.parametrize("cut", [None, "[a-m]+"])
+def test_plain_words_get_the_ids_of_the_whole_tokenizer(cut):
+    definition = json.loads(read_tokenizer(WORD_TOKENIZER))
+    if cut:  # a tokenizer that cuts within words
+        definition["pre_tokenizer"]["pretokenizers"].insert(0, {"type": "Split", "pattern": {"Regex": cut}, "behavior": "Isolated", "invert": False})
+    definition, rng = json.dumps(definition), np.random.default_rng(1)
+    plain = ["".join(rng.choice(list(LETTERS), n)) + m for n in range(1, 12) for m in ["", *MARKS]]
+    other = ["", "don't", "J\u030c", "a\u0301.", "x..", "(x)", "12.", "ªº", "Σ", "İ", "a\tb", "a.b"]
+    assert all(map(PLAIN_WORD.fullmatch, plain)) and not any(map(PLAIN_WORD.fullmatch, other))
+    words = [w for pair in zip(plain, other * 6, strict=False) for w in pair]
+    expected = [e.ids for e in Tokenizer.from_str(definition).encode_batch(words, add_special_tokens=False)]
+    assert list(word_encoder.__wrapped__(definition).encode(words)) == expected
+
+
 def test_bpe_round_trip(spark, docs):
     definition = read_tokenizer(BYTE_TOKENIZER)
     encoded = encode_texts(docs, definition)
