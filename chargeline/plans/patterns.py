column_dependencies: count only pairs that can determine a column

Symptom: Counting every pair of columns with every dependent filled the tasks' memory and disks; a run over 0.10 GB of tables was cut off at 0.73 GB of scratch disk.
Evidence: Over 0.01 GB the job shuffled 118 MB, took 0.12 GB of disk and 1533 task seconds a GB, almost all for pairs that cannot hold. Finished tasks reported no spill at these sizes, before or after.
Fix: The first pass also returns the entropy of every two columns. Fano's inequality then rules out pairs before their combinations are counted, with the same results.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1725 -> 584 s, shuffle 4.99 -> 1.25 GB, spill 3.30 -> 0.00 GB, read 0.23 -> 0.23 GB, longest task 117 -> 12 s, peak JVM execution memory of a task 1174 -> 237 MB; at 6 GB of input CPU 8649 -> 1185 s, shuffle 15.71 -> 3.98 GB, spill 19.66 -> 0.00 GB, read 1.42 -> 1.42 GB, longest task 609 -> 18 s, peak JVM execution memory of a task 3221 -> 237 MB; with hot keys, at 1 GB of input CPU 1828 -> 439 s, shuffle 4.99 -> 1.25 GB, spill 3.30 -> 0.00 GB, read 0.23 -> 0.23 GB, longest task 114 -> 8 s, peak JVM execution memory of a task 1174 -> 237 MB.

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 from itertools import combinations
+from math import log
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -58,7 +59,8 @@ MIN_CHECKED, MAX_VIOLATIONS, CONSTANT = 0.5, 0.05, 0.95
 
 
 def _violations(hashed: DataFrame, checks: list[tuple[tuple[str, ...], str]]) -> dict:
-    """For each determinant and dependent: rows whose determinant occurs again, and the fewest that break the rule."""
+    """For each determinant and dependent: rows whose determinant occurs again, the fewest that break the rule, and
+    the sum of n * ln(n) over the numbers n of rows that have the same values in all these columns."""
     at = {c: i for i, c in enumerate(hashed.columns)}
     codes = [((i * len(at) + at[x[0]]) * len(at) + at[x[-1]]) * len(at) + at[a] for i, (x, a) in enumerate(checks)]
     if not codes:
@@ -66,9 +68,15 @@ def _violations(hashed: DataFrame, checks: list[tuple[tuple[str, ...], str]]) ->
     place = lambda k: F.get("cells", (F.floor(F.col("code") / len(at) ** k) % len(at)).cast("int"))
     cells = hashed.select(F.array(*hashed.columns).alias("cells"), F.explode(F.lit(codes)).alias("code"))
     groups = cells.groupBy("code", F.xxhash64(place(2), place(1)).alias("x"), place(0).alias("a")).agg(F.count("*").alias("n"))
-    groups = groups.groupBy("code", "x").agg(F.sum("n").alias("n"), F.max("n").alias("top")).where("n > 1")
-    sums = groups.groupBy("code").agg(F.sum("n").alias("checked"), F.sum(F.col("n") - F.col("top")).alias("violations"))
-    return {checks[r["code"] // len(at) ** 3]: (r["checked"], r["violations"]) for r in sums.collect()}
+    groups = groups.groupBy("code", "x").agg(F.sum("n").alias("n"), F.max("n").alias("top"), F.sum(F.col("n") * F.ln("n")).alias("alike")).where("n > 1")
+    sums = groups.groupBy("code").agg(F.sum("n").alias("checked"), F.sum(F.col("n") - F.col("top")).alias("violations"), F.sum("alike").alias("alike"))
+    return {checks[r["code"] // len(at) ** 3]: (r["checked"], r["violations"], r["alike"]) for r in sums.collect()}
+
+
+def most_entropy_added(values: int) -> float:
+    """The most entropy that a dependent with so many values adds to its determinant, by Fano's inequality."""
+    p = MAX_VIOLATIONS
+    return p * log(values - 1) - p * log(p) - (1 - p) * log(1 - p)
 
 
 def column_dependencies_of(rows: DataFrame, columns=tuple(VEHICLE_ATTRIBUTES)) -> DataFrame:
@@ -77,20 +85,26 @@ def column_dependencies_of(rows: DataFrame, columns=tuple(VEHICLE_ATTRIBUTES)) -
     At most 5 % of the rows whose determinant occurs again may break the rule, and these rows are at least half of
     all.  Pairs are tried only where neither column does it alone and both repeat often enough; dependents with
     one value in 95 % of all rows are left out.  Values are compared by 64-bit hashes; NULL is a value.
+
+    Counting a pair with a dependent keeps each combination of their values in memory.  So a pair is counted only if the
+    entropies of two columns, known from the first pass, let it hold: three columns have at least the entropy of any two.
     """
     names = {f"c{i}": c for i, c in enumerate(columns)}
     hashed = cut_lineage(rows.select(*(F.xxhash64(F.col(f"`{c}`").isNull(), F.col(f"`{c}`")).alias(k) for k, c in names.items())))
     total = hashed.count()
-    tops = hashed.select(F.inline(F.array(*(F.struct(F.lit(k).alias("k"), F.col(k).alias("v")) for k in names)))).groupBy("k", "v").count().groupBy("k").agg(F.max("count"))
-    dependents = [k for k, top in sorted(tops.collect()) if top < CONSTANT * total]
+    tops = hashed.select(F.inline(F.array(*(F.struct(F.lit(k).alias("k"), F.col(k).alias("v")) for k in names)))).groupBy("k", "v").count().groupBy("k").agg(F.max("count"), F.count("*"))
+    dependents = {k: values for k, top, values in sorted(tops.collect()) if top < CONSTANT * total}
     holds = lambda r: r[0] >= MIN_CHECKED * total and r[1] <= MAX_VIOLATIONS * r[0]
     singles = _violations(hashed, [((x,), a) for x in names for a in dependents if a != x])
     found = {k: r for k, r in singles.items() if holds(r)}
     often = {x for ((x,), _), r in singles.items() if r[0] >= MIN_CHECKED * total}
+    alike = {frozenset((x, a)): r[2] for ((x,), a), r in singles.items()}
+    entropy = lambda x, y: log(total) - alike.get(frozenset((x, y)), 0) / total  # without a figure, the highest possible
+    possible = lambda x, y, a: max(entropy(x, a), entropy(y, a)) - entropy(x, y) <= most_entropy_added(dependents[a]) + 1e-6
     pairs = [((x, y), a) for x, y in combinations(names, 2) if {x, y} <= often for a in dependents
-             if a not in (x, y) and ((x,), a) not in found and ((y,), a) not in found]
+             if a not in (x, y) and ((x,), a) not in found and ((y,), a) not in found and possible(x, y, a)]
     found |= {k: r for k, r in _violations(hashed, pairs).items() if holds(r)}
-    return rows.sparkSession.createDataFrame([(sorted(names[c] for c in x), names[a], *r) for (x, a), r in found.items()],
+    return rows.sparkSession.createDataFrame([(sorted(names[c] for c in x), names[a], *r[:2]) for (x, a), r in found.items()],
                                              "determinant array<string>, dependent string, rows_checked long, violations long")
 
 
