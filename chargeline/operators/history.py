snapshot_diff: shuffle a hash of the attributes instead of their values

Symptom: Comparing monthly snapshots shuffled three times as much as it read.
Evidence: Over 0.10 GB the job shuffled 311 MB, half to choose each vehicle's copy in a snapshot and half to put its snapshots side by side. All 16 attributes travelled both times, only to be compared.
Fix: The attributes are reduced to one 64-bit hash, in which NULL is a value, before the first shuffle. The jobs for moves and deregistrations now shuffle just the column that they use.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 594 -> 447 s, shuffle 4.09 -> 0.67 GB, spill 0.00 -> 0.00 GB, read 1.08 -> 1.08 GB, longest task 26 -> 30 s, peak JVM execution memory of a task 503 -> 235 MB; at 6 GB of input CPU 2190 -> 1474 s, shuffle 26.32 -> 4.44 GB, spill 0.00 -> 0.00 GB, read 6.54 -> 6.54 GB, longest task 24 -> 21 s, peak JVM execution memory of a task 671 -> 302 MB; with hot keys, at 1 GB of input CPU 564 -> 445 s, shuffle 4.09 -> 0.67 GB, spill 0.00 -> 0.00 GB, read 1.08 -> 1.08 GB, longest task 24 -> 22 s, peak JVM execution memory of a task 503 -> 235 MB.

@@ -26,6 +26,11 @@ def rows_equal(left: str, right: str, columns: Sequence[str]) -> Column:
     return cond
 
 
+def fingerprint(columns: Sequence[str]) -> Column:
+    """64-bit hash of all ``columns``, to compare rows without moving their values; NULL differs from every value."""
+    return F.xxhash64(*[part for c in columns for part in (_q(c).isNull(), _q(c))])
+
+
 def latest_per_key(df: DataFrame, key: str, order: Column, columns: Sequence[str],
                    extra: dict[str, Column] | None = None) -> DataFrame:
     """One row per ``key``: the ``columns`` of the row with the smallest ``order`` value, plus

@@ -8,10 +8,10 @@ When a snapshot lists a vehicle more than once, the copy in the file with the sm
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from chargeline.operators.history import latest_per_key, same_as_previous, validity_periods, with_neighbours
+from chargeline.operators.history import fingerprint, latest_per_key, same_as_previous, validity_periods, with_neighbours
 from chargeline.plans.vehicles import (EFFECTIVE_SILVER_ROWS_SQL, EFFECTIVE_SNAPSHOTS_SQL,
                                        FIRST_DELIVERIES_SQL, VEHICLE_ATTRIBUTES,
                                        effective_silver_rows, effective_snapshot_rows,
@@ -48,9 +48,11 @@ def keyed_effective_rows(spark: SparkSession, tables_dir: str, until=None, since
                 .join(idx, "as_of_date"))
 
 
-def snapshot_vehicles(spark: SparkSession, tables_dir: str, only: DataFrame | None = None) -> DataFrame:
+def snapshot_vehicles(spark: SparkSession, tables_dir: str, only: DataFrame | None = None,
+                      columns: dict[str, Column] | None = None) -> DataFrame:
     """One row per (effective snapshot, vehicle): ``as_of_date``, ``snap_idx``, the key and the
     16 attributes of the representing copy.  ``only`` limits it to the ``dol_vehicle_id`` of that frame.
+    ``columns`` are taken instead of the attributes, by name; only their values are then shuffled.
 
     The copy is chosen by an aggregate with map-side partial aggregation, so even an id
     repeated on a large share of the records reaches the shuffle as one row per partition;
@@ -60,11 +62,11 @@ def snapshot_vehicles(spark: SparkSession, tables_dir: str, only: DataFrame | No
     rows = keyed_effective_rows(spark, tables_dir)
     if only is not None:
         rows = rows.join(bounded_broadcast(only.select("dol_vehicle_id").distinct()), "dol_vehicle_id", "left_semi")
-    best = F.min_by(F.struct(*[F.col(f"`{c}`") for c in VEHICLE_ATTRIBUTES]),
-                    F.struct("source_path", "record_no"))
+    columns = columns or {c: F.col(f"`{c}`") for c in VEHICLE_ATTRIBUTES}
+    rows = rows.select("dol_vehicle_id", "snap_idx", "as_of_date", "source_path", "record_no", *[v.alias(c) for c, v in columns.items()])
+    best = F.min_by(F.struct(*[F.col(f"`{c}`") for c in columns]), F.struct("source_path", "record_no"))
     return (rows.groupBy("dol_vehicle_id", "snap_idx", "as_of_date").agg(best.alias("_b"))
-                .select("as_of_date", "snap_idx", "dol_vehicle_id",
-                        *[F.col(f"_b.`{c}`").alias(c) for c in VEHICLE_ATTRIBUTES]))
+                .select("as_of_date", "snap_idx", "dol_vehicle_id", *[F.col(f"_b.`{c}`").alias(c) for c in columns]))
 
 
 def latest_effective_as_of(spark: SparkSession, tables_dir: str, until=None):
@@ -132,9 +134,9 @@ def _last_idx(spark: SparkSession, tables_dir: str) -> int:
     return int(effective_index(spark, tables_dir).agg(F.max("snap_idx")).first()[0])
 
 
-def _neighbours(spark: SparkSession, tables_dir: str, columns) -> DataFrame:
-    rows = snapshot_vehicles(spark, tables_dir).select("dol_vehicle_id", "snap_idx", *[F.col(f"`{c}`") for c in columns])
-    return with_neighbours(rows, "dol_vehicle_id", columns, _last_idx(spark, tables_dir))
+def _neighbours(spark: SparkSession, tables_dir: str, columns: dict[str, Column]) -> DataFrame:
+    rows = snapshot_vehicles(spark, tables_dir, columns=columns).drop("as_of_date")
+    return with_neighbours(rows, "dol_vehicle_id", list(columns), _last_idx(spark, tables_dir))
 
 
 def _with_dates(df: DataFrame, spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -145,10 +147,10 @@ def snapshot_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per effective snapshot after the first: vehicles added, removed, changed, unchanged.
 
     A vehicle that leaves is counted in its last snapshot; the small table of months then moves
-    that count to the following one.
+    that count to the following one.  A vehicle's attributes are compared by a 64-bit hash of all of them.
     """
-    same, known = same_as_previous(VEHICLE_ATTRIBUTES), F.col("prev").isNotNull()
-    counts = _neighbours(spark, tables_dir, VEHICLE_ATTRIBUTES).groupBy("snap_idx").agg(
+    same, known = same_as_previous(["attributes"]), F.col("prev").isNotNull()
+    counts = _neighbours(spark, tables_dir, {"attributes": fingerprint(VEHICLE_ATTRIBUTES)}).groupBy("snap_idx").agg(
         F.count_if(~known).alias("added"), F.count_if("leaves").alias("leaving"),
         F.count_if(known & ~same).alias("changed"), F.count_if(same).alias("unchanged"))
     by_month = Window.orderBy("snap_idx")
@@ -191,7 +193,7 @@ def registration_cohort_retention(spark: SparkSession, tables_dir: str) -> DataF
 
 def deregistrations_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per month and vehicle type (from the previous listing), vehicles no longer listed."""
-    gone = _neighbours(spark, tables_dir, ["electric_vehicle_type"]).where("leaves")
+    gone = _neighbours(spark, tables_dir, {"electric_vehicle_type": F.col("electric_vehicle_type")}).where("leaves")
     counts = (gone.groupBy((F.col("snap_idx") + 1).alias("snap_idx"), "electric_vehicle_type")
                   .agg(F.count(F.lit(1)).alias("removed_vehicles")))
     return _with_dates(counts, spark, tables_dir).select("as_of_date", "electric_vehicle_type", "removed_vehicles")
@@ -199,7 +201,7 @@ def deregistrations_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def vehicle_moves(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per month, flows of vehicles between cities from the previous effective snapshot."""
-    moved = _neighbours(spark, tables_dir, ["city"]).where(F.col("prev").isNotNull() & ~same_as_previous(["city"]))
+    moved = _neighbours(spark, tables_dir, {"city": F.col("city")}).where(F.col("prev").isNotNull() & ~same_as_previous(["city"]))
     counts = (moved.groupBy("snap_idx", F.col("prev.city").alias("from_city"), F.col("city").alias("to_city"))
                    .agg(F.count(F.lit(1)).alias("vehicles")))
     return _with_dates(counts, spark, tables_dir).select("as_of_date", "from_city", "to_city", "vehicles")

@@ -1,6 +1,7 @@
 """Physical plans: filters reach the scan, top-k avoids a full sort, the city cut is
 broadcast, and no Python runs per row."""
 
+from chargeline.operators.history import fingerprint
 from chargeline.plans import dashboard, history, pipeline
 from chargeline.plans.vehicles import snapshot_documents
 from chargeline.sources.exports import read_export_documents
@@ -53,6 +54,20 @@ def test_history_has_no_python(spark, small):
     _no_python(_plan(history.snapshot_diff(spark, small)))
 
 
+def test_comparing_snapshots_shuffles_no_attributes(spark, small):
+    chosen = lambda df: [line for line in _plan(df).splitlines() if "min_by" in line]
+    assert all("city" in line for line in chosen(history.snapshot_vehicles(spark, small)))
+    assert chosen(history.snapshot_diff(spark, small)) and not [line for line in chosen(history.snapshot_diff(spark, small)) if "city" in line]
+
+
+def test_fingerprint_is_as_strict_as_comparing_values(spark):
+    rows = spark.createDataFrame([("x", None, 0.0), (None, "x", 0.0), ("x", "", 0.0), ("", "x", 0.0), ("x ", None, 0.0), (None, None, None),
+                                  ("x", None, None), ("x", None, float("nan"))], "a string, b string, c double")
+    assert rows.select(fingerprint(rows.columns)).distinct().count() == rows.count()
+    equal = spark.createDataFrame([(None, 0.0), (None, -0.0)], "a string, c double")
+    assert equal.select(fingerprint(equal.columns)).distinct().count() == 1
+
+
 def test_copy_choice_is_an_aggregate_not_a_window(spark, small):
     from chargeline.plans.vehicles import first_deliveries
     from chargeline.sources.exports import read_export_documents
