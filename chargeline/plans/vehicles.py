document_stream_ingest: read each batch of files twice instead of nine times

Symptom: Taking in new export files cost far more CPU time than flattening their records.
Evidence: Over 0.10 GB, 2448 documents were read nine times. Spark reads all columns of a micro-batch at each use, so every step of finding redelivered copies read all records again.
Fix: The four small columns that tell which files are new are stored first, and the search for copies uses them. The batch itself is then read once more, to flatten it.
Effect: at 1 GB of input CPU 1171 -> 591 s, shuffle 3.06 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 9.96 -> 2.41 GB, longest task 13 -> 24 s, peak JVM execution memory of a task 109 -> 436 MB; at 6 GB of input CPU 4563 -> 2257 s, shuffle 0.03 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 60.04 -> 14.62 GB, longest task 24 -> 24 s, peak JVM execution memory of a task 571 -> 571 MB; with hot keys, at 1 GB of input CPU 929 -> 583 s, shuffle 0.00 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 9.88 -> 2.41 GB, longest task 23 -> 23 s, peak JVM execution memory of a task 436 -> 436 MB.

@@ -120,16 +120,17 @@ def default_snapshot_id(spark: SparkSession, tables_dir: str) -> int:
     return int(row.snapshot_id)
 
 
-def first_deliveries(documents: DataFrame) -> DataFrame:
+def first_deliveries(documents: DataFrame, deliveries: DataFrame | None = None) -> DataFrame:
     """One document per (snapshot_id, source_path): earliest received_at, then lowest doc_id.
 
     The choice is an aggregate over the four small metadata columns, with map-side partial
     aggregation, so a path delivered very many times still costs one row per partition in the
     shuffle.  Redelivered copies are then removed with a broadcast anti-join when their number
     is proven small; otherwise the documents are semi-joined with the chosen ids (``doc_id``
-    is unique, so that join has no hot key).
+    is unique, so that join has no hot key).  ``deliveries`` are these columns of the same documents,
+    where reading them from ``documents`` would read the records too.
     """
-    meta = documents.select("doc_id", "snapshot_id", "source_path", "received_at")
+    meta = (documents if deliveries is None else deliveries).select("doc_id", "snapshot_id", "source_path", "received_at")
     chosen = (meta.groupBy("snapshot_id", "source_path")
                   .agg(F.min(F.struct("received_at", "doc_id")).alias("_first"))
                   .select(F.col("_first.doc_id").alias("doc_id")))

@@ -11,7 +11,7 @@ from pyspark.sql import types as T
 
 from chargeline.plans.archive import ALL_SILVER_COLUMNS, ALL_SILVER_ROWS_SQL
 from chargeline.plans.vehicles import VEHICLE_FIELDS, first_deliveries, silver_from_records, vehicle_records
-from chargeline.session import lake_path
+from chargeline.session import cut_lineage, lake_path
 from chargeline.sources.batches import folded_batches, read_batches, read_values, write_batch
 from chargeline.sources.exports import read_export_snapshots
 from chargeline.streaming.feeds import document_stream, run_available
@@ -40,18 +40,22 @@ def document_stream_ingest(spark: SparkSession, tables_dir: str, max_files_per_t
     paths that earlier batches have (looked up in the batch's own snapshots only) and flatten the
     rest.  Dates come from the snapshot list when the table is read, so a snapshot that is listed
     or dated later shows its date on all its rows.
+
+    Spark reads all columns of a micro-batch each time it is used.  The few columns that tell which files are new
+    are therefore stored first, and the batch itself is read just once more, to flatten it.
     """
     out = lake_path(spark, tables_dir, "silver", "vehicles_by_batch")
     paths = lake_path(spark, tables_dir, "silver", "vehicles_by_batch_paths")
 
     def ingest(batch: DataFrame, batch_id: int) -> None:
-        docs = first_deliveries(batch)
-        snapshots = [r[0] for r in batch.select("snapshot_id").distinct().collect()]
+        deliveries = cut_lineage(batch.select("doc_id", "snapshot_id", "source_path", "received_at"))
+        snapshots = [r[0] for r in deliveries.select("snapshot_id").distinct().collect()]
         seen = read_values(batch.sparkSession, paths, SEEN_PATHS, "snapshot_id", snapshots).where(F.col("batch") < batch_id)
-        new = docs.join(seen, ["snapshot_id", "source_path"], "left_anti")
+        new = first_deliveries(batch, deliveries).join(seen, ["snapshot_id", "source_path"], "left_anti")
+        new_paths = first_deliveries(deliveries).join(seen, ["snapshot_id", "source_path"], "left_anti")
         rows = silver_from_records(vehicle_records(new, keep=("snapshot_id", "doc_id")), keep=("snapshot_id", "doc_id", "record_no"))
         write_batch(rows, out, batch_id, ("snapshot_id",))
-        write_batch(new.select("snapshot_id", "source_path"), paths, batch_id, ("snapshot_id",))
+        write_batch(new_paths.select("snapshot_id", "source_path"), paths, batch_id, ("snapshot_id",))
 
     stream = document_stream(spark, tables_dir, max_files_per_trigger=max_files_per_trigger)
     run_available(stream.writeStream.foreachBatch(ingest), spark, tables_dir, "document_batches")

@@ -10,6 +10,7 @@ from chargeline.plans.vehicles import BEV, PHEV
 from chargeline.session import lake_path
 from chargeline.sources.exports import EXPORT_DOCUMENTS, EXPORT_SNAPSHOTS
 from chargeline.sources.warehouse import warehouse_query
+from chargeline.streaming import documents
 from chargeline.streaming.documents import document_stream_ingest
 from oracle import rows_of
 
@@ -155,3 +156,21 @@ def test_range_estimates_back_off_from_the_year_to_all_vehicles(spark):
     got = models.range_estimate_model_of(spark.createDataFrame(
         rows, "dol_vehicle_id STRING, make STRING, model STRING, model_year INT, electric_vehicle_type STRING, electric_range INT"))
     assert dict(map(tuple, got.collect())) == {"4": 100, "5": 200, "6": 200, "7": 20, "8": 140}
+
+
+def test_streamed_files_are_read_twice_whatever_their_ids(spark, tmp_path, monkeypatch):
+    again = document(2, 1, [record("B"), record("C")], path="a")
+    files = [document(1, 1, [record("A"), None], path="a"), again, again, document(3, None, [record("D")]), document(3, None, [record("D")]),
+             document(3, 2, [record("E")], path=None), document(4, 2, None), (None, 1, "b", None, None, [record("F")]), (None, None, None, None, None, [record("G")])]
+    land(spark, tmp_path, SNAPSHOTS, files)
+    reads, write = [], documents.write_batch
+
+    def counted(rows, *args):
+        plan = rows._jdf.queryExecution().optimizedPlan().toString()
+        reads.append(sum("data#" in line and "RDD" in line for line in plan.splitlines()))
+        write(rows, *args)
+
+    monkeypatch.setattr(documents, "write_batch", counted)
+    got = document_stream_ingest(spark, str(tmp_path))
+    assert rows_of(got.collect()) == rows_of(archive.all_silver_rows(spark, str(tmp_path)).collect())
+    assert reads == [1, 0]  # records are read to flatten them, but not to list the files; once before, to store the list
