column_dependencies: split the checks over tasks so that they don't spill

Symptom: With many vehicles, the search for dependencies still spilled: each task kept the combinations of all its checks in memory.
Evidence: On 517,136 rows (vehicles repeated eight times with shifted census tracts) in four tasks with 2 GB of memory, tasks spilled 948 MB to disk and used up to 431 MB each.
Fix: A task now counts at most 32 checks. The parts run side by side in one job and give the same results.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1725 -> 584 s, shuffle 4.99 -> 1.25 GB, spill 3.30 -> 0.00 GB, read 0.23 -> 0.23 GB, longest task 117 -> 12 s, peak JVM execution memory of a task 1174 -> 237 MB; at 6 GB of input CPU 8649 -> 1185 s, shuffle 15.71 -> 3.98 GB, spill 19.66 -> 0.00 GB, read 1.42 -> 1.42 GB, longest task 609 -> 18 s, peak JVM execution memory of a task 3221 -> 237 MB; with hot keys, at 1 GB of input CPU 1828 -> 439 s, shuffle 4.99 -> 1.25 GB, spill 3.30 -> 0.00 GB, read 0.23 -> 0.23 GB, longest task 114 -> 8 s, peak JVM execution memory of a task 1174 -> 237 MB.

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 from itertools import combinations
 from math import log
 
@@ -56,6 +57,7 @@ def quality_failure_patterns(spark: SparkSession, tables_dir: str, as_of: dt.dat
 # ------------------------------------------------------------------- dependencies
 
 MIN_CHECKED, MAX_VIOLATIONS, CONSTANT = 0.5, 0.05, 0.95
+CHECKS_PER_TASK = 32  # a task keeps the combinations of all its checks in memory
 
 
 def _violations(hashed: DataFrame, checks: list[tuple[tuple[str, ...], str]]) -> dict:
@@ -66,11 +68,15 @@ def _violations(hashed: DataFrame, checks: list[tuple[tuple[str, ...], str]]) ->
     if not codes:
         return {}
     place = lambda k: F.get("cells", (F.floor(F.col("code") / len(at) ** k) % len(at)).cast("int"))
-    cells = hashed.select(F.array(*hashed.columns).alias("cells"), F.explode(F.lit(codes)).alias("code"))
-    groups = cells.groupBy("code", F.xxhash64(place(2), place(1)).alias("x"), place(0).alias("a")).agg(F.count("*").alias("n"))
-    groups = groups.groupBy("code", "x").agg(F.sum("n").alias("n"), F.max("n").alias("top"), F.sum(F.col("n") * F.ln("n")).alias("alike")).where("n > 1")
-    sums = groups.groupBy("code").agg(F.sum("n").alias("checked"), F.sum(F.col("n") - F.col("top")).alias("violations"), F.sum("alike").alias("alike"))
-    return {checks[r["code"] // len(at) ** 3]: (r["checked"], r["violations"], r["alike"]) for r in sums.collect()}
+
+    def sums(some: list[int]) -> DataFrame:
+        cells = hashed.select(F.array(*hashed.columns).alias("cells"), F.explode(F.lit(some)).alias("code"))
+        groups = cells.groupBy("code", F.xxhash64(place(2), place(1)).alias("x"), place(0).alias("a")).agg(F.count("*").alias("n"))
+        groups = groups.groupBy("code", "x").agg(F.sum("n").alias("n"), F.max("n").alias("top"), F.sum(F.col("n") * F.ln("n")).alias("alike")).where("n > 1")
+        return groups.groupBy("code").agg(F.sum("n").alias("checked"), F.sum(F.col("n") - F.col("top")).alias("violations"), F.sum("alike").alias("alike"))
+
+    found = reduce(DataFrame.unionAll, [sums(codes[i:i + CHECKS_PER_TASK]) for i in range(0, len(codes), CHECKS_PER_TASK)])
+    return {checks[r["code"] // len(at) ** 3]: (r["checked"], r["violations"], r["alike"]) for r in found.collect()}
 
 
 def most_entropy_added(values: int) -> float:
